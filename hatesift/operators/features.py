@@ -69,16 +69,19 @@ def token_bucket(df: DataFrame, token_col: str, bucket_col: str = "bucket",
     return hashed.withColumn(bucket_col, (position - 1).cast("int")).drop(tmp_in, tmp_out)
 
 
-def vector_entries(vector_col: str, *more_cols: str) -> "F.Column":
-    """Array of (bucket, value, ...) structs for the non-zero cells of the first vector.
+def explode_vector(df: DataFrame, vector_col: str, keep: list, value_col: str = "value",
+                   extra: dict | None = None) -> DataFrame:
+    """One row per non-zero cell of a vector column: kept columns, ``bucket`` and the value.
 
-    Further vectors of the same width ride along, so counts and their TF-IDF
-    weights can be unpacked together.
+    ``extra`` maps output names to other vectors of the same width whose cell
+    at the same bucket rides along (counts with their TF-IDF weights, say).
+    Each vector is unpacked to an array once per row, then exploded.
     """
-    arrays = [vector_to_array(F.col(c)) for c in (vector_col, *more_cols)]
-    width = F.size(arrays[0])
-    cells = F.transform(
-        F.sequence(F.lit(0), width - 1),
-        lambda i: F.struct(i.cast("int").alias("bucket"),
-                           *[F.get(a, i).alias(f"v{k}") for k, a in enumerate(arrays)]))
-    return F.filter(cells, lambda cell: cell["v0"] != 0.0)
+    extra = extra or {}
+    arrays = {f"_arr_{name}": vector_to_array(F.col(col)) for name, col in extra.items()}
+    exploded = (df.select(*keep, *[a.alias(n) for n, a in arrays.items()],
+                          F.posexplode(vector_to_array(F.col(vector_col))).alias("bucket", value_col))
+                .filter(F.col(value_col) != 0.0))
+    return exploded.select(*keep, F.col("bucket").cast("int"), value_col,
+                           *[F.get(F.col(f"_arr_{name}"), F.col("bucket")).alias(name)
+                             for name in extra])

@@ -45,6 +45,20 @@ def split_counts(spark: SparkSession, data_dir: str, run_dir: str,
     return {s: table.filter(F.col("split") == s) for s in splits}
 
 
+def training_frame(rows: DataFrame) -> DataFrame:
+    """Rows that iterative fits read many times: spread over every core and cached.
+
+    The written counts table may come back as a few large files; iterative
+    optimisers run one task per partition per iteration, so the rows are
+    dealt round-robin over the cluster's cores once and kept in memory (and
+    on disk when memory runs short) for all fits.
+    """
+    from pyspark import StorageLevel
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _report_run(scored: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write scored rows and the accuracy row; return both read back."""
     out = write_table(scored.select("id", "label", F.col("prediction").cast("double")),
@@ -57,7 +71,7 @@ def fit_and_score(spark: SparkSession, data_dir: str, classifier, job: str):
     """Fit IDF and a classifier on train, score test; returns (run_dir, model, scored)."""
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir)
-    train = parts["train"].persist()
+    train = training_frame(parts["train"])
     try:
         model = models.fit(models.weighted_pipeline(classifier), train)
     finally:
@@ -96,8 +110,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post and hash bucket hit, how many of the post's tokens fall in it."""
     posts = load_inputs(spark, data_dir).posts.filter(F.col("id").isNotNull())
     counted = fx.add_counts(posts.select("id", "tweet_text"))
-    return (counted.select("id", F.explode(fx.vector_entries(fx.COUNTS_COL)).alias("e"))
-            .select("id", F.col("e.bucket").alias("bucket"), F.col("e.v0").alias("count")))
+    return fx.explode_vector(counted, fx.COUNTS_COL, ["id"], value_col="count")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +130,9 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fx.idf_stage().fit(parts["train"])
     both = parts["train"].unionByName(parts["test"])
     weighted = model.transform(both)
-    return (weighted.select("split", "id", F.explode(
-        fx.vector_entries(fx.COUNTS_COL, fx.FEATURES_COL)).alias("e"))
-        .select("split", "id", F.col("e.bucket").alias("bucket"),
-                F.col("e.v1").alias("tfidf")))
+    cells = fx.explode_vector(weighted, fx.COUNTS_COL, ["split", "id"], value_col="count",
+                              extra={"tfidf": fx.FEATURES_COL})
+    return cells.select("split", "id", "bucket", "tfidf")
 
 
 # --- naive Bayes family -----------------------------------------------------
@@ -211,7 +223,7 @@ def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 4)
     """Five-fold grid search of the neural network; returns (run_dir, table, model, scored test)."""
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir)
-    train = tuning.assign_folds(parts["train"], F.col("row_origin")).persist()
+    train = training_frame(tuning.assign_folds(parts["train"], F.col("row_origin")))
     try:
         mlp = models.neural_network()
         grid = tuning.mlp_grid(mlp)
@@ -253,8 +265,9 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "compare_classifiers")
     parts = split_counts(spark, data_dir, run_dir)
     idf = fx.idf_stage().fit(parts["train"])
-    train = write_table(idf.transform(parts["train"]).select("label", fx.FEATURES_COL),
-                        f"{run_dir}/train_features").persist()
+    train = training_frame(write_table(
+        idf.transform(parts["train"]).select("label", fx.FEATURES_COL),
+        f"{run_dir}/train_features"))
     test = idf.transform(parts["test"]).select("label", fx.FEATURES_COL)
     reports = []
     try:
@@ -273,7 +286,11 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_coefficients(spark: SparkSession, data_dir: str, classifier, job: str) -> DataFrame:
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir, ("train",))
-    model = models.fit(models.weighted_pipeline(classifier), parts["train"])
+    train = training_frame(parts["train"])
+    try:
+        model = models.fit(models.weighted_pipeline(classifier), train)
+    finally:
+        train.unpersist()
     model.write().overwrite().save(f"{run_dir}/model")
     fitted = model.stages[-1]
     if hasattr(fitted, "weights"):
@@ -324,7 +341,7 @@ def cross_validated_nb_smoothing(spark: SparkSession, data_dir: str,
 
     run_dir = new_run_dir(spark, "nb_smoothing")
     parts = split_counts(spark, data_dir, run_dir, ("train",))
-    train = tuning.assign_folds(parts["train"], F.col("row_origin")).persist()
+    train = training_frame(tuning.assign_folds(parts["train"], F.col("row_origin")))
     try:
         nb = models.naive_bayes()
         grid = ParamGridBuilder().addGrid(nb.smoothing, list(smoothings)).build()
