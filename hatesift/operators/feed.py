@@ -34,36 +34,46 @@ def is_blank(line: str = "line") -> Column:
     return F.col(line).isNull() | F.col(line).rlike(BLANK_PATTERN)
 
 
-def parsed_fields(line: str = "line") -> tuple[Column, list[Column]]:
-    """(corrupt flag, typed post fields) for a JSON Lines text column."""
+def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Append ``corrupt`` and the typed post fields parsed from a JSON Lines text column.
+
+    Each line is parsed once into a struct column (plus a bracket-wrapped
+    parse that only checks the line holds one complete JSON value); the flags
+    and fields are then read from those columns, so the optimizer keeps a
+    single parse per line instead of one per output field.
+    """
     text = F.col(line)
-    parsed = F.from_json(text, schemas.FEED_JSON_SCHEMA,
-                         {"mode": "PERMISSIVE",
-                          "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN})
-    # Wrapped in brackets, a line parses as a one-element array only when it
-    # holds one complete JSON value and nothing after it.
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    created = parsed["created_at"]
-    corrupt = (parsed.isNull()
-               | parsed[schemas.CORRUPT_COLUMN].isNotNull()
-               | whole.isNull() | (F.size(whole) != 1)
-               | ~F.ltrim(text).startswith("{")
-               | (created.isNotNull() & ~created.rlike(ISO_UTC_PATTERN)))
-    corrupt = F.coalesce(corrupt, F.lit(True))
+    parsed = df.select(
+        "*",
+        F.from_json(text, schemas.FEED_JSON_SCHEMA,
+                    {"mode": "PERMISSIVE",
+                     "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}).alias("_json"),
+        # Wrapped in brackets, a line parses as a one-element array only when
+        # it holds one complete JSON value and nothing after it.
+        F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"))
+        .alias("_values"))
+    j = F.col("_json")
+    created = j["created_at"]
+    corrupt = F.coalesce(
+        j.isNull()
+        | j[schemas.CORRUPT_COLUMN].isNotNull()
+        | F.col("_values").isNull() | (F.col("_values") != 1)
+        | ~F.ltrim(text).startswith("{")
+        | (created.isNotNull() & ~created.rlike(ISO_UTC_PATTERN)),
+        F.lit(True))
+    flagged = parsed.withColumn("corrupt", corrupt)
     fields = []
     for name in POST_COLUMNS:
-        value = parsed[name]
+        value = F.col("_json")[name]
         if name == "created_at":
             value = F.try_to_timestamp(value)
-        fields.append(F.when(~corrupt, value).alias(name))
-    return corrupt, fields
+        fields.append(F.when(~F.col("corrupt"), value).alias(name))
+    return flagged.select(*df.columns, "corrupt", *fields)
 
 
 def scan_feed_lines(feed: DataFrame) -> DataFrame:
     """One row per non-blank landed line: position, arrival, corrupt flag and post fields."""
-    corrupt, fields = parsed_fields("line")
-    return (feed.filter(~is_blank("line"))
-            .select(*POSITION, "arrived_at", "line", corrupt.alias("corrupt"), *fields))
+    return parse_lines(feed.filter(~is_blank("line")).select(*POSITION, "arrived_at", "line"))
 
 
 def rejection_reason() -> Column:
@@ -92,15 +102,14 @@ def quarantined_lines(scanned: DataFrame) -> DataFrame:
 
 def line_outcomes(feed: DataFrame) -> DataFrame:
     """Every landed line with its outcome flags: blank, corrupt and valid."""
-    corrupt, fields = parsed_fields("line")
     blank = is_blank("line")
-    scanned = feed.select("*", blank.alias("blank"), corrupt.alias("_corrupt"), *fields)
-    valid = (~F.col("blank") & F.col("_corrupt").eqNullSafe(False)
+    scanned = parse_lines(feed.withColumn("blank", blank))
+    valid = (~F.col("blank") & ~F.col("corrupt")
              & F.col("id").isNotNull() & F.col("tweet_text").isNotNull()
              & has_three_valid_votes("labels"))
     return scanned.select(
         *feed.columns, "blank",
-        (~F.col("blank") & F.col("_corrupt")).alias("corrupt"),
+        (~F.col("blank") & F.col("corrupt")).alias("corrupt"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         *POST_COLUMNS)
 
