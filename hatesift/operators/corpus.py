@@ -123,7 +123,10 @@ def vote_code_cooccurrence(posts: DataFrame, vote_codes: DataFrame) -> DataFrame
 def fleiss_kappa(posts: DataFrame, num_codes: int = 6) -> DataFrame:
     """Fleiss' kappa of the three crowd votes, over all codes and over hate/not-hate."""
     rated = posts.filter(has_three_valid_votes("labels"))
-    per_code = [F.size(F.filter("labels", lambda x, k=k: x == k)) for k in range(num_codes)]
+    def votes_for(code: int) -> Column:
+        return F.size(F.filter("labels", lambda x: x == code))
+
+    per_code = [votes_for(k) for k in range(num_codes)]
     agreement = sum(c * c for c in per_code)
     zeros, hate = per_code[0], 3 - per_code[0]
     agg = rated.agg(

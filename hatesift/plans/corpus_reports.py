@@ -213,3 +213,220 @@ def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_tokens"),
         F.sum("n").alias("occurrences"),
         F.min(F.struct((-F.col("n")).alias("k"), F.col("token")))["token"].alias("top_token")))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+# Each constant states, independently of the Spark code above, what the report
+# of the same name returns, over views named after the tables.
+
+_LABEL = ("CASE WHEN labels IS NULL THEN NULL "
+          "WHEN len(list_filter(labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END")
+_POSTS = "(SELECT DISTINCT * FROM tweets WHERE id IS NOT NULL)"
+_TOKENS = "regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+')"
+_ELIGIBLE = """(SELECT t.*, k.split, {label} AS label FROM tweets t JOIN
+  (SELECT DISTINCT s.id, s.split FROM split_ids s WHERE s.id IN (SELECT id FROM manifest)) k
+  ON t.id = k.id)""".format(label=_LABEL.replace("labels", "t.labels"))
+
+
+def _tags_sql(marker: str) -> str:
+    return (f"list_distinct(list_transform(regexp_extract_all(coalesce(tweet_text, ''), "
+            f"'{marker}([A-Za-z0-9_]+)', 1), lambda t: lower(t)))")
+
+
+READ_ID_LISTS_SQL = """
+SELECT 'manifest' AS list, id FROM manifest
+UNION ALL SELECT split AS list, id FROM split_ids"""
+
+ELIGIBLE_SPLIT_IDS_SQL = """
+SELECT k.split, m.id FROM manifest m
+JOIN (SELECT DISTINCT id, split FROM split_ids) k ON m.id = k.id"""
+
+SELECT_SPLIT_RECORDS_SQL = f"""
+SELECT id, img_url, labels, tweet_url, tweet_text, labels_str, created_at
+FROM {_ELIGIBLE} WHERE split = 'train'"""
+
+PREPARE_LABELLED_SPLITS_SQL = f"""
+SELECT split, id, tweet_text, labels, label FROM {_ELIGIBLE}"""
+
+MAJORITY_VOTE_LABELS_SQL = f"SELECT id, labels, {_LABEL} AS label FROM tweets"
+
+MAJORITY_CATEGORY_LABELS_SQL = """
+WITH c AS (
+  SELECT id, (SELECT min(v) FROM (SELECT unnest(labels) AS v) u
+              WHERE v IS NOT NULL
+                AND len(list_filter(labels, lambda x: x = v)) >= 2) AS category
+  FROM tweets)
+SELECT c.id, c.category, v.name AS category_name
+FROM c LEFT JOIN vote_codes v ON v.code = c.category"""
+
+LABEL_BALANCE_BY_SPLIT_SQL = f"""
+SELECT split, label, count(*) AS posts FROM {_ELIGIBLE} GROUP BY split, label"""
+
+SPLIT_MEMBERSHIP_AUDIT_SQL = """
+WITH listed AS (SELECT DISTINCT split, id FROM split_ids),
+     post_ids AS (SELECT DISTINCT id FROM tweets WHERE id IS NOT NULL),
+     issues AS (
+  SELECT split, 'other_split' AS issue, id FROM listed l
+   WHERE (SELECT count(*) FROM listed o WHERE o.id = l.id) > 1
+  UNION ALL SELECT split, 'no_post', id FROM listed WHERE id NOT IN (SELECT id FROM post_ids)
+  UNION ALL SELECT split, 'not_in_manifest', id FROM listed
+   WHERE id NOT IN (SELECT id FROM manifest)
+  UNION ALL SELECT split, 'padded', id FROM listed WHERE regexp_matches(id, '^\\s|\\s$')
+  UNION ALL SELECT NULL, 'in_no_split', id FROM post_ids
+   WHERE id NOT IN (SELECT id FROM split_ids)
+  UNION ALL SELECT DISTINCT NULL, 'manifest_no_post', id FROM manifest
+   WHERE id NOT IN (SELECT id FROM post_ids))
+SELECT split, issue, count(DISTINCT id) AS ids FROM issues GROUP BY split, issue"""
+
+CROSS_SPLIT_TEXT_LEAKAGE_SQL = f"""
+WITH n AS (
+  SELECT split, trim(regexp_replace(lower(tweet_text), '\\s+', ' ', 'g')) AS text
+  FROM {_ELIGIBLE} WHERE tweet_text IS NOT NULL AND split IN ('train', 'test'))
+SELECT text, count(*) FILTER (WHERE split = 'train') AS train_rows,
+       count(*) FILTER (WHERE split = 'test') AS test_rows
+FROM n GROUP BY text
+HAVING count(*) FILTER (WHERE split = 'train') > 0
+   AND count(*) FILTER (WHERE split = 'test') > 0"""
+
+VOTE_AGREEMENT_PROFILE_SQL = """
+WITH r AS (SELECT labels FROM tweets
+           WHERE len(labels) = 3 AND len(list_filter(labels, lambda x: x IS NULL)) = 0)
+SELECT CASE len(list_distinct(labels)) WHEN 1 THEN 'unanimous' WHEN 2 THEN 'two_one'
+            ELSE 'all_different' END AS pattern,
+       len(list_filter(labels, lambda x: x = 0)) IN (0, 3) AS binary_agree,
+       count(*) AS posts
+FROM r GROUP BY ALL"""
+
+FLEISS_KAPPA_VOTES_SQL = """
+WITH r AS (
+  SELECT len(list_filter(labels, lambda x: x = 0)) AS c0,
+         len(list_filter(labels, lambda x: x = 1)) AS c1,
+         len(list_filter(labels, lambda x: x = 2)) AS c2,
+         len(list_filter(labels, lambda x: x = 3)) AS c3,
+         len(list_filter(labels, lambda x: x = 4)) AS c4,
+         len(list_filter(labels, lambda x: x = 5)) AS c5
+  FROM tweets
+  WHERE len(labels) = 3
+    AND len(list_filter(labels, lambda x: x IS NULL OR x < 0 OR x > 5)) = 0),
+a AS (
+  SELECT count(*) AS n,
+         sum((c0*c0 + c1*c1 + c2*c2 + c3*c3 + c4*c4 + c5*c5 - 3) / 6.0) AS p_codes,
+         sum((c0*c0 + (3 - c0) * (3 - c0) - 3) / 6.0) AS p_bin,
+         sum(c0) AS t0, sum(c1) AS t1, sum(c2) AS t2, sum(c3) AS t3, sum(c4) AS t4,
+         sum(c5) AS t5
+  FROM r),
+e AS (
+  SELECT n, p_codes, p_bin,
+         ((t0 / (3.0 * n)) ^ 2 + (t1 / (3.0 * n)) ^ 2 + (t2 / (3.0 * n)) ^ 2
+          + (t3 / (3.0 * n)) ^ 2 + (t4 / (3.0 * n)) ^ 2 + (t5 / (3.0 * n)) ^ 2) AS pe_codes,
+         (t0 / (3.0 * n)) ^ 2 + (1 - t0 / (3.0 * n)) ^ 2 AS pe_bin
+  FROM a)
+SELECT n AS posts,
+       CASE WHEN n > 0 AND pe_codes <> 1 THEN (p_codes / n - pe_codes) / (1 - pe_codes) END
+         AS kappa_codes,
+       CASE WHEN n > 0 AND pe_bin <> 1 THEN (p_bin / n - pe_bin) / (1 - pe_bin) END
+         AS kappa_binary
+FROM e"""
+
+VOTE_QUALITY_AUDIT_SQL = """
+WITH names AS (SELECT map_from_entries(list({'k': code, 'v': name})) AS m FROM vote_codes)
+SELECT id, CASE
+  WHEN labels IS NULL THEN 'null_votes'
+  WHEN len(labels) <> 3 THEN 'wrong_count'
+  WHEN len(list_filter(labels, lambda x: x IS NULL)) > 0 THEN 'null_vote'
+  WHEN len(list_filter(labels, lambda x: x < 0 OR x > 5)) > 0 THEN 'bad_code'
+  WHEN labels_str IS NULL OR len(labels_str) <> len(labels)
+    OR len(list_filter(range(1, 4), lambda i: labels_str[i] IS DISTINCT FROM m[labels[i]])) > 0
+    THEN 'names_mismatch' END AS problem
+FROM tweets, names
+WHERE problem IS NOT NULL"""
+
+VOTE_CATEGORY_COUNTS_SQL = f"""
+WITH v AS (SELECT unnest(labels) AS code, id, tweet_text, labels, created_at,
+                  img_url, tweet_url, labels_str FROM {_POSTS}),
+u AS (SELECT code, count(*) AS votes,
+             count(DISTINCT (id, tweet_text, labels, created_at, img_url, tweet_url,
+                             labels_str)) AS posts
+      FROM v WHERE code IS NOT NULL GROUP BY code)
+SELECT c.code, c.name, coalesce(u.votes, 0) AS votes, coalesce(u.posts, 0) AS posts
+FROM vote_codes c LEFT JOIN u ON u.code = c.code"""
+
+VOTE_CODE_COOCCURRENCE_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS pid, list_distinct(labels) AS codes FROM {_POSTS}
+           WHERE len(labels) = 3
+             AND len(list_filter(labels, lambda x: x IS NULL OR x < 0 OR x > 5)) = 0),
+c AS (SELECT pid, unnest(codes) AS code FROM p)
+SELECT a.code AS code_a, b.code AS code_b, va.name AS name_a, vb.name AS name_b,
+       count(DISTINCT a.pid) AS posts
+FROM c a JOIN c b ON a.pid = b.pid AND a.code < b.code
+LEFT JOIN vote_codes va ON va.code = a.code LEFT JOIN vote_codes vb ON vb.code = b.code
+GROUP BY ALL"""
+
+DUPLICATE_ID_VERSIONS_SQL = """
+SELECT id, count(*) AS rows,
+       count(DISTINCT (img_url, labels, tweet_url, tweet_text, labels_str, created_at)) AS versions
+FROM tweets WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+
+TOKENIZE_TWEETS_SQL = f"SELECT id, {_TOKENS} AS tokens FROM tweets"
+
+DAILY_VOLUME_BY_LABEL_SQL = f"""
+SELECT CAST(created_at AS DATE) AS day, {_LABEL} AS label, count(*) AS posts
+FROM {_POSTS} GROUP BY ALL"""
+
+WEEKLY_HATE_SHARE_TREND_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, count(*) AS posts,
+         sum({_LABEL}) AS hate
+  FROM {_POSTS} WHERE {_LABEL} IS NOT NULL GROUP BY 1)
+SELECT w.week_start, w.posts, w.hate / w.posts AS hate_share,
+       (SELECT sum(x.hate) / sum(x.posts) FROM w x
+         WHERE x.week_start BETWEEN w.week_start - INTERVAL 21 DAY AND w.week_start)
+         AS moving_share
+FROM w"""
+
+TOP_HASHTAGS_DAILY_SQL = f"""
+WITH t AS (SELECT CAST(created_at AS DATE) AS day, unnest({_tags_sql('#')}) AS hashtag
+           FROM {_POSTS}),
+c AS (SELECT day, hashtag, count(*) AS posts FROM t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, hashtag) AS rank
+      FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM r WHERE rank <= 5"""
+
+AUTHOR_LABEL_STATS_SQL = f"""
+WITH p AS (SELECT nullif(regexp_extract(tweet_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1), '')
+                    AS account, {_LABEL} AS label, created_at FROM {_POSTS})
+SELECT account, count(*) AS posts, avg(label) AS hate_share, min(created_at) AS first_post,
+       max(created_at) AS last_post
+FROM p WHERE account IS NOT NULL GROUP BY account HAVING count(*) >= 20"""
+
+IMAGE_REUSE_LABEL_STATS_SQL = f"""
+SELECT img_url, count(*) AS posts, count({_LABEL}) AS labelled, avg({_LABEL}) AS hate_share
+FROM {_POSTS} WHERE img_url IS NOT NULL GROUP BY img_url HAVING count(*) >= 50"""
+
+HASHTAG_LABEL_STATS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, tweet_text, labels FROM tweets
+           WHERE id IS NOT NULL AND ({_LABEL}) IS NOT NULL),
+t AS (SELECT {_LABEL} AS label, unnest({_tags_sql('#')}) AS hashtag FROM p)
+SELECT hashtag, count(*) AS posts, avg(label) AS hate_share FROM t
+GROUP BY hashtag HAVING count(*) >= 20"""
+
+MENTION_LABEL_STATS_SQL = f"""
+WITH t AS (SELECT {_LABEL} AS label, unnest({_tags_sql('@')}) AS mention FROM {_POSTS}
+           WHERE ({_LABEL}) IS NOT NULL)
+SELECT mention, count(*) AS posts, avg(label) AS hate_share FROM t
+GROUP BY mention HAVING count(*) >= 20"""
+
+_TRAIN_TOKENS = f"""(SELECT row_number() OVER () AS rid, label,
+  regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+') AS tokens
+  FROM {_ELIGIBLE} WHERE split = 'train' AND label IS NOT NULL)"""
+
+TERM_DOCUMENT_FREQUENCY_SQL = f"""
+WITH t AS (SELECT rid, label, unnest(tokens) AS token FROM {_TRAIN_TOKENS})
+SELECT token, label, count(DISTINCT rid) AS docs, count(*) AS occurrences
+FROM t GROUP BY token, label"""
+
+TOP_TERMS_PER_LABEL_SQL = f"""
+WITH t AS (SELECT rid, label, unnest(tokens) AS token FROM {_TRAIN_TOKENS}),
+d AS (SELECT label, token, count(DISTINCT rid) AS docs FROM t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY docs DESC, token) AS rank FROM d)
+SELECT label, CAST(rank AS INTEGER) AS rank, token, docs FROM r WHERE rank <= 20"""

@@ -1,0 +1,78 @@
+"""Each report with reference SQL must return the same rows in Spark and in DuckDB."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from hatesift.plans import classification as cl
+from hatesift.plans import corpus_reports as cr
+from tests.conftest import data_root
+
+TABLES = ["tweets", "tweet_feed", "manifest", "split_ids", "vote_codes"]
+
+CASES = {
+    "read_id_lists": (cr.read_id_lists, cr.READ_ID_LISTS_SQL),
+    "eligible_split_ids": (cr.eligible_split_ids, cr.ELIGIBLE_SPLIT_IDS_SQL),
+    "select_split_records": (cr.select_split_records, cr.SELECT_SPLIT_RECORDS_SQL),
+    "majority_vote_labels": (cr.majority_vote_labels, cr.MAJORITY_VOTE_LABELS_SQL),
+    "majority_category_labels": (cr.majority_category_labels, cr.MAJORITY_CATEGORY_LABELS_SQL),
+    "label_balance_by_split": (cr.label_balance_by_split, cr.LABEL_BALANCE_BY_SPLIT_SQL),
+    "split_membership_audit": (cr.split_membership_audit, cr.SPLIT_MEMBERSHIP_AUDIT_SQL),
+    "cross_split_text_leakage": (cr.cross_split_text_leakage, cr.CROSS_SPLIT_TEXT_LEAKAGE_SQL),
+    "vote_agreement_profile": (cr.vote_agreement_profile, cr.VOTE_AGREEMENT_PROFILE_SQL),
+    "fleiss_kappa_votes": (cr.fleiss_kappa_votes, cr.FLEISS_KAPPA_VOTES_SQL),
+    "vote_category_counts": (cr.vote_category_counts, cr.VOTE_CATEGORY_COUNTS_SQL),
+    "vote_code_cooccurrence": (cr.vote_code_cooccurrence, cr.VOTE_CODE_COOCCURRENCE_SQL),
+    "duplicate_id_versions": (cr.duplicate_id_versions, cr.DUPLICATE_ID_VERSIONS_SQL),
+    "tokenize_tweets": (cr.tokenize_tweets, cr.TOKENIZE_TWEETS_SQL),
+    "daily_volume_by_label": (cr.daily_volume_by_label, cr.DAILY_VOLUME_BY_LABEL_SQL),
+    "weekly_hate_share_trend": (cr.weekly_hate_share_trend, cr.WEEKLY_HATE_SHARE_TREND_SQL),
+    "top_hashtags_daily": (cr.top_hashtags_daily, cr.TOP_HASHTAGS_DAILY_SQL),
+    "author_label_stats": (cr.author_label_stats, cr.AUTHOR_LABEL_STATS_SQL),
+    "image_reuse_label_stats": (cr.image_reuse_label_stats, cr.IMAGE_REUSE_LABEL_STATS_SQL),
+    "hashtag_label_stats": (cr.hashtag_label_stats, cr.HASHTAG_LABEL_STATS_SQL),
+    "mention_label_stats": (cr.mention_label_stats, cr.MENTION_LABEL_STATS_SQL),
+    "term_document_frequency": (cr.term_document_frequency, cr.TERM_DOCUMENT_FREQUENCY_SQL),
+    "top_terms_per_label": (cr.top_terms_per_label, cr.TOP_TERMS_PER_LABEL_SQL),
+    "vote_quality_audit": (cr.vote_quality_audit, cr.VOTE_QUALITY_AUDIT_SQL),
+    "prepare_labelled_splits": (cl.prepare_labelled_splits, cr.PREPARE_LABELLED_SPLITS_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck(data: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_reference_sql(spark, name, data):
+    folder = os.path.join(data_root(), data)
+    query, sql = CASES[name]
+    got = query(spark, folder)
+    want = duck(folder).sql(sql).fetchall()
+    assert _rows(got.collect()) == _rows(want)
