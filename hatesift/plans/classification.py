@@ -291,7 +291,7 @@ def _model_coefficients(spark: SparkSession, data_dir: str, classifier, job: str
         model = models.fit(models.weighted_pipeline(classifier), train)
     finally:
         train.unpersist()
-    model.write().overwrite().save(f"{run_dir}/model")
+    model.write().save(f"{run_dir}/model")
     fitted = model.stages[-1]
     if hasattr(fitted, "weights"):
         values = [("weight", i, float(w)) for i, w in enumerate(fitted.weights.toArray())]
@@ -319,7 +319,7 @@ def fit_text_model(spark: SparkSession, data_dir: str, path: str, classifier=Non
     train = (labelled_rows(spark, data_dir, ["train"]).filter(F.col("label").isNotNull())
              .select("id", "tweet_text", "label"))
     model = models.fit(models.text_pipeline(classifier or models.naive_bayes()), train)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model
 
 

@@ -30,10 +30,11 @@ def load_inputs(spark: SparkSession, data_dir: str, with_origin: bool = False) -
     )
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet table and return a DataFrame reading it back.
 
-    Reading back cuts the lineage: later stages (and retries after a lost
+    The default mode refuses to write over an existing path; jobs write into
+    fresh run folders. Reading back cuts the lineage: later stages (and retries after a lost
     executor) start from the written files instead of recomputing the plan.
     """
     writer = df.write.mode(mode)

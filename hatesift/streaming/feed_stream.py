@@ -10,9 +10,9 @@ Exactly-once output comes from two mechanisms:
   commit log never exposes a batch twice;
 * stateful outputs run a streaming aggregation per key in update mode and
   write each micro-batch's changed keys with ``foreachBatch`` into the folder
-  ``batch_id=<epoch>`` by dynamic partition overwrite. A batch replayed after
-  a stop (written but not yet committed) overwrites its own folder, so it is
-  applied once.
+  ``batch_id=<epoch>/attempt=<unique id>``. A batch replayed after a stop
+  (written but not yet committed) holds the same rows, and readers take one
+  attempt per batch, so it is applied once and nothing is ever deleted.
 
 Reading a stateful output resolves the newest emitted row per key, the
 merge-on-read view of the table. Latest-record logic is the same ``max_by``
@@ -23,6 +23,8 @@ for lateness: the per-id state is what makes late replacements count.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from hatesift.functions.labels import majority_label
 from hatesift.operators import feed as fd
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -46,12 +49,17 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None
 
 def _epoch_writer(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn(BATCH_COL, F.lit(epoch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(path))
+        batch.write.parquet(f"{path}/{BATCH_COL}={epoch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written by ``foreachBatch``, one attempt per micro-batch."""
+    rows = spark.read.parquet(path)
+    first = rows.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    return rows.join(first, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
+
+
 def run_keyed_updates(updates: DataFrame, output: str, checkpoint: str) -> None:
     """Run a keyed streaming aggregation until the available input is processed."""
     query = (updates.writeStream.outputMode("update")
@@ -71,7 +79,7 @@ def run_append(rows: DataFrame, output: str, checkpoint: str) -> None:
 
 def newest_per_key(spark: SparkSession, path: str, key: list, order: list) -> DataFrame:
     """The newest emitted row per key across all micro-batch folders."""
-    rows = spark.read.parquet(path)
+    rows = read_batches(spark, path)
     payload = [c for c in rows.columns if c not in key and c != BATCH_COL]
     ordering = F.struct(*[F.col(c) for c in order], F.col(BATCH_COL))
     newest = rows.groupBy(*key).agg(F.max_by(F.struct(*payload), ordering).alias("r"))
