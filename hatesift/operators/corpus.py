@@ -199,7 +199,7 @@ def top_hashtags_daily(posts: DataFrame, k: int = 5) -> DataFrame:
 
 # --- approximate reports ----------------------------------------------------
 
-def approx_distinct_accounts_per_day(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_accounts_per_day(posts: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct posting accounts per UTC day.
 
     Repeated rows cannot change a distinct count, so no exact de-duplication
@@ -211,7 +211,7 @@ def approx_distinct_accounts_per_day(posts: DataFrame, rsd: float = 0.02) -> Dat
                  .cast("double").alias("accounts")))
 
 
-def approx_distinct_tokens(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_tokens(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (posts.select(majority_label("labels").alias("label"),
                          F.explode(tokens("tweet_text")).alias("token"))
             .groupBy("label")
