@@ -38,40 +38,78 @@ def mlp_grid(mlp) -> list:
             .build())
 
 
+def mlp_equivalence(mlp):
+    """Candidate key for the neural network: L-BFGS does not use the step size."""
+    def key(pm):
+        solver = pm.get(mlp.solver, mlp.getSolver())
+        step = None if solver == "l-bfgs" else pm.get(mlp.stepSize, mlp.getStepSize())
+        return solver, step
+    return key
+
+
 def weighted_f1_evaluator() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(metricName="f1", labelCol="label",
                                              predictionCol="prediction")
 
 
-def cross_validate(estimator, param_maps: list, rows: DataFrame,
+def cross_validate(features, classifier, param_maps: list, rows: DataFrame,
                    num_folds: int = NUM_FOLDS, fold_col: str = "fold",
-                   evaluator=None, parallelism: int = 1):
+                   evaluator=None, parallelism: int = 1, equivalent=None,
+                   fold_parallelism: int = 1):
     """Mean validation score of each candidate over the folds, and the refitted best model.
 
-    ``rows`` must carry ``fold_col``; callers should persist it, since every
-    fit reads it again. Returns (scores, best_index, best_model), where scores
-    lists the mean metric per candidate in grid order.
+    ``features`` is an estimator (IDF, say) refitted on each fold's training
+    part; the grid only varies ``classifier``, so each fold fits its feature
+    model once, caches the fold's features and fits every candidate on them.
+    ``rows`` must carry ``fold_col``. Returns (scores, best_index, best_model),
+    where scores lists the mean metric per candidate in grid order and
+    best_model is a ``PipelineModel`` of the feature model and the classifier,
+    both refitted on all rows.
+
+    ``equivalent`` maps a candidate to a key; candidates with the same key
+    train the same model (a parameter the solver ignores, say), so each key is
+    fitted once per fold and its score shared. ``parallelism`` bounds the fits
+    running at once; ``fold_parallelism`` bounds how many folds' features are
+    cached at once (memory grows with it, about one copy of ``rows`` per fold).
     """
+    from pyspark import StorageLevel
+    from pyspark.ml import Pipeline
+
     evaluator = evaluator or weighted_f1_evaluator()
-    totals = [0.0] * len(param_maps)
-
-    def run_fold(i: int) -> list:
-        train = rows.filter(F.col(fold_col) != i)
-        valid = rows.filter(F.col(fold_col) == i)
-        return [evaluator.evaluate(estimator.fit(train, pm).transform(valid))
-                for pm in param_maps]
-
-    if parallelism > 1:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            per_fold = list(pool.map(run_fold, range(num_folds)))
-    else:
-        per_fold = [run_fold(i) for i in range(num_folds)]
-    for fold_scores in per_fold:
-        for j, score in enumerate(fold_scores):
-            totals[j] += score
-    means = [t / num_folds for t in totals]
+    keep = [classifier.getFeaturesCol(), classifier.getLabelCol()]
+    keys = [equivalent(pm) if equivalent else j for j, pm in enumerate(param_maps)]
+    distinct = list(dict.fromkeys(keys))
+    first_of = {k: param_maps[keys.index(k)] for k in distinct}
+    by_fold: dict = {}
+
+    def prepare(i: int):
+        fold_model = features.fit(rows.filter(F.col(fold_col) != i))
+        level = StorageLevel.MEMORY_AND_DISK
+        train = fold_model.transform(rows.filter(F.col(fold_col) != i)).select(*keep).persist(level)
+        valid = fold_model.transform(rows.filter(F.col(fold_col) == i)).select(*keep).persist(level)
+        return train, valid
+
+    def score(task) -> float:
+        (train, valid), key = task
+        return evaluator.evaluate(classifier.fit(train, first_of[key]).transform(valid))
+
+    step = max(1, fold_parallelism)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for start in range(0, num_folds, step):
+            group = list(range(start, min(num_folds, start + step)))
+            prepared = dict(zip(group, pool.map(prepare, group)))
+            try:
+                tasks = [((prepared[i]), k) for i in group for k in distinct]
+                values = list(pool.map(score, tasks))
+            finally:
+                for train, valid in prepared.values():
+                    train.unpersist()
+                    valid.unpersist()
+            for n, (i, k) in enumerate((i, k) for i in group for k in distinct):
+                by_fold[(i, k)] = values[n]
+    means = [sum(by_fold[(i, k)] for i in range(num_folds)) / num_folds for k in keys]
     best = max(range(len(means)), key=lambda j: (means[j], -j))
-    best_model = estimator.fit(rows, param_maps[best])
+    best_model = Pipeline(stages=[features, classifier]).fit(rows, param_maps[best])
     return means, best, best_model
 
 

@@ -219,7 +219,8 @@ def classify_tweets_mlp_untuned(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- tuned neural network ---------------------------------------------------
 
-def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 4):
+def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 8,
+             fold_parallelism: int = tuning.NUM_FOLDS):
     """Five-fold grid search of the neural network; returns (run_dir, table, model, scored test)."""
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir)
@@ -228,7 +229,8 @@ def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 4)
         mlp = models.neural_network()
         grid = tuning.mlp_grid(mlp)
         means, best, model = tuning.cross_validate(
-            models.weighted_pipeline(mlp), grid, train, parallelism=parallelism)
+            fx.idf_stage(), mlp, grid, train, parallelism=parallelism,
+            equivalent=tuning.mlp_equivalence(mlp), fold_parallelism=fold_parallelism)
     finally:
         train.unpersist()
     table = tuning.scores_table(spark, grid, means, best, {
@@ -345,8 +347,9 @@ def cross_validated_nb_smoothing(spark: SparkSession, data_dir: str,
     try:
         nb = models.naive_bayes()
         grid = ParamGridBuilder().addGrid(nb.smoothing, list(smoothings)).build()
-        means, best, _ = tuning.cross_validate(models.weighted_pipeline(nb), grid, train,
-                                               parallelism=5)
+        means, best, _ = tuning.cross_validate(fx.idf_stage(), nb, grid, train,
+                                               parallelism=len(grid) * tuning.NUM_FOLDS,
+                                               fold_parallelism=tuning.NUM_FOLDS)
     finally:
         train.unpersist()
     return tuning.scores_table(spark, grid, means, best,
