@@ -354,3 +354,35 @@ def cross_validated_nb_smoothing(spark: SparkSession, data_dir: str,
         train.unpersist()
     return tuning.scores_table(spark, grid, means, best,
                                {"smoothing": (nb.smoothing, T.DoubleType())})
+
+
+# --- the whole job from the corpus file layout ---------------------------------
+
+def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) -> DataFrame:
+    """Train on the train split and report test accuracy, reading the corpus file layout.
+
+    ``base_dir`` holds ``info_texts.json`` (JSON Lines posts), ``texts_list.txt``
+    and ``splits/<name>.txt`` (one id per line), as written by
+    ``hatesift.sources.files.write_corpus_layout``. Returns one row: n_train,
+    n_test and accuracy.
+    """
+    from functools import reduce
+
+    from hatesift.sources import files
+
+    posts = files.read_json_posts(spark, f"{base_dir}/info_texts.json")
+    manifest = files.read_id_file(spark, f"{base_dir}/texts_list.txt")
+    split_ids = reduce(DataFrame.unionByName, [
+        files.read_id_file(spark, f"{base_dir}/splits/{s}.txt").withColumn("split", F.lit(s))
+        for s in ("train", "test")])
+    rows = (labelled_split_records(posts, manifest, split_ids, ("train", "test"))
+            .filter(F.col("label").isNotNull()).select("split", "id", "tweet_text", "label"))
+    train = rows.filter(F.col("split") == "train")
+    model = models.fit(models.text_pipeline(classifier or models.naive_bayes()), train)
+    scored = model.transform(rows.filter(F.col("split") == "test"))
+    hit = (F.col("prediction") == F.col("label").cast("double")).cast("double")
+    both = (train.select(F.lit(True).alias("is_train"), F.lit(None).cast("double").alias("hit"))
+            .unionByName(scored.select(F.lit(False).alias("is_train"), hit.alias("hit"))))
+    return both.agg(F.count_if("is_train").alias("n_train"),
+                    F.count_if(~F.col("is_train")).alias("n_test"),
+                    F.avg("hit").alias("accuracy"))
