@@ -22,9 +22,10 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            params = list(inspect.signature(fn).parameters.values())
             if (not name.startswith("_") and fn.__module__ == module.__name__
-                    and params[:2] == ["spark", "data_dir"]):
+                    and [p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not p.empty for p in params[2:])):
                 found[name] = fn
     return found
 
