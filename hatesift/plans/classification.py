@@ -10,6 +10,8 @@ every fold then reads that table instead of re-running the joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,12 +273,17 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         idf.transform(parts["train"]).select("label", fx.FEATURES_COL),
         f"{run_dir}/train_features"))
     test = idf.transform(parts["test"]).select("label", fx.FEATURES_COL)
-    reports = []
+
+    def report(item):
+        name, make = item
+        scored = make().fit(train).transform(test)
+        return write_table(metrics.accuracy_and_f1(scored).select(
+            F.lit(name).alias("model"), "n_test", "accuracy", "weighted_f1"),
+            f"{run_dir}/metrics/{name}")
+
     try:
-        for name, make in models.CLASSIFIERS.items():
-            scored = make().fit(train).transform(test)
-            reports.append(metrics.accuracy_and_f1(scored)
-                           .select(F.lit(name).alias("model"), "n_test", "accuracy", "weighted_f1"))
+        with ThreadPoolExecutor(max_workers=len(models.CLASSIFIERS)) as pool:
+            reports = list(pool.map(report, models.CLASSIFIERS.items()))
     finally:
         train.unpersist()
     out = reports[0]

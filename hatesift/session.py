@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days and weeks, adaptive query
-# execution (runtime partition coalescing and skew-join splitting), and
-# Arrow for the few pandas steps.
+# execution (runtime partition coalescing and skew-join splitting), Arrow for
+# pandas conversions, and the RocksDB state store, which keeps large keyed
+# stream state (latest record per id, first arrival per line) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
