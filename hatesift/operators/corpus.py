@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hatesift.functions.labels import (
     has_three_valid_votes, majority_category, majority_label, vote_pattern,
 )
+from hatesift.functions import time as time_fn
 from hatesift.functions.text import account_from_url, hashtags, mentions, tokens
 
 MAX_CODES = 1000
@@ -30,7 +31,7 @@ def with_label(df: DataFrame) -> DataFrame:
 
 
 def utc_day(ts: str = "created_at") -> Column:
-    return F.to_date(F.col(ts))
+    return time_fn.utc_day(ts)
 
 
 def code_names(vote_codes: DataFrame, max_codes: int = MAX_CODES) -> Column:
@@ -162,7 +163,7 @@ def weekly_hate_share_trend(posts: DataFrame, weeks: int = 4) -> DataFrame:
     weeks, then summed: a distributed moving window with no global sort.
     """
     weekly = (with_label(distinct_posts(posts)).filter(F.col("label").isNotNull())
-              .groupBy(F.to_date(F.date_trunc("week", F.col("created_at"))).alias("week_start"))
+              .groupBy(time_fn.utc_week_start("created_at").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("posts"), F.sum("label").alias("hate")))
     spread = (weekly.select(F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(weeks - 1)),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hatesift import schemas
+from hatesift.functions import time as time_fn
 from hatesift.functions.labels import has_three_valid_votes, majority_label
 
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
@@ -128,13 +129,13 @@ def feed_file_summary(feed: DataFrame) -> DataFrame:
 def feed_arrival_lag_report(feed: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
     """Per arrival day: lines, valid records, late records and the largest lag in seconds."""
     o = line_outcomes(feed)
-    lag = F.floor((F.unix_micros("arrived_at") - F.unix_micros("created_at")) / 1_000_000)
-    valid_lag = F.when(F.col("valid") & F.col("created_at").isNotNull(), lag)
-    return (o.groupBy(F.to_date("arrived_at").alias("day")).agg(
+    lag_micros = F.when(F.col("valid") & F.col("created_at").isNotNull(),
+                        F.unix_micros("arrived_at") - F.unix_micros("created_at"))
+    return (o.groupBy(time_fn.utc_day("arrived_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("valid").alias("valid"),
-        F.count_if(F.col("valid") & (valid_lag > late_after_seconds)).alias("late"),
-        F.max(valid_lag).cast("long").alias("max_lag_seconds")))
+        F.count_if(lag_micros > late_after_seconds * 1_000_000).alias("late"),
+        F.floor(F.max(lag_micros) / 1_000_000).cast("long").alias("max_lag_seconds")))
 
 
 # --- merging into the corpus -------------------------------------------------
@@ -195,7 +196,7 @@ def upsert_feed(posts: DataFrame, feed: DataFrame) -> DataFrame:
 
 def snapshot_as_of(posts: DataFrame, feed: DataFrame, instant) -> DataFrame:
     """The merged corpus as it stood at ``instant``: only lines arrived by then count."""
-    arrived = feed.filter(F.col("arrived_at") <= F.lit(instant).cast("timestamp"))
+    arrived = feed.filter(F.col("arrived_at") <= time_fn.instant(instant))
     return upsert_feed(posts, arrived)
 
 

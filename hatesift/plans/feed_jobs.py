@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hatesift.functions.time import instant
 from hatesift.operators import feed as fd
 from hatesift.plans.common import load_inputs, write_table
 from hatesift.session import new_run_dir
@@ -43,7 +44,7 @@ def upsert_into_table(spark: SparkSession, data_dir: str, target: str,
     src = load_inputs(spark, data_dir)
     feed = src.feed
     if arrived_by is not None:
-        feed = feed.filter(F.col("arrived_at") <= F.lit(arrived_by).cast("timestamp"))
+        feed = feed.filter(F.col("arrived_at") <= instant(arrived_by))
     scanned = fd.scan_feed_lines(feed)
     write_table(fd.quarantined_lines(scanned), f"{target}/quarantine")
     merged = fd.merge_latest(src.posts, fd.latest_records(fd.valid_records(scanned)))

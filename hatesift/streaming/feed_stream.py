@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from hatesift import schemas
 from hatesift.functions.labels import majority_label
+from hatesift.functions.time import utc_day
 from hatesift.operators import feed as fd
 
 BATCH_COL = "batch_id"
@@ -129,7 +130,7 @@ def start_latest_labels(stream: DataFrame, target: str, require_created_at: bool
         records = records.filter(F.col("created_at").isNotNull())
     key = F.struct("arrived_at", "file_name", "line_no")
     updates = records.groupBy("id").agg(
-        F.max_by(F.struct(F.to_date("created_at").alias("day"), F.col("img_url"),
+        F.max_by(F.struct(utc_day("created_at").alias("day"), F.col("img_url"),
                           majority_label("labels").alias("label")), key).alias("rec"),
         F.max(key).alias("arrival"))
     run_keyed_updates(updates, f"{target}/ids", f"{target}/_checkpoints/ids")

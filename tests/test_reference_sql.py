@@ -76,3 +76,17 @@ def test_report_matches_reference_sql(spark, name, data):
     got = query(spark, folder)
     want = duck(folder).sql(sql).fetchall()
     assert _rows(got.collect()) == _rows(want)
+
+
+@pytest.mark.parametrize("name", ["daily_volume_by_label", "weekly_hate_share_trend",
+                                  "top_hashtags_daily"])
+def test_calendar_reports_are_utc_whatever_the_session_zone(spark, name):
+    folder = os.path.join(data_root(), "sf0.01")
+    query, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in query(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert _rows(got) == _rows(duck(folder).sql(sql).fetchall())
