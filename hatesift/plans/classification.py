@@ -393,3 +393,172 @@ def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) ->
     return both.agg(F.count_if("is_train").alias("n_train"),
                     F.count_if(~F.col("is_train")).alias("n_test"),
                     F.avg("hit").alias("accuracy"))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+# These constants restate, in plain SQL over views named after the tables, what
+# the hashed TF-IDF and naive Bayes jobs return. The hash bucket of a token is
+# MurmurHash3 x86 32-bit (seed 42) of its bytes, computed in 64/128-bit integer
+# arithmetic modulo 2^32; tokens are ASCII, so a byte is the character code.
+
+_M32 = "4294967296"
+
+
+def _mul32(a: str, c: str) -> str:
+    return f"CAST((CAST({a} AS HUGEINT) * {c}) % {_M32} AS BIGINT)"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"((({x} << {r}) | ({x} >> {32 - r})) & 4294967295)"
+
+
+def _mix_block(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, "3432918353"), 15), "461845907")
+
+
+def _block(i: str) -> str:
+    return " + ".join(f"ascii(substr(t, 4 * {i} + {j + 1}, 1)) * {256 ** j}" for j in range(4))
+
+
+_FOLD = ("list_reduce(list_transform(range(length(t) // 4), lambda b: {mixed}), "
+         "lambda h, k: CAST((CAST({rot} AS HUGEINT) * 5 + 3864292196) % {m} AS BIGINT), 42)"
+         ).format(mixed=_mix_block(f"({_block('b')})"),
+                  rot=_rotl32("xor(h, k)", 13), m=_M32)
+_TAIL = _mix_block(f"({_block('(length(t) // 4)')})")
+
+
+def _fmix(h: str) -> str:
+    h1 = f"xor({h}, {h} >> 16)"
+    h2 = _mul32(h1, "2246822507")
+    h3 = f"xor({h2}, {h2} >> 13)"
+    h4 = _mul32(h3, "3266489909")
+    return f"xor({h4}, {h4} >> 16)"
+
+
+_HASHED = _fmix(
+    f"xor(CASE WHEN length(t) % 4 > 0 THEN xor({_FOLD}, {_TAIL}) ELSE {_FOLD} END, length(t))")
+
+TOKEN_BUCKETS_SQL = f"""
+SELECT t, CAST(((CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) % 150 + 150) % 150
+              AS INTEGER) AS bucket
+FROM (SELECT t, {_HASHED} AS u FROM (SELECT DISTINCT unnest(
+  regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+')) AS t FROM tweets))"""
+
+_ROWS = """
+eligible AS (
+  SELECT tw.id, tw.tweet_text, tw.labels, k.split,
+         CASE WHEN tw.labels IS NULL THEN NULL
+              WHEN len(list_filter(tw.labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END AS label
+  FROM tweets tw JOIN (SELECT DISTINCT id, split FROM split_ids
+                       WHERE id IN (SELECT id FROM manifest)) k ON tw.id = k.id),
+rows AS (SELECT row_number() OVER () AS rid, * FROM eligible WHERE label IS NOT NULL),
+buckets AS ({buckets}),
+cells AS (
+  SELECT r.rid, b.bucket, count(*) AS cnt
+  FROM (SELECT rid, unnest(regexp_extract_all(lower(coalesce(tweet_text, '')),
+                                              '[a-z0-9_]+')) AS t FROM rows) r
+  JOIN buckets b ON b.t = r.t GROUP BY ALL),
+m AS (SELECT count(*) AS m FROM rows WHERE split = 'train'),
+idf AS (
+  SELECT g.bucket, coalesce(d.df, 0) AS df, m.m,
+         CASE WHEN coalesce(d.df, 0) >= 5 THEN ln((m.m + 1.0) / (d.df + 1.0)) ELSE 0.0 END AS w
+  FROM (SELECT unnest(range(150)) AS bucket) g CROSS JOIN m
+  LEFT JOIN (SELECT c.bucket, count(*) AS df FROM cells c JOIN rows r USING (rid)
+             WHERE r.split = 'train' GROUP BY c.bucket) d USING (bucket)),
+feats AS (SELECT c.rid, c.bucket, c.cnt, c.cnt * i.w AS x FROM cells c JOIN idf i USING (bucket)),
+classes AS (SELECT label, count(*) AS nc FROM rows WHERE split = 'train' GROUP BY label),
+sums AS (
+  SELECT k.label, g.bucket, coalesce(sum(f.x), 0.0) AS s
+  FROM classes k CROSS JOIN (SELECT unnest(range(150)) AS bucket) g
+  LEFT JOIN (SELECT f.bucket, f.x, r.label FROM feats f JOIN rows r USING (rid)
+             WHERE r.split = 'train') f ON f.label = k.label AND f.bucket = g.bucket
+  GROUP BY ALL),
+params AS (
+  SELECT s.label, s.bucket, ln((k.nc + 1.0) / ((SELECT m FROM m) + 2.0)) AS log_prior,
+         ln((s.s + 1.0) / (sum(s.s) OVER (PARTITION BY s.label) + 150.0)) AS log_likelihood
+  FROM sums s JOIN classes k USING (label)),
+scored AS (
+  SELECT r.rid, r.id, r.label, r.tweet_text, r.labels,
+         (SELECT max(log_prior) FROM params WHERE label = 0)
+           + coalesce((SELECT sum(f.x * p.log_likelihood) FROM feats f JOIN params p
+                       ON p.bucket = f.bucket AND p.label = 0 WHERE f.rid = r.rid), 0) AS score_0,
+         (SELECT max(log_prior) FROM params WHERE label = 1)
+           + coalesce((SELECT sum(f.x * p.log_likelihood) FROM feats f JOIN params p
+                       ON p.bucket = f.bucket AND p.label = 1 WHERE f.rid = r.rid), 0) AS score_1
+  FROM rows r WHERE r.split = 'test'),
+predicted AS (
+  SELECT *, CASE WHEN score_1 > score_0 THEN 1.0 ELSE 0.0 END AS prediction FROM scored)
+""".format(buckets=TOKEN_BUCKETS_SQL)
+
+HASHED_TERM_COUNTS_SQL = f"""
+WITH buckets AS ({TOKEN_BUCKETS_SQL}),
+r AS (SELECT row_number() OVER () AS rid, id,
+             regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+') AS toks
+      FROM tweets WHERE id IS NOT NULL),
+t AS (SELECT rid, id, unnest(toks) AS t FROM r)
+SELECT t.id, b.bucket, CAST(count(*) AS DOUBLE) AS count
+FROM t JOIN buckets b ON b.t = t.t GROUP BY t.rid, t.id, b.bucket"""
+
+HASH_BUCKET_COLLISIONS_SQL = f"""
+WITH buckets AS ({TOKEN_BUCKETS_SQL}),
+occ AS (SELECT t, count(*) AS n FROM (SELECT unnest(regexp_extract_all(
+          lower(coalesce(tweet_text, '')), '[a-z0-9_]+')) AS t FROM tweets) GROUP BY t)
+SELECT b.bucket, count(*) AS distinct_tokens, sum(o.n) AS occurrences,
+       arg_min(o.t, (-o.n, o.t)) AS top_token
+FROM occ o JOIN buckets b USING (t) GROUP BY b.bucket"""
+
+IDF_WEIGHTS_SQL = f"WITH {_ROWS} SELECT CAST(bucket AS INTEGER) AS bucket, df AS doc_freq, m AS num_docs, w AS weight FROM idf"
+
+TFIDF_FEATURES_SQL = f"""WITH {_ROWS}
+SELECT r.split, r.id, CAST(f.bucket AS INTEGER) AS bucket, f.x AS tfidf
+FROM feats f JOIN rows r USING (rid) WHERE r.split IN ('train', 'test')"""
+
+NAIVE_BAYES_PARAMETERS_SQL = f"""WITH {_ROWS}
+SELECT CAST(label AS INTEGER) AS label, CAST(bucket AS INTEGER) AS bucket, log_prior,
+       log_likelihood FROM params"""
+
+SCORE_TEST_SPLIT_NAIVE_BAYES_SQL = f"""WITH {_ROWS}
+SELECT id, label, score_0, score_1, prediction FROM predicted"""
+
+CLASSIFY_TWEETS_NAIVE_BAYES_SQL = f"WITH {_ROWS} SELECT id, label, prediction FROM predicted"
+
+PREDICTION_LABEL_PAIRS_SQL = f"""WITH {_ROWS}
+SELECT prediction, CAST(label AS DOUBLE) AS label FROM predicted"""
+
+CONFUSION_MATRIX_NAIVE_BAYES_SQL = f"""WITH {_ROWS}
+SELECT label, prediction, count(*) AS rows FROM predicted GROUP BY ALL"""
+
+MISCLASSIFIED_TEST_POSTS_SQL = f"""WITH {_ROWS}
+SELECT id, tweet_text, labels, label, prediction FROM predicted WHERE prediction <> label"""
+
+TEST_ACCURACY_NAIVE_BAYES_SQL = f"""WITH {_ROWS}
+SELECT (SELECT m FROM m) AS n_train, count(*) AS n_test,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy FROM predicted"""
+
+_PER_CLASS = """
+per_class AS (
+  SELECT c.label, (SELECT count(*) FROM predicted p WHERE p.label = c.label) AS support,
+         (SELECT count(*) FROM predicted p WHERE p.prediction = c.label) AS predicted_n,
+         (SELECT count(*) FROM predicted p WHERE p.label = c.label AND p.prediction = c.label) AS tp
+  FROM (SELECT unnest([0, 1]) AS label) c)"""
+
+PER_CLASS_METRICS_NAIVE_BAYES_SQL = f"""WITH {_ROWS}, {_PER_CLASS}
+SELECT CAST(label AS INTEGER) AS label, support,
+       CASE WHEN predicted_n > 0 THEN tp / predicted_n END AS precision,
+       CASE WHEN support > 0 THEN tp / support END AS recall,
+       CASE WHEN support + predicted_n > 0 THEN 2.0 * tp / (support + predicted_n) END AS f1
+FROM per_class"""
+
+WEIGHTED_F1_NAIVE_BAYES_SQL = f"""WITH {_ROWS}, {_PER_CLASS}
+SELECT sum(CASE WHEN support > 0 THEN support * 2.0 * tp / (support + predicted_n) ELSE 0 END)
+         / (SELECT count(*) FROM predicted) AS weighted_f1,
+       (SELECT avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FROM predicted) AS accuracy
+FROM per_class"""
+
+ACCURACY_BY_VOTE_AGREEMENT_SQL = f"""WITH {_ROWS}
+SELECT CASE WHEN labels IS NULL OR len(labels) <> 3
+                 OR len(list_filter(labels, lambda x: x IS NULL)) > 0 THEN 'other'
+            WHEN len(list_distinct(labels)) = 1 THEN 'unanimous'
+            WHEN len(list_distinct(labels)) = 2 THEN 'two_one' ELSE 'all_different' END AS pattern,
+       count(*) AS rows, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM predicted GROUP BY ALL"""

@@ -39,12 +39,33 @@ CASES = {
     "top_terms_per_label": (cr.top_terms_per_label, cr.TOP_TERMS_PER_LABEL_SQL),
     "vote_quality_audit": (cr.vote_quality_audit, cr.VOTE_QUALITY_AUDIT_SQL),
     "prepare_labelled_splits": (cl.prepare_labelled_splits, cr.PREPARE_LABELLED_SPLITS_SQL),
+    "hashed_term_counts": (cl.hashed_term_counts, cl.HASHED_TERM_COUNTS_SQL),
+    "hash_bucket_collisions": (cr.hash_bucket_collisions, cl.HASH_BUCKET_COLLISIONS_SQL),
+    "idf_weights": (cl.idf_weights, cl.IDF_WEIGHTS_SQL),
+    "tfidf_features": (cl.tfidf_features, cl.TFIDF_FEATURES_SQL),
+    "naive_bayes_parameters": (cl.naive_bayes_parameters, cl.NAIVE_BAYES_PARAMETERS_SQL),
+    "score_test_split_naive_bayes": (cl.score_test_split_naive_bayes,
+                                     cl.SCORE_TEST_SPLIT_NAIVE_BAYES_SQL),
+    "classify_tweets_naive_bayes": (cl.classify_tweets_naive_bayes,
+                                    cl.CLASSIFY_TWEETS_NAIVE_BAYES_SQL),
+    "prediction_label_pairs": (cl.prediction_label_pairs, cl.PREDICTION_LABEL_PAIRS_SQL),
+    "confusion_matrix_naive_bayes": (cl.confusion_matrix_naive_bayes,
+                                     cl.CONFUSION_MATRIX_NAIVE_BAYES_SQL),
+    "misclassified_test_posts": (cl.misclassified_test_posts, cl.MISCLASSIFIED_TEST_POSTS_SQL),
+    "test_accuracy_naive_bayes": (cl.test_accuracy_naive_bayes, cl.TEST_ACCURACY_NAIVE_BAYES_SQL),
+    "per_class_metrics_naive_bayes": (cl.per_class_metrics_naive_bayes,
+                                      cl.PER_CLASS_METRICS_NAIVE_BAYES_SQL),
+    "weighted_f1_naive_bayes": (cl.weighted_f1_naive_bayes, cl.WEIGHTED_F1_NAIVE_BAYES_SQL),
+    "accuracy_by_vote_agreement": (cl.accuracy_by_vote_agreement,
+                                   cl.ACCURACY_BY_VOTE_AGREEMENT_SQL),
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.10g}")
+    if isinstance(v, __import__("decimal").Decimal):
+        return float(f"{float(v):.10g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
