@@ -438,13 +438,18 @@ def _fmix(h: str) -> str:
 _HASHED = _fmix(
     f"xor(CASE WHEN length(t) % 4 > 0 THEN xor({_FOLD}, {_TAIL}) ELSE {_FOLD} END, length(t))")
 
-TOKEN_BUCKETS_SQL = f"""
+def token_buckets_sql(texts: str) -> str:
+    """(t, bucket) for every distinct token of the ``tweet_text`` column of ``texts``."""
+    return f"""
 SELECT t, CAST(((CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) % 150 + 150) % 150
               AS INTEGER) AS bucket
 FROM (SELECT t, {_HASHED} AS u FROM (SELECT DISTINCT unnest(
-  regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+')) AS t FROM tweets))"""
+  regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+')) AS t FROM {texts}))"""
 
-_ROWS = """
+
+TOKEN_BUCKETS_SQL = token_buckets_sql("tweets")
+
+NAIVE_BAYES_MODEL_SQL = """
 eligible AS (
   SELECT tw.id, tw.tweet_text, tw.labels, k.split,
          CASE WHEN tw.labels IS NULL THEN NULL
@@ -489,6 +494,7 @@ scored AS (
 predicted AS (
   SELECT *, CASE WHEN score_1 > score_0 THEN 1.0 ELSE 0.0 END AS prediction FROM scored)
 """.format(buckets=TOKEN_BUCKETS_SQL)
+_ROWS = NAIVE_BAYES_MODEL_SQL
 
 HASHED_TERM_COUNTS_SQL = f"""
 WITH buckets AS ({TOKEN_BUCKETS_SQL}),

@@ -81,3 +81,109 @@ def export_corpus_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = files.write_corpus_layout(src.posts, src.manifest, src.split_ids,
                                       new_run_dir(spark, "corpus_layout"))
     return files.count_layout_lines(spark, paths)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+# What the feed reports return, restated over views named after the tables.
+# A line is corrupt when DuckDB's JSON parser rejects it, when it is not an
+# object, when a present field has the wrong JSON type, or when created_at is
+# not ISO-8601 UTC text.
+
+_INT_TYPES = "'BIGINT', 'UBIGINT'"
+
+
+def _typed(field: str, types: str) -> str:
+    return f"coalesce(json_type(line, '$.{field}') IN ({types}, 'NULL'), true)"
+
+
+def _array_of(field: str, types: str) -> str:
+    return (f"coalesce(json_type(line, '$.{field}') = 'NULL', true) OR "
+            f"(json_type(line, '$.{field}') = 'ARRAY' AND len(list_filter("
+            f"json_extract(line, '$.{field}[*]'), lambda e: json_type(e) NOT IN ({types}, 'NULL'))) = 0)")
+
+
+PARSED_FEED_SQL = f"""
+SELECT file_name, line_no, arrived_at, line, corrupt,
+       CASE WHEN NOT corrupt THEN json_extract_string(line, '$.id') END AS id,
+       CASE WHEN NOT corrupt THEN json_extract_string(line, '$.img_url') END AS img_url,
+       CASE WHEN NOT corrupt THEN CAST(json_extract(line, '$.labels') AS BIGINT[]) END AS labels,
+       CASE WHEN NOT corrupt THEN json_extract_string(line, '$.tweet_url') END AS tweet_url,
+       CASE WHEN NOT corrupt THEN json_extract_string(line, '$.tweet_text') END AS tweet_text,
+       CASE WHEN NOT corrupt THEN CAST(json_extract(line, '$.labels_str') AS VARCHAR[]) END
+         AS labels_str,
+       CASE WHEN NOT corrupt THEN CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ)
+         END AS created_at
+FROM (
+  SELECT *, NOT CASE WHEN coalesce(json_valid(line), false) THEN (
+    json_type(line) = 'OBJECT'
+    AND {_typed('id', "'VARCHAR', 'BIGINT', 'UBIGINT'")}
+    AND {_typed('img_url', "'VARCHAR'")} AND {_typed('tweet_url', "'VARCHAR'")}
+    AND {_typed('tweet_text', "'VARCHAR'")}
+    AND ({_array_of('labels', _INT_TYPES)}) AND ({_array_of('labels_str', "'VARCHAR'")})
+    AND (coalesce(json_type(line, '$.created_at') = 'NULL', true)
+         OR (json_type(line, '$.created_at') = 'VARCHAR' AND regexp_matches(
+             json_extract_string(line, '$.created_at'),
+             '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]00:?00)$')))
+  ) ELSE false END AS corrupt
+  FROM tweet_feed WHERE NOT regexp_matches(line, '^\\s*$'))"""
+
+_REASON = """CASE WHEN corrupt THEN 'malformed' WHEN id IS NULL THEN 'missing_id'
+  WHEN tweet_text IS NULL THEN 'missing_text'
+  WHEN labels IS NULL OR len(labels) <> 3
+       OR len(list_filter(labels, lambda v: v IS NULL OR v < 0 OR v > 5)) > 0 THEN 'bad_votes'
+  END"""
+
+CLASSIFIED_FEED_SQL = f"SELECT *, {_REASON} AS reason FROM ({PARSED_FEED_SQL})"
+
+SCAN_FEED_JSON_SQL = f"""
+SELECT file_name, line_no, corrupt, id, img_url, labels, tweet_url, tweet_text, labels_str,
+       created_at FROM ({PARSED_FEED_SQL})"""
+
+QUARANTINE_FEED_LINES_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NOT NULL"""
+
+VALIDATED_FEED_RECORDS_SQL = f"""
+SELECT file_name, line_no, arrived_at, id, img_url, labels, tweet_url, tweet_text, labels_str,
+       created_at FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL"""
+
+FEED_FILE_SUMMARY_SQL = f"""
+SELECT f.file_name, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_matches(f.line, '^\\s*$')) AS blank,
+       count(*) FILTER (WHERE c.corrupt) AS corrupt,
+       count(*) FILTER (WHERE c.reason IS NULL AND c.line_no IS NOT NULL) AS valid,
+       min(f.arrived_at) AS first_arrival, max(f.arrived_at) AS last_arrival
+FROM tweet_feed f LEFT JOIN ({CLASSIFIED_FEED_SQL}) c
+  ON c.file_name = f.file_name AND c.line_no = f.line_no
+GROUP BY f.file_name"""
+
+FEED_ARRIVAL_LAG_REPORT_SQL = f"""
+WITH v AS (SELECT arrived_at, created_at FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL),
+lines AS (SELECT CAST(arrived_at AS DATE) AS day, count(*) AS lines FROM tweet_feed GROUP BY 1),
+valid AS (
+  SELECT CAST(arrived_at AS DATE) AS day, count(*) AS valid,
+         count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(created_at) > 86400000000) AS late,
+         CAST(floor(max(epoch_us(arrived_at) - epoch_us(created_at)) / 1000000) AS BIGINT)
+           AS max_lag_seconds
+  FROM v GROUP BY 1)
+SELECT l.day, l.lines, coalesce(v.valid, 0) AS valid, coalesce(v.late, 0) AS late,
+       v.max_lag_seconds
+FROM lines l LEFT JOIN valid v USING (day)"""
+
+LATEST_FEED_RECORDS_SQL = f"""
+SELECT id, arg_max({{'labels': labels, 'img_url': img_url, 'created_at': created_at,
+                     'arrived_at': arrived_at}}, (arrived_at, file_name, line_no)) AS r
+FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL GROUP BY id"""
+
+LABEL_CHANGE_AUDIT_SQL = f"""
+WITH old AS (
+  SELECT id, list_sort(list_distinct(list(
+    CASE WHEN labels IS NULL THEN NULL
+         WHEN len(list_filter(labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END))) AS old_labels
+  FROM tweets WHERE id IS NOT NULL GROUP BY id),
+new AS (
+  SELECT id, CASE WHEN len(list_filter(r.labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END
+           AS new_label, r.arrived_at AS changed_at
+  FROM ({LATEST_FEED_RECORDS_SQL}))
+SELECT o.id, CAST(o.old_labels AS INTEGER[]) AS old_labels, n.new_label, n.changed_at
+FROM old o JOIN new n USING (id)
+WHERE NOT list_contains(o.old_labels, n.new_label)"""

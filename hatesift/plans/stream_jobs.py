@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from hatesift.plans.classification import fit_text_model
+from hatesift.plans.classification import (
+    NAIVE_BAYES_MODEL_SQL, fit_text_model, token_buckets_sql,
+)
+from hatesift.plans.feed_jobs import CLASSIFIED_FEED_SQL
 from hatesift.plans.common import load_inputs
 from hatesift.session import new_run_dir
 from hatesift.streaming import feed_stream as fs
@@ -53,3 +56,53 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PipelineModel.load(f"{target}/model")
     fs.start_scoring(_feed(spark, data_dir), model, target)
     return spark.read.parquet(f"{target}/scores")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+# A stream over the whole feed ends with the batch result; these constants
+# state that result over views named after the tables.
+
+_LABEL_OF = ("CASE WHEN len(list_filter({v}, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END")
+_ORDER = "(arrived_at, file_name, line_no)"
+
+STREAM_DEDUP_FEED_SQL = f"""
+SELECT arg_min(file_name, {_ORDER}) AS file_name, arg_min(line_no, {_ORDER}) AS line_no,
+       min(arrived_at) AS arrived_at, count(*) AS copies
+FROM tweet_feed WHERE NOT regexp_matches(line, '^\\s*$') GROUP BY line"""
+
+STREAM_DAILY_LABEL_COUNTS_SQL = f"""
+WITH latest AS (
+  SELECT id, arg_max({{'day': CAST(created_at AS DATE), 'labels': labels}}, {_ORDER}) AS r
+  FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL AND created_at IS NOT NULL GROUP BY id)
+SELECT r.day AS day, {_LABEL_OF.format(v='r.labels')} AS label, count(*) AS posts
+FROM latest GROUP BY ALL"""
+
+STREAM_IMAGE_COUNTS_SQL = f"""
+WITH latest AS (
+  SELECT id, arg_max({{'img_url': img_url, 'labels': labels}}, {_ORDER}) AS r
+  FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL GROUP BY id)
+SELECT r.img_url AS img_url, count(*) AS posts,
+       count(*) FILTER (WHERE {_LABEL_OF.format(v='r.labels')} = 1) AS hate_posts
+FROM latest WHERE r.img_url IS NOT NULL GROUP BY 1"""
+
+STREAM_SCORE_FEED_SQL = f"""
+WITH {NAIVE_BAYES_MODEL_SQL},
+feed AS (SELECT file_name, line_no, id, tweet_text FROM ({CLASSIFIED_FEED_SQL})
+         WHERE reason IS NULL),
+feed_buckets AS ({token_buckets_sql('feed')}),
+feed_cells AS (
+  SELECT f.file_name, f.line_no, b.bucket, count(*) AS cnt
+  FROM (SELECT file_name, line_no, unnest(regexp_extract_all(
+          lower(coalesce(tweet_text, '')), '[a-z0-9_]+')) AS t FROM feed) f
+  JOIN feed_buckets b USING (t) GROUP BY ALL),
+feed_scores AS (
+  SELECT c.file_name, c.line_no, p.label, sum(c.cnt * i.w * p.log_likelihood) AS dot
+  FROM feed_cells c JOIN idf i USING (bucket) JOIN params p USING (bucket) GROUP BY ALL),
+priors AS (SELECT DISTINCT label, log_prior FROM params)
+SELECT f.file_name, f.line_no, f.id,
+       CASE WHEN (SELECT log_prior FROM priors WHERE label = 1) + coalesce(s1.dot, 0)
+               > (SELECT log_prior FROM priors WHERE label = 0) + coalesce(s0.dot, 0)
+            THEN 1.0 ELSE 0.0 END AS prediction
+FROM feed f
+LEFT JOIN feed_scores s0 ON s0.file_name = f.file_name AND s0.line_no = f.line_no AND s0.label = 0
+LEFT JOIN feed_scores s1 ON s1.file_name = f.file_name AND s1.line_no = f.line_no AND s1.label = 1"""

@@ -9,6 +9,8 @@ import pytest
 
 from hatesift.plans import classification as cl
 from hatesift.plans import corpus_reports as cr
+from hatesift.plans import feed_jobs as fj
+from hatesift.plans import stream_jobs as sj
 from tests.conftest import data_root
 
 TABLES = ["tweets", "tweet_feed", "manifest", "split_ids", "vote_codes"]
@@ -58,6 +60,16 @@ CASES = {
     "weighted_f1_naive_bayes": (cl.weighted_f1_naive_bayes, cl.WEIGHTED_F1_NAIVE_BAYES_SQL),
     "accuracy_by_vote_agreement": (cl.accuracy_by_vote_agreement,
                                    cl.ACCURACY_BY_VOTE_AGREEMENT_SQL),
+    "scan_feed_json": (fj.scan_feed_json, fj.SCAN_FEED_JSON_SQL),
+    "quarantine_feed_lines": (fj.quarantine_feed_lines, fj.QUARANTINE_FEED_LINES_SQL),
+    "validated_feed_records": (fj.validated_feed_records, fj.VALIDATED_FEED_RECORDS_SQL),
+    "feed_file_summary": (fj.feed_file_summary, fj.FEED_FILE_SUMMARY_SQL),
+    "feed_arrival_lag_report": (fj.feed_arrival_lag_report, fj.FEED_ARRIVAL_LAG_REPORT_SQL),
+    "label_change_audit": (fj.label_change_audit, fj.LABEL_CHANGE_AUDIT_SQL),
+    "stream_dedup_feed": (sj.stream_dedup_feed, sj.STREAM_DEDUP_FEED_SQL),
+    "stream_daily_label_counts": (sj.stream_daily_label_counts, sj.STREAM_DAILY_LABEL_COUNTS_SQL),
+    "stream_image_counts": (sj.stream_image_counts, sj.STREAM_IMAGE_COUNTS_SQL),
+    "stream_score_feed": (sj.stream_score_feed, sj.STREAM_SCORE_FEED_SQL),
 }
 
 
