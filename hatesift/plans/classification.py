@@ -449,7 +449,7 @@ FROM (SELECT t, {_HASHED} AS u FROM (SELECT DISTINCT unnest(
 
 TOKEN_BUCKETS_SQL = token_buckets_sql("tweets")
 
-NAIVE_BAYES_MODEL_SQL = """
+_NAIVE_BAYES_MODEL_TEMPLATE = """
 eligible AS (
   SELECT tw.id, tw.tweet_text, tw.labels, k.split,
          CASE WHEN tw.labels IS NULL THEN NULL
@@ -490,12 +490,24 @@ scored AS (
          (SELECT max(log_prior) FROM params WHERE label = 1)
            + coalesce((SELECT sum(f.x * p.log_likelihood) FROM feats f JOIN params p
                        ON p.bucket = f.bucket AND p.label = 1 WHERE f.rid = r.rid), 0) AS score_1
-  FROM rows r WHERE r.split = 'test'),
+  FROM rows r WHERE r.split = '{scored_split}'),
 predicted AS (
   SELECT *, CASE WHEN score_1 > score_0 THEN 1.0 ELSE 0.0 END AS prediction FROM scored)
-""".format(buckets=TOKEN_BUCKETS_SQL)
+"""
+
+
+def naive_bayes_model_sql(scored_split: str = "test") -> str:
+    """CTEs fitting the model on train rows and scoring the rows of ``scored_split``."""
+    return _NAIVE_BAYES_MODEL_TEMPLATE.format(buckets=TOKEN_BUCKETS_SQL,
+                                              scored_split=scored_split)
+
+
+NAIVE_BAYES_MODEL_SQL = naive_bayes_model_sql("test")
 _ROWS = NAIVE_BAYES_MODEL_SQL
 
+SCORE_VAL_SPLIT_WITH_SAVED_MODEL_SQL = (
+    f"WITH {naive_bayes_model_sql('val')} SELECT id, label, prediction FROM predicted")
+
 HASHED_TERM_COUNTS_SQL = f"""
 WITH buckets AS ({TOKEN_BUCKETS_SQL}),
 r AS (SELECT row_number() OVER () AS rid, id,

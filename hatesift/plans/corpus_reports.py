@@ -430,3 +430,5 @@ WITH t AS (SELECT rid, label, unnest(tokens) AS token FROM {_TRAIN_TOKENS}),
 d AS (SELECT label, token, count(DISTINCT rid) AS docs FROM t GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY docs DESC, token) AS rank FROM d)
 SELECT label, CAST(rank AS INTEGER) AS rank, token, docs FROM r WHERE rank <= 20"""
+
+REPARTITION_CORPUS_BY_CORES_SQL = "SELECT * FROM tweets"

@@ -187,3 +187,9 @@ new AS (
 SELECT o.id, CAST(o.old_labels AS INTEGER[]) AS old_labels, n.new_label, n.changed_at
 FROM old o JOIN new n USING (id)
 WHERE NOT list_contains(o.old_labels, n.new_label)"""
+
+EXPORT_CORPUS_LAYOUT_SQL = """
+SELECT 'info_texts.json' AS file, count(*) AS lines FROM tweets
+UNION ALL SELECT 'texts_list.txt', count(*) FROM manifest
+UNION ALL SELECT 'splits/' || v.s || '.txt', (SELECT count(*) FROM split_ids WHERE split = v.s)
+FROM (VALUES ('train'), ('val'), ('test')) v(s)"""

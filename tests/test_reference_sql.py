@@ -70,6 +70,11 @@ CASES = {
     "stream_daily_label_counts": (sj.stream_daily_label_counts, sj.STREAM_DAILY_LABEL_COUNTS_SQL),
     "stream_image_counts": (sj.stream_image_counts, sj.STREAM_IMAGE_COUNTS_SQL),
     "stream_score_feed": (sj.stream_score_feed, sj.STREAM_SCORE_FEED_SQL),
+    "repartition_corpus_by_cores": (cr.repartition_corpus_by_cores,
+                                    cr.REPARTITION_CORPUS_BY_CORES_SQL),
+    "export_corpus_layout": (fj.export_corpus_layout, fj.EXPORT_CORPUS_LAYOUT_SQL),
+    "score_val_split_with_saved_model": (cl.score_val_split_with_saved_model,
+                                         cl.SCORE_VAL_SPLIT_WITH_SAVED_MODEL_SQL),
 }
 
 
