@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hatesift.functions.labels import vote_pattern
+from hatesift.functions.text import account_from_url
 from hatesift.operators import features as fx
 from hatesift.operators import metrics, models, tuning
 from hatesift.operators.splits import labelled_split_records
@@ -42,7 +43,7 @@ def split_counts(spark: SparkSession, data_dir: str, run_dir: str,
     rows = (labelled_rows(spark, data_dir, splits, with_origin=True)
             .filter(F.col("label").isNotNull()))
     counted = fx.add_counts(rows).select(
-        "split", "id", "tweet_text", "labels", "label", "row_origin", fx.COUNTS_COL)
+        "split", "id", "tweet_text", "tweet_url", "labels", "label", "row_origin", fx.COUNTS_COL)
     table = write_table(counted, f"{run_dir}/counts", partition_by=["split"])
     return {s: table.filter(F.col("split") == s) for s in splits}
 
@@ -363,6 +364,56 @@ def cross_validated_nb_smoothing(spark: SparkSession, data_dir: str,
                                {"smoothing": (nb.smoothing, T.DoubleType())})
 
 
+# --- sizing and error analysis ------------------------------------------------
+
+def hash_width_sweep(spark: SparkSession, data_dir: str,
+                     widths=(150, 1024, 65536)) -> DataFrame:
+    """Naive Bayes test accuracy and weighted F1 at several hash widths.
+
+    150 buckets drown many words in collisions; the sweep shows what a wider
+    hashed vocabulary buys on this corpus. Tokens are computed once; each width
+    hashes, fits IDF on the training rows and fits the model independently.
+    """
+    run_dir = new_run_dir(spark, "hash_width_sweep")
+    rows = (labelled_rows(spark, data_dir, ("train", "test"))
+            .filter(F.col("label").isNotNull())
+            .select("split", "label", "tweet_text"))
+    tokens = write_table(fx.tokenizer_stage().transform(rows).drop("tweet_text"),
+                         f"{run_dir}/tokens", partition_by=["split"])
+    train = training_frame(tokens.filter(F.col("split") == "train"))
+    test = tokens.filter(F.col("split") == "test")
+
+    def report(width: int) -> DataFrame:
+        pipeline = Pipeline(stages=[fx.hashing_stage(width), fx.idf_stage(),
+                                    models.naive_bayes()])
+        scored = models.fit(pipeline, train).transform(test)
+        return write_table(metrics.accuracy_and_f1(scored).select(
+            F.lit(width).alias("num_features"), "n_test", "accuracy", "weighted_f1"),
+            f"{run_dir}/widths/{width}")
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(widths)) as pool:
+            reports = list(pool.map(report, widths))
+    finally:
+        train.unpersist()
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def account_error_rate(spark: SparkSession, data_dir: str, min_posts: int = 10) -> DataFrame:
+    """Naive Bayes test error per posting account with at least ``min_posts`` scored posts."""
+    _, _, scored = fit_and_score(spark, data_dir, models.naive_bayes(), "account_errors")
+    wrong = (F.col("prediction") != F.col("label").cast("double")).cast("double")
+    return (scored.withColumn("account", account_from_url("tweet_url"))
+            .filter(F.col("account").isNotNull())
+            .groupBy("account")
+            .agg(F.count(F.lit(1)).alias("posts"), F.avg(wrong).alias("error_rate"),
+                 F.avg("label").alias("hate_share"))
+            .filter(F.col("posts") >= min_posts))
+
+
 # --- the whole job from the corpus file layout ---------------------------------
 
 def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) -> DataFrame:
@@ -451,7 +502,7 @@ TOKEN_BUCKETS_SQL = token_buckets_sql("tweets")
 
 _NAIVE_BAYES_MODEL_TEMPLATE = """
 eligible AS (
-  SELECT tw.id, tw.tweet_text, tw.labels, k.split,
+  SELECT tw.id, tw.tweet_text, tw.tweet_url, tw.labels, k.split,
          CASE WHEN tw.labels IS NULL THEN NULL
               WHEN len(list_filter(tw.labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END AS label
   FROM tweets tw JOIN (SELECT DISTINCT id, split FROM split_ids
@@ -573,6 +624,15 @@ SELECT sum(CASE WHEN support > 0 THEN support * 2.0 * tp / (support + predicted_
        (SELECT avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FROM predicted) AS accuracy
 FROM per_class"""
 
+ACCOUNT_ERROR_RATE_SQL = f"""WITH {_ROWS}
+SELECT account, count(*) AS posts,
+       avg(CASE WHEN prediction <> label THEN 1.0 ELSE 0.0 END) AS error_rate,
+       avg(label) AS hate_share
+FROM (SELECT p.*, nullif(regexp_extract(t.tweet_url,
+        '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1), '') AS account
+      FROM predicted p JOIN rows t USING (rid))
+WHERE account IS NOT NULL GROUP BY account HAVING count(*) >= 10"""
+
 ACCURACY_BY_VOTE_AGREEMENT_SQL = f"""WITH {_ROWS}
 SELECT CASE WHEN labels IS NULL OR len(labels) <> 3
                  OR len(list_filter(labels, lambda x: x IS NULL)) > 0 THEN 'other'

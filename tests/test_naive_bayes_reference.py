@@ -133,3 +133,12 @@ def test_accuracy_row_and_weighted_f1(spark, reference):
         f1 += (y == c).mean() * (2 * tp / denom if denom else 0.0)
     got = cl.weighted_f1_naive_bayes(spark, reference["folder"]).first()
     assert got["weighted_f1"] == pytest.approx(f1) and got["accuracy"] == pytest.approx(acc)
+
+
+def test_width_sweep_reproduces_the_default_width(spark, reference):
+    rows = {r["num_features"]: r for r in cl.hash_width_sweep(spark, reference["folder"]).collect()}
+    assert set(rows) == {150, 1024, 65536}
+    default = cl.weighted_f1_naive_bayes(spark, reference["folder"]).first()
+    assert rows[150]["accuracy"] == pytest.approx(default["accuracy"])
+    assert rows[150]["weighted_f1"] == pytest.approx(default["weighted_f1"])
+    assert all(r["n_test"] == len(reference["y"]["test"]) for r in rows.values())

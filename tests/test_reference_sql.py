@@ -75,6 +75,7 @@ CASES = {
     "export_corpus_layout": (fj.export_corpus_layout, fj.EXPORT_CORPUS_LAYOUT_SQL),
     "score_val_split_with_saved_model": (cl.score_val_split_with_saved_model,
                                          cl.SCORE_VAL_SPLIT_WITH_SAVED_MODEL_SQL),
+    "account_error_rate": (cl.account_error_rate, cl.ACCOUNT_ERROR_RATE_SQL),
 }
 
 
