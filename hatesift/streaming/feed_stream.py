@@ -61,21 +61,33 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(first, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
-def run_keyed_updates(updates: DataFrame, output: str, checkpoint: str) -> None:
-    """Run a keyed streaming aggregation until the available input is processed."""
-    query = (updates.writeStream.outputMode("update")
-             .foreachBatch(_epoch_writer(output))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def _run(writer, every: str | None, path: str | None = None):
+    """Start a stream; without ``every`` process what is available and wait for it.
+
+    With ``every`` (a processing-time interval such as "1 minute") the query
+    keeps running and is returned, to be stopped and restarted at will.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start(path)
+    query = writer.trigger(availableNow=True).start(path)
     query.awaitTermination()
+    return query
 
 
-def run_append(rows: DataFrame, output: str, checkpoint: str) -> None:
+def run_keyed_updates(updates: DataFrame, output: str, checkpoint: str,
+                      every: str | None = None):
+    """Run a keyed streaming aggregation, writing each micro-batch's changed keys."""
+    writer = (updates.writeStream.outputMode("update")
+              .foreachBatch(_epoch_writer(output))
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, every)
+
+
+def run_append(rows: DataFrame, output: str, checkpoint: str, every: str | None = None):
     """Run a stateless stream into an exactly-once Parquet file sink."""
-    query = (rows.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(output))
-    query.awaitTermination()
+    writer = (rows.writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, every, output)
 
 
 def newest_per_key(spark: SparkSession, path: str, key: list, order: list) -> DataFrame:
@@ -89,13 +101,13 @@ def newest_per_key(spark: SparkSession, path: str, key: list, order: list) -> Da
 
 # --- upsert ---------------------------------------------------------------------
 
-def start_upsert(stream: DataFrame, target: str) -> None:
+def start_upsert(stream: DataFrame, target: str, every: str | None = None) -> list:
     """Quarantine bad lines and keep the latest valid record per id, under ``target``."""
     scanned = fd.scan_feed_lines(stream)
-    run_append(fd.quarantined_lines(scanned), f"{target}/quarantine",
-               f"{target}/_checkpoints/quarantine")
-    run_keyed_updates(fd.latest_records(fd.valid_records(scanned)), f"{target}/latest",
-                      f"{target}/_checkpoints/latest")
+    return [run_append(fd.quarantined_lines(scanned), f"{target}/quarantine",
+                       f"{target}/_checkpoints/quarantine", every),
+            run_keyed_updates(fd.latest_records(fd.valid_records(scanned)), f"{target}/latest",
+                              f"{target}/_checkpoints/latest", every)]
 
 
 def read_upserted_corpus(spark: SparkSession, posts: DataFrame, target: str) -> DataFrame:
@@ -106,14 +118,14 @@ def read_upserted_corpus(spark: SparkSession, posts: DataFrame, target: str) ->
 
 # --- dedup ----------------------------------------------------------------------
 
-def start_dedup(stream: DataFrame, target: str) -> None:
+def start_dedup(stream: DataFrame, target: str, every: str | None = None):
     """First arrival and arrival count of every distinct non-blank line."""
     lines = stream.filter(~fd.is_blank("line"))
     first = F.min_by(F.struct("file_name", "line_no", "arrived_at"),
                      F.struct("arrived_at", "file_name", "line_no"))
     updates = lines.groupBy("line").agg(first.alias("first"),
                                         F.count(F.lit(1)).alias("copies"))
-    run_keyed_updates(updates, f"{target}/lines", f"{target}/_checkpoints/lines")
+    return run_keyed_updates(updates, f"{target}/lines", f"{target}/_checkpoints/lines", every)
 
 
 def read_dedup(spark: SparkSession, target: str) -> DataFrame:
@@ -123,7 +135,8 @@ def read_dedup(spark: SparkSession, target: str) -> DataFrame:
 
 # --- per-id label state: daily counts and image counts ------------------------------
 
-def start_latest_labels(stream: DataFrame, target: str, require_created_at: bool) -> None:
+def start_latest_labels(stream: DataFrame, target: str, require_created_at: bool,
+                        every: str | None = None):
     """Per id, the day, image and label of its latest valid record."""
     records = fd.valid_records(fd.scan_feed_lines(stream))
     if require_created_at:
@@ -133,7 +146,7 @@ def start_latest_labels(stream: DataFrame, target: str, require_created_at: bool
         F.max_by(F.struct(utc_day("created_at").alias("day"), F.col("img_url"),
                           majority_label("labels").alias("label")), key).alias("rec"),
         F.max(key).alias("arrival"))
-    run_keyed_updates(updates, f"{target}/ids", f"{target}/_checkpoints/ids")
+    return run_keyed_updates(updates, f"{target}/ids", f"{target}/_checkpoints/ids", every)
 
 
 def _latest_labels(spark: SparkSession, target: str) -> DataFrame:
@@ -155,9 +168,9 @@ def read_image_counts(spark: SparkSession, target: str) -> DataFrame:
 
 # --- scoring --------------------------------------------------------------------
 
-def start_scoring(stream: DataFrame, model, target: str) -> None:
+def start_scoring(stream: DataFrame, model, target: str, every: str | None = None):
     """Score every valid record with a fitted text pipeline, once."""
     records = fd.valid_records(fd.scan_feed_lines(stream))
     scored = model.transform(records).select(
         "file_name", "line_no", "id", F.col("prediction").cast("double"))
-    run_append(scored, f"{target}/scores", f"{target}/_checkpoints/scores")
+    return run_append(scored, f"{target}/scores", f"{target}/_checkpoints/scores", every)

@@ -84,3 +84,25 @@ def test_stream_label_counts_follow_replacements(spark, scratch):
                  F.count_if(F.size(F.filter("labels", lambda x: x == 0)) < 2).alias("hate_posts")))
     got = fs.read_image_counts(spark, target)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_continuous_upsert_can_stop_and_resume(spark, scratch):
+    feed = read_feed(spark, f"{data_root()}/sf0.01/tweet_feed.parquet")
+    files = _land(spark, feed, f"{scratch}/staged", 2)
+    inbox, target = f"{scratch}/inbox", f"{scratch}/target"
+    os.makedirs(inbox)
+    os.rename(files[0], f"{inbox}/landed-001.parquet")
+    queries = fs.start_upsert(fs.read_feed_stream(spark, inbox, file_glob="*.parquet"),
+                              target, every="1 second")
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    os.rename(files[1], f"{inbox}/landed-002.parquet")
+    for q in fs.start_upsert(fs.read_feed_stream(spark, inbox, file_glob="*.parquet"),
+                             target, every="1 second"):
+        q.processAllAvailable()
+        q.stop()
+    posts = read_posts(spark, f"{data_root()}/sf0.01/tweets.parquet")
+    streamed = fs.read_upserted_corpus(spark, posts, target)
+    assert streamed.exceptAll(fd.upsert_feed(posts, feed)).count() == 0
+    assert streamed.count() == fd.upsert_feed(posts, feed).count()
