@@ -33,8 +33,13 @@ def eligible_split_ids(manifest: DataFrame, split_ids: DataFrame, splits=None) -
 
 
 def eligible_keys(manifest: DataFrame, split_ids: DataFrame, splits=None) -> DataFrame:
-    """Distinct (id, split) pairs whose id is in the manifest and in that split's list."""
-    return _split_keys(split_ids, splits).join(manifest.select("id"), "id", "left_semi")
+    """Distinct (id, split) pairs whose id is in the manifest and in that split's list.
+
+    Manifest ids are de-duplicated first (map-side), so a line repeated many
+    times cannot pile up in one task of the semi-join.
+    """
+    manifest_ids = manifest.select("id").distinct()
+    return _split_keys(split_ids, splits).join(manifest_ids, "id", "left_semi")
 
 
 def select_split_records(posts: DataFrame, manifest: DataFrame, split_ids: DataFrame,
