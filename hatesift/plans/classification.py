@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from hatesift.operators import features as fx
 from hatesift.operators import metrics, models, tuning
 from hatesift.operators.splits import labelled_split_records
 from hatesift.plans.common import load_inputs, write_table
+from hatesift.plans.feed_jobs import CLASSIFIED_FEED_SQL
 from hatesift.session import new_run_dir
 
 SPLITS = ("train", "val", "test")
@@ -414,6 +415,40 @@ def account_error_rate(spark: SparkSession, data_dir: str, min_posts: int = 10)
             .filter(F.col("posts") >= min_posts))
 
 
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hash bucket: its share of training-split tokens and of valid feed-post tokens.
+
+    The streaming scorer applies a model fitted on the training split to new
+    feed posts; buckets whose share moves a lot mark words the model weighs
+    on stale evidence. Token counts are summed from hashed count vectors, so
+    the shares sum to 1 on each side.
+    """
+    from hatesift.operators import feed as fd
+
+    feed_rows = load_inputs(spark, data_dir).feed
+    train = (labelled_rows(spark, data_dir, ["train"]).filter(F.col("label").isNotNull())
+             .select(F.lit("train").alias("side"), "tweet_text"))
+    feed = (fd.valid_records(fd.scan_feed_lines(feed_rows))
+            .select(F.lit("feed").alias("side"), "tweet_text"))
+    cells = fx.explode_vector(fx.add_counts(train.unionByName(feed)), fx.COUNTS_COL, ["side"],
+                              value_col="count")
+    per_bucket = cells.groupBy("bucket").agg(
+        F.sum(F.when(F.col("side") == "train", F.col("count"))).cast("long").alias("train_tokens"),
+        F.sum(F.when(F.col("side") == "feed", F.col("count"))).cast("long").alias("feed_tokens"))
+    # At most one row per bucket, so a window over the whole table is bounded
+    # by the hash width, not by the data.
+    everything = Window.partitionBy()
+    shares = per_bucket.select(
+        "bucket", F.coalesce("train_tokens", F.lit(0)).alias("train_tokens"),
+        F.coalesce("feed_tokens", F.lit(0)).alias("feed_tokens"))
+    train_share = F.col("train_tokens") / F.sum("train_tokens").over(everything)
+    feed_share = F.col("feed_tokens") / F.sum("feed_tokens").over(everything)
+    return (shares.select("bucket", "train_tokens", "feed_tokens",
+                          train_share.alias("train_share"), feed_share.alias("feed_share"))
+            .withColumn("share_ratio", F.when(F.col("train_share") > 0,
+                                              F.col("feed_share") / F.col("train_share"))))
+
+
 # --- the whole job from the corpus file layout ---------------------------------
 
 def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) -> DataFrame:
@@ -640,3 +675,26 @@ SELECT CASE WHEN labels IS NULL OR len(labels) <> 3
             WHEN len(list_distinct(labels)) = 2 THEN 'two_one' ELSE 'all_different' END AS pattern,
        count(*) AS rows, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM predicted GROUP BY ALL"""
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH {_ROWS},
+feed AS (SELECT tweet_text FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL),
+feed_buckets AS ({token_buckets_sql('feed')}),
+feed_counts AS (
+  SELECT b.bucket, count(*) AS n
+  FROM (SELECT unnest(regexp_extract_all(lower(coalesce(tweet_text, '')), '[a-z0-9_]+')) AS t
+        FROM feed) f JOIN feed_buckets b USING (t) GROUP BY b.bucket),
+train_counts AS (
+  SELECT c.bucket, sum(c.cnt) AS n FROM cells c JOIN rows r USING (rid)
+  WHERE r.split = 'train' GROUP BY c.bucket),
+joined AS (
+  SELECT coalesce(t.bucket, f.bucket) AS bucket, coalesce(t.n, 0) AS train_tokens,
+         coalesce(f.n, 0) AS feed_tokens
+  FROM train_counts t FULL OUTER JOIN feed_counts f USING (bucket))
+SELECT CAST(bucket AS INTEGER) AS bucket, CAST(train_tokens AS BIGINT) AS train_tokens,
+       CAST(feed_tokens AS BIGINT) AS feed_tokens,
+       train_tokens / sum(train_tokens) OVER () AS train_share,
+       feed_tokens / sum(feed_tokens) OVER () AS feed_share,
+       CASE WHEN train_tokens > 0 THEN (feed_tokens / sum(feed_tokens) OVER ())
+            / (train_tokens / sum(train_tokens) OVER ()) END AS share_ratio
+FROM joined"""

@@ -76,6 +76,7 @@ CASES = {
     "score_val_split_with_saved_model": (cl.score_val_split_with_saved_model,
                                          cl.SCORE_VAL_SPLIT_WITH_SAVED_MODEL_SQL),
     "account_error_rate": (cl.account_error_rate, cl.ACCOUNT_ERROR_RATE_SQL),
+    "vocabulary_drift": (cl.vocabulary_drift, cl.VOCABULARY_DRIFT_SQL),
 }
 
 
