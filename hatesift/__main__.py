@@ -31,6 +31,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the named job and show or write its result."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="hatesift", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -27,10 +27,12 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 
 def with_label(df: DataFrame) -> DataFrame:
+    """Append the binary majority-vote ``label`` column."""
     return df.withColumn("label", majority_label("labels"))
 
 
 def utc_day(ts: str = "created_at") -> Column:
+    """The UTC calendar day of a timestamp column."""
     return time_fn.utc_day(ts)
 
 
@@ -54,10 +56,12 @@ def code_names(vote_codes: DataFrame, max_codes: int = MAX_CODES) -> Column:
 # --- labels -----------------------------------------------------------------
 
 def majority_vote_labels(posts: DataFrame) -> DataFrame:
+    """Every corpus row's id, votes and binary label, repeats kept."""
     return posts.select("id", "labels", majority_label("labels").alias("label"))
 
 
 def majority_category_labels(posts: DataFrame, vote_codes: DataFrame) -> DataFrame:
+    """Every corpus row's majority vote code and its name, or null when the votes split."""
     names = code_names(vote_codes)
     category = majority_category("labels")
     return (posts.select("id", category.alias("category"))
@@ -151,6 +155,7 @@ def fleiss_kappa(posts: DataFrame, num_codes: int = 6) -> DataFrame:
 # --- time series ------------------------------------------------------------
 
 def daily_volume_by_label(posts: DataFrame) -> DataFrame:
+    """Posts per UTC day of writing and binary label (null label included)."""
     return (with_label(distinct_posts(posts))
             .groupBy(utc_day().alias("day"), "label")
             .agg(F.count(F.lit(1)).alias("posts")))
@@ -190,6 +195,7 @@ def top_per_group(df: DataFrame, group_cols: list, order_cols: list, k: int,
 
 
 def top_hashtags_daily(posts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` hashtags in most posts of each UTC day, ranked by posts then tag."""
     tagged = (distinct_posts(posts)
               .select(utc_day().alias("day"),
                       F.explode(F.array_distinct(hashtags("tweet_text"))).alias("hashtag")))
@@ -213,6 +219,7 @@ def approx_distinct_accounts_per_day(posts: DataFrame, rsd: float = 0.005) -> Da
 
 
 def approx_distinct_tokens(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct word tokens per binary label."""
     return (posts.select(majority_label("labels").alias("label"),
                          F.explode(tokens("tweet_text")).alias("token"))
             .groupBy("label")
@@ -256,6 +263,7 @@ def text_length_quantiles(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
 # --- entities: accounts, images, tags ---------------------------------------
 
 def author_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
+    """Posts, hate share and first and last post per account with at least ``min_posts`` posts."""
     p = with_label(distinct_posts(posts)).withColumn("account", account_from_url("tweet_url"))
     return (p.filter(F.col("account").isNotNull())
             .groupBy("account")
@@ -265,6 +273,7 @@ def author_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
 
 
 def image_reuse_label_stats(posts: DataFrame, min_posts: int = 50) -> DataFrame:
+    """Posts, labelled posts and hate share per image used by at least ``min_posts`` posts."""
     return (with_label(distinct_posts(posts)).filter(F.col("img_url").isNotNull())
             .groupBy("img_url")
             .agg(F.count(F.lit(1)).alias("posts"), F.count("label").alias("labelled"),
@@ -281,6 +290,7 @@ def _tag_label_stats(labelled: DataFrame, tag_expr: Column, name: str,
 
 
 def hashtag_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
+    """Posts and hate share per hashtag in at least ``min_posts`` labelled posts."""
     labelled = (posts.filter(F.col("id").isNotNull())
                 .select("id", "tweet_text", "labels").distinct()
                 .withColumn("label", majority_label("labels"))
@@ -289,6 +299,7 @@ def hashtag_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
 
 
 def mention_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
+    """Posts and hate share per @mention in at least ``min_posts`` labelled posts."""
     labelled = with_label(distinct_posts(posts)).filter(F.col("label").isNotNull())
     return _tag_label_stats(labelled, mentions("tweet_text"), "mention", min_posts)
 

@@ -32,6 +32,7 @@ POST_COLUMNS = schemas.POST_COLUMNS
 
 
 def is_blank(line: str = "line") -> Column:
+    """True for a null line or one holding only white space."""
     return F.col(line).isNull() | F.col(line).rlike(BLANK_PATTERN)
 
 
@@ -86,6 +87,7 @@ def rejection_reason() -> Column:
 
 
 def classify_lines(scanned: DataFrame) -> DataFrame:
+    """Scanned lines with the ``reason`` they fail validation (null when valid)."""
     return scanned.withColumn("reason", rejection_reason())
 
 

@@ -30,6 +30,7 @@ NUM_CLASSES = 2
 def neural_network(num_features: int = fx.NUM_FEATURES, solver: str = "l-bfgs",
                    step_size: float = 0.03, max_iter: int = 10, block_size: int = 128,
                    seed: int = 1234) -> MultilayerPerceptronClassifier:
+    """Feed-forward network features-64-16-2 (sigmoid hidden layers, softmax output)."""
     return MultilayerPerceptronClassifier(
         layers=[num_features, *HIDDEN_LAYERS, NUM_CLASSES], maxIter=max_iter,
         blockSize=block_size, seed=seed, solver=solver, stepSize=step_size,
@@ -37,18 +38,21 @@ def neural_network(num_features: int = fx.NUM_FEATURES, solver: str = "l-bfgs",
 
 
 def linear_svm(max_iter: int = 10, reg_param: float = 0.1) -> LinearSVC:
+    """Linear support-vector classifier (hinge loss, intercept, threshold 0 on the margin)."""
     return LinearSVC(maxIter=max_iter, regParam=reg_param,
                      featuresCol=fx.FEATURES_COL, labelCol="label")
 
 
 def logistic_regression(max_iter: int = 10, reg_param: float = 0.3,
                         elastic_net: float = 0.8) -> LogisticRegression:
+    """Binomial elastic-net logistic regression (threshold 0.5 on the probability)."""
     return LogisticRegression(maxIter=max_iter, regParam=reg_param,
                               elasticNetParam=elastic_net, family="binomial",
                               featuresCol=fx.FEATURES_COL, labelCol="label")
 
 
 def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
+    """Multinomial naive Bayes with additive smoothing."""
     return NaiveBayes(smoothing=smoothing, modelType="multinomial",
                       featuresCol=fx.FEATURES_COL, labelCol="label")
 

@@ -27,6 +27,7 @@ def fold_of(key: Column, num_folds: int = NUM_FOLDS, seed: int = 0) -> Column:
 
 def assign_folds(df: DataFrame, key: Column, num_folds: int = NUM_FOLDS,
                  fold_col: str = "fold", seed: int = 0) -> DataFrame:
+    """Append a fold column derived from a hash of the row identity ``key``."""
     return df.withColumn(fold_col, fold_of(key, num_folds, seed))
 
 
@@ -48,6 +49,7 @@ def mlp_equivalence(mlp):
 
 
 def weighted_f1_evaluator() -> MulticlassClassificationEvaluator:
+    """Support-weighted F1 over the true classes, the tuning objective."""
     return MulticlassClassificationEvaluator(metricName="f1", labelCol="label",
                                              predictionCol="prediction")
 

@@ -162,30 +162,36 @@ def score_test_split_naive_bayes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def prediction_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored naive Bayes test rows narrowed to prediction and label, both doubles."""
     return metrics.prediction_pairs(_naive_bayes_scored(spark, data_dir, "prediction_pairs"))
 
 
 def confusion_matrix_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes test rows counted per (label, prediction) pair."""
     return metrics.confusion_counts(_naive_bayes_scored(spark, data_dir, "confusion_nb"))
 
 
 def weighted_f1_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 and accuracy of naive Bayes on the test split."""
     summary = metrics.accuracy_and_f1(_naive_bayes_scored(spark, data_dir, "weighted_f1_nb"))
     return summary.select("weighted_f1", "accuracy")
 
 
 def per_class_metrics_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, precision, recall and F1 of each class for naive Bayes on the test split."""
     confusion = metrics.confusion_counts(_naive_bayes_scored(spark, data_dir, "per_class_nb"))
     return metrics.per_class_metrics(confusion)
 
 
 def misclassified_test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test posts naive Bayes gets wrong, with their text, votes, label and prediction."""
     scored = _naive_bayes_scored(spark, data_dir, "misclassified_nb")
     return (scored.filter(F.col("prediction") != F.col("label").cast("double"))
             .select("id", "tweet_text", "labels", "label", F.col("prediction").cast("double")))
 
 
 def accuracy_by_vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes test accuracy for unanimous, two-to-one and split annotator votes."""
     scored = _naive_bayes_scored(spark, data_dir, "accuracy_by_agreement")
     hit = (F.col("prediction") == F.col("label").cast("double")).cast("double")
     return (scored.groupBy(vote_pattern("labels").alias("pattern"))
@@ -206,18 +212,22 @@ def test_accuracy_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_tweets_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes fitted on train and scored on test; writes scores and the accuracy row."""
     return _classify(spark, data_dir, models.naive_bayes(), "classify_nb")
 
 
 def classify_tweets_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM fitted on train and scored on test; writes scores and the accuracy row."""
     return _classify(spark, data_dir, models.linear_svm(), "classify_svm")
 
 
 def classify_tweets_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression fitted on train and scored on test; writes scores and the accuracy row."""
     return _classify(spark, data_dir, models.logistic_regression(), "classify_logistic")
 
 
 def classify_tweets_mlp_untuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neural network fitted once on train and scored on test; writes scores and the accuracy row."""
     return _classify(spark, data_dir, models.neural_network(), "classify_mlp")
 
 
@@ -252,11 +262,13 @@ def classify_tweets_tuned_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuned_grid_scores_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weighted F1 of each neural-network candidate over the folds, and the chosen one."""
     run_dir, table, _, _ = tune_mlp(spark, data_dir, "tuned_grid_scores")
     return write_table(table, f"{run_dir}/grid_scores")
 
 
 def mlp_test_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probability and prediction of the tuned neural network for each test post."""
     run_dir, _, _, scored = tune_mlp(spark, data_dir, "mlp_probabilities")
     return write_table(scored.select("id", "label",
                                      models.positive_probability().alias("probability"),
@@ -318,10 +330,12 @@ def train_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_linear_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear SVM's intercept and coefficients (and the saved pipeline model)."""
     return _model_coefficients(spark, data_dir, models.linear_svm(), "train_svm")
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic regression's intercept and coefficients (and the saved pipeline model)."""
     return _model_coefficients(spark, data_dir, models.logistic_regression(), "train_logistic")
 
 
@@ -611,7 +625,8 @@ SELECT b.bucket, count(*) AS distinct_tokens, sum(o.n) AS occurrences,
        arg_min(o.t, (-o.n, o.t)) AS top_token
 FROM occ o JOIN buckets b USING (t) GROUP BY b.bucket"""
 
-IDF_WEIGHTS_SQL = f"WITH {_ROWS} SELECT CAST(bucket AS INTEGER) AS bucket, df AS doc_freq, m AS num_docs, w AS weight FROM idf"
+IDF_WEIGHTS_SQL = f"""WITH {_ROWS}
+SELECT CAST(bucket AS INTEGER) AS bucket, df AS doc_freq, m AS num_docs, w AS weight FROM idf"""
 
 TFIDF_FEATURES_SQL = f"""WITH {_ROWS}
 SELECT r.split, r.id, CAST(f.bucket AS INTEGER) AS bucket, f.x AS tfidf

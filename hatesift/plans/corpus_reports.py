@@ -23,16 +23,19 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- lists and splits -------------------------------------------------------
 
 def read_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest and split lists as one table tagged by list, lines verbatim."""
     src = load_inputs(spark, data_dir)
     return _read_id_lists(src.manifest, src.split_ids)
 
 
 def eligible_split_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest lines listed in each split, manifest repeats kept."""
     src = load_inputs(spark, data_dir)
     return _eligible_split_ids(src.manifest, src.split_ids, ["train", "val", "test"])
 
 
 def select_split_records(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """Corpus rows of one split (train by default), all columns unchanged."""
     src = load_inputs(spark, data_dir)
     return _select_split_records(src.posts, src.manifest, src.split_ids, split)
 
@@ -44,12 +47,14 @@ def repartition_corpus_by_cores(spark: SparkSession, data_dir: str, factor: int
 
 
 def label_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible posts per split and binary label (null label included)."""
     src = load_inputs(spark, data_dir)
     return (labelled_split_records(src.posts, src.manifest, src.split_ids)
             .groupBy("split", "label").agg(F.count(F.lit(1)).alias("posts")))
 
 
 def split_membership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ids per split and list problem: double listings, dangling, padded, unlisted."""
     src = load_inputs(spark, data_dir)
     return corpus.split_membership_audit(src.posts, src.manifest, src.split_ids)
 
@@ -68,19 +73,23 @@ def cross_split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- labels and votes ---------------------------------------------------------
 
 def majority_vote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus row's id, votes and binary majority label."""
     return corpus.majority_vote_labels(_posts(spark, data_dir))
 
 
 def majority_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus row's majority vote code and its name."""
     src = load_inputs(spark, data_dir)
     return corpus.majority_category_labels(src.posts, src.vote_codes)
 
 
 def vote_agreement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-vote rows by agreement pattern and whether all votes agree on hate."""
     return corpus.vote_agreement_profile(_posts(spark, data_dir))
 
 
 def fleiss_kappa_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleiss' kappa of the crowd votes over the six codes and over hate / not hate."""
     return corpus.fleiss_kappa(_posts(spark, data_dir))
 
 
@@ -95,62 +104,76 @@ def vote_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes and posts per annotation code, unused codes reported as 0."""
     src = load_inputs(spark, data_dir)
     return corpus.vote_category_counts(src.posts, src.vote_codes)
 
 
 def vote_code_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per unordered pair of different codes given together."""
     src = load_inputs(spark, data_dir)
     return corpus.vote_code_cooccurrence(src.posts, src.vote_codes)
 
 
 def duplicate_id_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids with their row count and number of distinct versions."""
     return corpus.duplicate_id_versions(_posts(spark, data_dir))
 
 
 # --- time series and entities ---------------------------------------------------
 
 def daily_volume_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per UTC day and binary label."""
     return corpus.daily_volume_by_label(_posts(spark, data_dir))
 
 
 def weekly_hate_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly hate share and its four-week moving share."""
     return corpus.weekly_hate_share_trend(_posts(spark, data_dir))
 
 
 def top_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five hashtags in most posts of each UTC day."""
     return corpus.top_hashtags_daily(_posts(spark, data_dir))
 
 
 def author_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account with at least 20 posts: posts, hate share, first and last post."""
     return corpus.author_label_stats(_posts(spark, data_dir))
 
 
 def image_reuse_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per image used by at least 50 posts: posts, labelled posts and hate share."""
     return corpus.image_reuse_label_stats(_posts(spark, data_dir))
 
 
 def hashtag_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag in at least 20 labelled posts: posts and hate share."""
     return corpus.hashtag_label_stats(_posts(spark, data_dir))
 
 
 def mention_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per @mention in at least 20 labelled posts: posts and hate share."""
     return corpus.mention_label_stats(_posts(spark, data_dir))
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct posting accounts per UTC day (HyperLogLog++)."""
     return corpus.approx_distinct_accounts_per_day(_posts(spark, data_dir))
 
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated vocabulary size per binary label (HyperLogLog++)."""
     return corpus.approx_distinct_tokens(_posts(spark, data_dir))
 
 
 def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags in more than 0.5% of posts, from a bounded frequent-items sketch."""
     return corpus.approx_hashtag_heavy_hitters(_posts(spark, data_dir))
 
 
 def text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of post length per label."""
     return corpus.text_length_quantiles(_posts(spark, data_dir))
 
 
@@ -171,6 +194,7 @@ def stratified_sample_by_label(spark: SparkSession, data_dir: str, fraction: flo
 # --- tokens -------------------------------------------------------------------
 
 def tokenize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus row's id and lower-cased word tokens."""
     return _posts(spark, data_dir).select("id", tokens("tweet_text").alias("tokens"))
 
 
@@ -194,10 +218,12 @@ def _token_docs(rows: DataFrame) -> DataFrame:
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token and label: training posts containing it and its occurrences."""
     return _token_docs(_training_tokens(spark, data_dir))
 
 
 def top_terms_per_label(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The twenty tokens in most training posts of each label."""
     docs = _token_docs(_training_tokens(spark, data_dir))
     return (corpus.top_per_group(docs, ["label"], [F.desc("docs"), F.asc("token")], k)
             .select("label", F.col("rank").cast("int"), "token", "docs"))

@@ -31,6 +31,7 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that pass validation, as typed records with their position."""
     return fd.valid_records(fd.scan_feed_lines(load_inputs(spark, data_dir).feed))
 
 
@@ -52,6 +53,7 @@ def upsert_into_table(spark: SparkSession, data_dir: str, target: str,
 
 
 def upsert_feed_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus merged with the latest valid feed record per id, written with its quarantine."""
     return upsert_into_table(spark, data_dir, new_run_dir(spark, "upsert"))
 
 
@@ -63,15 +65,18 @@ def corpus_snapshot_as_of(spark: SparkSession, data_dir: str,
 
 
 def label_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose latest feed record brings a binary label none of their corpus rows had."""
     src = load_inputs(spark, data_dir)
     return fd.label_change_audit(src.posts, src.feed)
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, blank, corrupt and valid counts and the arrival window."""
     return fd.feed_file_summary(load_inputs(spark, data_dir).feed)
 
 
 def feed_arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: lines, valid records, late records and the largest lag."""
     return fd.feed_arrival_lag_report(load_inputs(spark, data_dir).feed)
 
 

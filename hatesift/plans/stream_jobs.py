@@ -26,24 +26,28 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the corpus (quarantine plus latest record per id) and read the result."""
     target = new_run_dir(spark, "stream_upsert")
     fs.start_upsert(_feed(spark, data_dir), target)
     return fs.read_upserted_corpus(spark, load_inputs(spark, data_dir).posts, target)
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, keeping the first arrival and arrival count of every distinct line."""
     target = new_run_dir(spark, "stream_dedup")
     fs.start_dedup(_feed(spark, data_dir), target)
     return fs.read_dedup(spark, target)
 
 
 def stream_daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and count ids per UTC day of writing and label, latest record winning."""
     target = new_run_dir(spark, "stream_daily_counts")
     fs.start_latest_labels(_feed(spark, data_dir), target, require_created_at=True)
     return fs.read_daily_label_counts(spark, target)
 
 
 def stream_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and count posts and hate posts per image, latest record per id winning."""
     target = new_run_dir(spark, "stream_image_counts")
     fs.start_latest_labels(_feed(spark, data_dir), target, require_created_at=False)
     return fs.read_image_counts(spark, target)

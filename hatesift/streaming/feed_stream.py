@@ -129,6 +129,7 @@ def start_dedup(stream: DataFrame, target: str, every: str | None = None):
 
 
 def read_dedup(spark: SparkSession, target: str) -> DataFrame:
+    """First arrival (file, line, time) and copies of every distinct line seen by the stream."""
     newest = newest_per_key(spark, f"{target}/lines", ["line"], ["copies"])
     return newest.select("first.file_name", "first.line_no", "first.arrived_at", "copies")
 
@@ -155,11 +156,13 @@ def _latest_labels(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_daily_label_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Ids per UTC day of writing and label, from the streamed per-id state."""
     return (_latest_labels(spark, target).groupBy("day", "label")
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
 def read_image_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Posts and hate posts per image, from the streamed per-id state."""
     return (_latest_labels(spark, target).filter(F.col("img_url").isNotNull())
             .groupBy("img_url")
             .agg(F.count(F.lit(1)).alias("posts"),
