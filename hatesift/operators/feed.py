@@ -50,17 +50,17 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
         F.from_json(text, schemas.FEED_JSON_SCHEMA,
                     {"mode": "PERMISSIVE",
                      "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}).alias("_json"),
-        # Wrapped in brackets, a line parses as a one-element array only when
-        # it holds one complete JSON value and nothing after it.
-        F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"))
-        .alias("_values"))
+        # Wrapped in brackets, a line is a one-element array only when it holds
+        # one complete JSON value and nothing after it (values are skipped, not
+        # materialised).
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_values"))
     j = F.col("_json")
     created = j["created_at"]
     corrupt = F.coalesce(
         j.isNull()
         | j[schemas.CORRUPT_COLUMN].isNotNull()
         | F.col("_values").isNull() | (F.col("_values") != 1)
-        | ~F.ltrim(text).startswith("{")
+        | ~text.rlike(r"^\s*\{") | ~text.rlike(r"\}\s*$")
         | (created.isNotNull() & ~created.rlike(ISO_UTC_PATTERN)),
         F.lit(True))
     flagged = parsed.withColumn("corrupt", corrupt)

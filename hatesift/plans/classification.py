@@ -233,7 +233,7 @@ def classify_tweets_mlp_untuned(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- tuned neural network ---------------------------------------------------
 
-def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 8,
+def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 16,
              fold_parallelism: int = tuning.NUM_FOLDS):
     """Five-fold grid search of the neural network; returns (run_dir, table, model, scored test)."""
     run_dir = new_run_dir(spark, job)

@@ -20,6 +20,8 @@ LINES = [
     ('{"id": "7", "labels": [0, 0, 0], "tweet_text": "x", "created_at": "2018-12-31 23:00:00"}', "malformed"),
     ('{"id": "7b", "labels": [0, 0, 0], "tweet_text": "x", "created_at": 12345}', "malformed"),
     ('[{"id": "8"}]', "malformed"),
+    ('{"id": "8b", "labels": [0, 0, 0], "tweet_text": "x"}]', "malformed"),
+    ('{"id": "8c", "labels": [0, 0, 0], "tweet_text": "x"} {"id": "8d"}', "malformed"),
     ('{"labels": [0, 0, 0], "tweet_text": "no id"}', "missing_id"),
     ('{"id": "9", "labels": [0, 0, 0], "tweet_text": null}', "missing_text"),
     ('{"id": "10", "labels": [0, null, 0], "tweet_text": "null vote"}', "bad_votes"),
@@ -48,9 +50,12 @@ def test_scan_flags_corrupt_lines_and_keeps_text(spark):
         assert r["corrupt"] == (outcome == "malformed"), LINES[i]
         if r["corrupt"]:
             assert all(r[c] is None for c in schemas.POST_COLUMNS)
-    assert scanned[2]["id"] == "22"
-    assert scanned[17]["tweet_text"] == "café 😂  kept  "
-    assert scanned[1]["created_at"] == dt.datetime(2018, 12, 31, 23, 0, 0)
+    def line_no(fragment):
+        return next(i + 1 for i, (text, _) in enumerate(LINES) if fragment in text)
+
+    assert scanned[line_no("numeric id")]["id"] == "22"
+    assert scanned[line_no("caf")]["tweet_text"] == "café 😂  kept  "
+    assert scanned[line_no('"fine"')]["created_at"] == dt.datetime(2018, 12, 31, 23, 0, 0)
 
 
 def test_quarantine_and_valid_records_partition_non_blank_lines(spark):
