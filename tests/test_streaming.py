@@ -106,3 +106,22 @@ def test_continuous_upsert_can_stop_and_resume(spark, scratch):
     streamed = fs.read_upserted_corpus(spark, posts, target)
     assert streamed.exceptAll(fd.upsert_feed(posts, feed)).count() == 0
     assert streamed.count() == fd.upsert_feed(posts, feed).count()
+
+
+def test_stream_daily_counts_keep_late_records(spark, scratch):
+    feed, target = _stream_in_stages(spark, scratch,
+                                     lambda s, t: fs.start_latest_labels(s, t, True))
+    _drop_last_commit(target)
+    fs.start_latest_labels(fs.read_feed_stream(spark, f"{scratch}/inbox", file_glob="*.parquet"),
+                           target, True)
+    records = (fd.valid_records(fd.scan_feed_lines(feed))
+               .filter(F.col("created_at").isNotNull()))
+    latest = fd.latest_records(records).select("rec.created_at", "rec.labels")
+    want = (latest.groupBy(F.to_date("created_at").alias("day"),
+                           F.when(F.size(F.filter("labels", lambda x: x == 0)) >= 2, 0)
+                           .otherwise(1).alias("label"))
+            .agg(F.count(F.lit(1)).alias("posts")))
+    got = fs.read_daily_label_counts(spark, target)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    late = records.filter(F.col("arrived_at") > F.col("created_at") + F.expr("INTERVAL 1 DAY"))
+    assert late.count() > 0
