@@ -494,7 +494,7 @@ def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) ->
                     F.avg("hit").alias("accuracy"))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the results stated in SQL (DuckDB) -----------------------------------------
 # These constants restate, in plain SQL over views named after the tables, what
 # the hashed TF-IDF and naive Bayes jobs return. The hash bucket of a token is
 # MurmurHash3 x86 32-bit (seed 42) of its bytes, computed in 64/128-bit integer

@@ -241,7 +241,7 @@ def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct((-F.col("n")).alias("k"), F.col("token")))["token"].alias("top_token")))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the results stated in SQL (DuckDB) -----------------------------------------
 # Each constant states, independently of the Spark code above, what the report
 # of the same name returns, over views named after the tables.
 

@@ -88,7 +88,7 @@ def export_corpus_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.count_layout_lines(spark, paths)
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the results stated in SQL (DuckDB) -----------------------------------------
 # What the feed reports return, restated over views named after the tables.
 # A line is corrupt when DuckDB's JSON parser rejects it, when it is not an
 # object, when a present field has the wrong JSON type, or when created_at is

@@ -62,7 +62,7 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/scores")
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the results stated in SQL (DuckDB) -----------------------------------------
 # A stream over the whole feed ends with the batch result; these constants
 # state that result over views named after the tables.
 

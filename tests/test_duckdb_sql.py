@@ -1,4 +1,4 @@
-"""Each report with reference SQL must return the same rows in Spark and in DuckDB."""
+"""Each job whose result SQL can state must return the same rows in Spark and in DuckDB."""
 
 import datetime as dt
 import math
@@ -110,7 +110,7 @@ def duck(data: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, name, data):
+def test_job_matches_its_sql(spark, name, data):
     folder = os.path.join(data_root(), data)
     query, sql = CASES[name]
     got = query(spark, folder)

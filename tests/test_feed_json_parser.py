@@ -19,7 +19,7 @@ def _is_int(v):
     return isinstance(v, int) and not isinstance(v, bool)
 
 
-def reference_outcome(line: str):
+def expected_outcome(line: str):
     """(corrupt, id, reason) for a non-blank line, straight from the rules."""
     try:
         obj = json.loads(line)
@@ -58,7 +58,7 @@ def test_scan_and_quarantine_match_python_json(spark, data):
     for r in pq.read_table(path).to_pylist():
         if r["line"] is None or not r["line"].strip():
             continue
-        want[(r["file_name"], r["line_no"])] = reference_outcome(r["line"])
+        want[(r["file_name"], r["line_no"])] = expected_outcome(r["line"])
     scanned = fd.scan_feed_lines(read_feed(spark, path))
     got_scan = {(r["file_name"], r["line_no"]): (r["corrupt"], r["id"]) for r in scanned.collect()}
     assert got_scan == {k: v[:2] for k, v in want.items()}

@@ -65,7 +65,7 @@ def counts_of(text):
 
 
 @pytest.fixture(scope="module")
-def reference():
+def expected():
     folder = os.path.join(data_root(), "sf0.01")
     posts = pq.read_table(f"{folder}/tweets.parquet").to_pylist()
     manifest = {r["id"] for r in pq.read_table(f"{folder}/manifest.parquet").to_pylist()}
@@ -96,49 +96,49 @@ def test_known_buckets():
         [67, 17, 21, 145, 36, 39, 3]
 
 
-def test_idf_weights(spark, reference):
-    got = sorted(cl.idf_weights(spark, reference["folder"]).collect())
-    assert [r["doc_freq"] for r in got] == list(reference["doc_freq"])
-    assert all(r["num_docs"] == reference["m"] for r in got)
-    assert np.allclose([r["weight"] for r in got], reference["idf"])
+def test_idf_weights(spark, expected):
+    got = sorted(cl.idf_weights(spark, expected["folder"]).collect())
+    assert [r["doc_freq"] for r in got] == list(expected["doc_freq"])
+    assert all(r["num_docs"] == expected["m"] for r in got)
+    assert np.allclose([r["weight"] for r in got], expected["idf"])
 
 
-def test_parameters(spark, reference):
-    got = cl.naive_bayes_parameters(spark, reference["folder"]).collect()
+def test_parameters(spark, expected):
+    got = cl.naive_bayes_parameters(spark, expected["folder"]).collect()
     for r in got:
-        assert r["log_prior"] == pytest.approx(reference["pi"][r["label"]])
-        assert r["log_likelihood"] == pytest.approx(reference["theta"][r["label"]][r["bucket"]])
+        assert r["log_prior"] == pytest.approx(expected["pi"][r["label"]])
+        assert r["log_likelihood"] == pytest.approx(expected["theta"][r["label"]][r["bucket"]])
 
 
-def test_test_scores_and_predictions(spark, reference):
+def test_test_scores_and_predictions(spark, expected):
     got = sorted((r["id"], r["label"], round(r["score_0"], 6), round(r["score_1"], 6),
                   r["prediction"])
-                 for r in cl.score_test_split_naive_bayes(spark, reference["folder"]).collect())
+                 for r in cl.score_test_split_naive_bayes(spark, expected["folder"]).collect())
     want = sorted((p["id"], int(y), round(s[0], 6), round(s[1], 6), pr)
-                  for p, y, s, pr in zip(reference["rows"]["test"], reference["y"]["test"],
-                                         reference["scores"], reference["prediction"]))
+                  for p, y, s, pr in zip(expected["rows"]["test"], expected["y"]["test"],
+                                         expected["scores"], expected["prediction"]))
     assert got == want
 
 
-def test_accuracy_row_and_weighted_f1(spark, reference):
-    y, pred = reference["y"]["test"], reference["prediction"]
+def test_accuracy_row_and_weighted_f1(spark, expected):
+    y, pred = expected["y"]["test"], expected["prediction"]
     acc = (pred == y).mean()
-    row = cl.test_accuracy_naive_bayes(spark, reference["folder"]).first()
-    assert (row["n_train"], row["n_test"]) == (reference["m"], len(y))
+    row = cl.test_accuracy_naive_bayes(spark, expected["folder"]).first()
+    assert (row["n_train"], row["n_test"]) == (expected["m"], len(y))
     assert row["accuracy"] == pytest.approx(acc)
     f1 = 0.0
     for c in (0, 1):
         tp = ((pred == c) & (y == c)).sum()
         denom = (y == c).sum() + (pred == c).sum()
         f1 += (y == c).mean() * (2 * tp / denom if denom else 0.0)
-    got = cl.weighted_f1_naive_bayes(spark, reference["folder"]).first()
+    got = cl.weighted_f1_naive_bayes(spark, expected["folder"]).first()
     assert got["weighted_f1"] == pytest.approx(f1) and got["accuracy"] == pytest.approx(acc)
 
 
-def test_width_sweep_reproduces_the_default_width(spark, reference):
-    rows = {r["num_features"]: r for r in cl.hash_width_sweep(spark, reference["folder"]).collect()}
+def test_width_sweep_reproduces_the_default_width(spark, expected):
+    rows = {r["num_features"]: r for r in cl.hash_width_sweep(spark, expected["folder"]).collect()}
     assert set(rows) == {150, 1024, 65536}
-    default = cl.weighted_f1_naive_bayes(spark, reference["folder"]).first()
+    default = cl.weighted_f1_naive_bayes(spark, expected["folder"]).first()
     assert rows[150]["accuracy"] == pytest.approx(default["accuracy"])
     assert rows[150]["weighted_f1"] == pytest.approx(default["weighted_f1"])
-    assert all(r["n_test"] == len(reference["y"]["test"]) for r in rows.values())
+    assert all(r["n_test"] == len(expected["y"]["test"]) for r in rows.values())

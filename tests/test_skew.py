@@ -9,7 +9,7 @@ from hatesift.plans import classification as cl
 from hatesift.plans import corpus_reports as cr
 from hatesift.plans import feed_jobs as fj
 from tests.conftest import data_root
-from tests.test_reference_sql import _rows, duck
+from tests.test_duckdb_sql import _rows, duck
 
 TABLES = ["tweets", "tweet_feed", "manifest", "split_ids", "vote_codes"]
 

@@ -1,4 +1,4 @@
-"""Readers, writers and the laws of the reports that have no exact reference."""
+"""Readers, writers and the laws of the reports whose result is not fixed exactly."""
 
 import os
 
