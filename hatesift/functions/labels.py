@@ -19,6 +19,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def count_of(votes, code: int) -> Column:
+    """How many elements of a (non-null) vote array equal ``code``; null votes never count.
+
+    Written as a size difference rather than a lambda so that it compiles into
+    the generated code of the stage.
+    """
+    v = _col(votes)
+    return F.size(v) - F.size(F.array_remove(v, F.lit(code)))
+
+
 def majority_label(votes, negative_code: int = NEGATIVE_CODE, threshold: int = MAJORITY) -> Column:
     """Binary hate label: 0 when at least ``threshold`` votes equal the negative code, else 1.
 
@@ -26,7 +36,7 @@ def majority_label(votes, negative_code: int = NEGATIVE_CODE, threshold: int = M
     Null votes are not counted; a null vote array gives a null label.
     """
     v = _col(votes)
-    negatives = F.size(F.filter(v, lambda x: x == F.lit(negative_code)))
+    negatives = count_of(v, negative_code)
     return (F.when(v.isNull(), F.lit(None).cast("int"))
             .when(negatives >= threshold, F.lit(0))
             .otherwise(F.lit(1)))
@@ -43,14 +53,14 @@ def majority_category(votes, threshold: int = MAJORITY) -> Column:
 def has_three_valid_votes(votes, low: int = VALID_CODES[0], high: int = VALID_CODES[1]) -> Column:
     """True when the array holds exactly three non-null votes, each a valid code."""
     v = _col(votes)
-    return (v.isNotNull() & (F.size(v) == 3)
-            & F.forall(v, lambda x: x.isNotNull() & (x >= low) & (x <= high)))
+    return (v.isNotNull() & (F.size(v) == 3) & (F.size(F.array_compact(v)) == 3)
+            & (F.array_min(v) >= low) & (F.array_max(v) <= high))
 
 
 def vote_pattern(votes) -> Column:
     """Agreement of three votes: 'unanimous', 'two_one' or 'all_different'; 'other' otherwise."""
     v = _col(votes)
-    three = v.isNotNull() & (F.size(v) == 3) & F.forall(v, lambda x: x.isNotNull())
+    three = v.isNotNull() & (F.size(v) == 3) & (F.size(F.array_compact(v)) == 3)
     distinct = F.size(F.array_distinct(v))
     return (F.when(~three | three.isNull(), F.lit("other"))
             .when(distinct == 1, F.lit("unanimous"))

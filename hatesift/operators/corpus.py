@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hatesift.functions.labels import (
-    has_three_valid_votes, majority_category, majority_label, vote_pattern,
+    count_of, has_three_valid_votes, majority_category, majority_label, vote_pattern,
 )
 from hatesift.functions import time as time_fn
 from hatesift.functions.text import account_from_url, hashtags, mentions, tokens
@@ -71,8 +71,8 @@ def majority_category_labels(posts: DataFrame, vote_codes: DataFrame) -> DataFra
 def vote_agreement_profile(posts: DataFrame) -> DataFrame:
     """Agreement pattern of three-vote rows, and whether all fall on one side of 0."""
     v = F.col("labels")
-    three = (v.isNotNull() & (F.size(v) == 3) & F.forall(v, lambda x: x.isNotNull()))
-    zeros = F.size(F.filter(v, lambda x: x == 0))
+    three = v.isNotNull() & (F.size(v) == 3) & (F.size(F.array_compact(v)) == 3)
+    zeros = count_of(v, 0)
     return (posts.filter(three)
             .groupBy(vote_pattern("labels").alias("pattern"),
                      ((zeros == 0) | (zeros == 3)).alias("binary_agree"))
@@ -88,8 +88,8 @@ def vote_quality_audit(posts: DataFrame, vote_codes: DataFrame) -> DataFrame:
                            lambda bad: bad))
     problem = (F.when(v.isNull(), "null_votes")
                .when(F.size(v) != 3, "wrong_count")
-               .when(F.exists(v, lambda x: x.isNull()), "null_vote")
-               .when(F.exists(v, lambda x: (x < 0) | (x > 5)), "bad_code")
+               .when(F.size(F.array_compact(v)) != F.size(v), "null_vote")
+               .when((F.array_min(v) < 0) | (F.array_max(v) > 5), "bad_code")
                .when(mismatch, "names_mismatch"))
     return posts.select("id", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
@@ -128,10 +128,7 @@ def vote_code_cooccurrence(posts: DataFrame, vote_codes: DataFrame) -> DataFrame
 def fleiss_kappa(posts: DataFrame, num_codes: int = 6) -> DataFrame:
     """Fleiss' kappa of the three crowd votes, over all codes and over hate/not-hate."""
     rated = posts.filter(has_three_valid_votes("labels"))
-    def votes_for(code: int) -> Column:
-        return F.size(F.filter("labels", lambda x: x == code))
-
-    per_code = [votes_for(k) for k in range(num_codes)]
+    per_code = [count_of(F.col("labels"), k) for k in range(num_codes)]
     agreement = sum(c * c for c in per_code)
     zeros, hate = per_code[0], 3 - per_code[0]
     agg = rated.agg(
