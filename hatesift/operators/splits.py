@@ -19,10 +19,17 @@ from hatesift.functions.labels import majority_label
 
 
 def _split_keys(split_ids: DataFrame, splits=None) -> DataFrame:
+    """Distinct (id, split) pairs of the split lists, partitioned by ``id``.
+
+    Grouping by id alone (an id is in at most a few lists) leaves the pairs
+    hash-partitioned on the join key, so the joins that follow need no second
+    shuffle of the list; repeated lines are reduced map-side first.
+    """
     keys = split_ids.select("id", "split")
     if splits is not None:
         keys = keys.filter(F.col("split").isin(list(splits)))
-    return keys.distinct()
+    return (keys.groupBy("id").agg(F.collect_set("split").alias("splits"))
+            .select("id", F.explode("splits").alias("split")))
 
 
 def eligible_split_ids(manifest: DataFrame, split_ids: DataFrame, splits=None) -> DataFrame:
