@@ -162,18 +162,23 @@ def weekly_hate_share_trend(posts: DataFrame, weeks: int = 4) -> DataFrame:
     """Weekly hate share and its moving share over this and the previous weeks.
 
     Each week's counts are sent to itself and the following ``weeks - 1``
-    weeks, then summed: a distributed moving window with no global sort.
+    weeks and summed per receiving week, which also keeps the week's own
+    counts: a distributed moving window with no global sort and no join.
     """
     weekly = (with_label(distinct_posts(posts)).filter(F.col("label").isNotNull())
               .groupBy(time_fn.utc_week_start("created_at").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("posts"), F.sum("label").alias("hate")))
-    spread = (weekly.select(F.explode(F.transform(
+    sent = weekly.select(F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(weeks - 1)),
         lambda k: F.struct(F.date_add("week_start", k * 7).alias("week_start"),
-                           F.col("posts").alias("posts"), F.col("hate").alias("hate")))).alias("s"))
-        .groupBy(F.col("s.week_start").alias("week_start"))
-        .agg(F.sum("s.posts").alias("window_posts"), F.sum("s.hate").alias("window_hate")))
-    return (weekly.join(spread, "week_start", "left")
+                           (k == 0).alias("own"), F.col("posts").alias("posts"),
+                           F.col("hate").alias("hate")))).alias("s"))
+    own = F.col("s.own")
+    received = sent.groupBy(F.col("s.week_start").alias("week_start")).agg(
+        F.sum(F.when(own, F.col("s.posts"))).alias("posts"),
+        F.sum(F.when(own, F.col("s.hate"))).alias("hate"),
+        F.sum("s.posts").alias("window_posts"), F.sum("s.hate").alias("window_hate"))
+    return (received.filter(F.col("posts").isNotNull())
             .select("week_start", "posts",
                     (F.col("hate") / F.col("posts")).alias("hate_share"),
                     (F.col("window_hate") / F.col("window_posts")).alias("moving_share")))
@@ -314,30 +319,38 @@ def duplicate_id_versions(posts: DataFrame) -> DataFrame:
 
 def split_membership_audit(posts: DataFrame, manifest: DataFrame,
                            split_ids: DataFrame) -> DataFrame:
-    """Distinct ids per split and issue: double listings, dangling and padded ids, unlisted posts."""
-    listed = split_ids.select("split", "id").distinct()
-    post_ids = posts.select("id").filter(F.col("id").isNotNull()).distinct()
-    manifest_ids = manifest.select("id").distinct()
-    multi = (listed.groupBy("id").agg(F.count(F.lit(1)).alias("n_splits"))
-             .filter(F.col("n_splits") > 1).select("id"))
-
-    def issue(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("split").agg(F.count(F.lit(1)).alias("ids")).select(
-            "split", F.lit(name).alias("issue"), "ids")
-
-    def global_issue(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("ids")).select(
-            F.lit(None).cast("string").alias("split"), F.lit(name).alias("issue"), "ids")
-
-    parts = [
-        issue(listed.join(multi, "id", "left_semi"), "other_split"),
-        issue(listed.join(post_ids, "id", "left_anti"), "no_post"),
-        issue(listed.join(manifest_ids, "id", "left_anti"), "not_in_manifest"),
-        issue(listed.filter(F.col("id").rlike(r"^\s|\s$")), "padded"),
-        global_issue(post_ids.join(listed.select("id"), "id", "left_anti"), "in_no_split"),
-        global_issue(manifest_ids.join(post_ids, "id", "left_anti"), "manifest_no_post"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("ids") > 0)
+    """Distinct ids per split and issue: double listings, dangling and padded ids, unlisted posts.
+
+    One pass: the split lists, the corpus ids and the manifest are unioned and
+    reduced per id to its set of splits and two flags (partial aggregation
+    collapses repeated lines map-side); every issue is then a predicate on
+    that per-id row, counted per (split, issue).
+    """
+    nothing = F.lit(None).cast("string")
+    sources = (split_ids.select("id", "split", F.lit("list").alias("src"))
+               .unionByName(posts.filter(F.col("id").isNotNull())
+                            .select("id", nothing.alias("split"), F.lit("post").alias("src")))
+               .unionByName(manifest.select("id", nothing.alias("split"),
+                                            F.lit("manifest").alias("src"))))
+    per_id = sources.groupBy("id").agg(
+        F.collect_set("split").alias("splits"),
+        F.max(F.col("src") == "post").alias("has_post"),
+        F.max(F.col("src") == "manifest").alias("in_manifest"))
+    listed = F.size("splits") > 0
+    padded = F.col("id").rlike(r"^\s|\s$")
+
+    def issue(name: str, when, split=None):
+        return F.when(when, F.struct((split if split is not None else nothing).alias("split"),
+                                     F.lit(name).alias("issue")))
+
+    per_split = F.transform("splits", lambda sp: F.array(
+        issue("other_split", F.size("splits") > 1, sp),
+        issue("no_post", ~F.col("has_post"), sp),
+        issue("not_in_manifest", ~F.col("in_manifest"), sp),
+        issue("padded", padded, sp)))
+    found = F.concat(F.flatten(per_split), F.array(
+        issue("in_no_split", F.col("has_post") & ~listed),
+        issue("manifest_no_post", F.col("in_manifest") & ~F.col("has_post"))))
+    return (per_id.select(F.explode(F.filter(found, lambda x: x.isNotNull())).alias("x"))
+            .groupBy(F.col("x.split").alias("split"), F.col("x.issue").alias("issue"))
+            .agg(F.count(F.lit(1)).alias("ids")))
