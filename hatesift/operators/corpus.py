@@ -252,8 +252,12 @@ def approx_hashtag_heavy_hitters(posts: DataFrame, support: float = 0.005,
 
 
 def text_length_quantiles(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of post length in code points, per label."""
-    lengths = (with_label(distinct_posts(posts)).filter(F.col("tweet_text").isNotNull())
+    """Posts per label and approximate median, 90th and 99th percentile of their length.
+
+    Length is in Unicode code points; posts without text count as posts but
+    have no length, so they do not enter the percentiles.
+    """
+    lengths = (with_label(distinct_posts(posts))
                .select("label", F.char_length("tweet_text").alias("length")))
     q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     return (lengths.groupBy("label")

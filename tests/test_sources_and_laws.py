@@ -120,11 +120,10 @@ def test_heavy_hitters_law(spark, folder):
 
 def test_length_quantiles_rank_law(spark, folder):
     lengths = (corpus.with_label(corpus.distinct_posts(spark.read.parquet(f"{folder}/tweets.parquet")))
-               .filter(F.col("tweet_text").isNotNull())
                .select("label", F.char_length("tweet_text").alias("n")).collect())
     for r in cr.text_length_quantiles(spark, folder).collect():
-        values = sorted(x["n"] for x in lengths if x["label"] == r["label"])
-        assert r["posts"] == len(values)
+        assert r["posts"] == sum(1 for x in lengths if x["label"] == r["label"])
+        values = sorted(x["n"] for x in lengths if x["label"] == r["label"] and x["n"] is not None)
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             lo = sum(v < r[name] for v in values)
             hi = sum(v <= r[name] for v in values)
