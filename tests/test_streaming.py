@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ def _land(spark, feed, folder, parts=4):
     return files
 
 
-def _stream_in_stages(spark, scratch, start, parts=4):
+def _stream_in_stages(spark, scratch, start, parts=4, data="sf0.01"):
     """Land half the files, run, land the rest, run again, then replay the last batch."""
-    feed = read_feed(spark, f"{data_root()}/sf0.01/tweet_feed.parquet")
+    feed = read_feed(spark, f"{data_root()}/{data}/tweet_feed.parquet")
     staged = _land(spark, feed, f"{scratch}/staged", parts)
     inbox, target = f"{scratch}/inbox", f"{scratch}/target"
     os.makedirs(inbox)
@@ -46,11 +47,12 @@ def _drop_last_commit(target):
             os.remove(f"{commits}/.{last}.crc")
 
 
-def test_stream_upsert_equals_batch_after_restarts_and_replay(spark, scratch):
-    feed, target = _stream_in_stages(spark, scratch, fs.start_upsert)
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_stream_upsert_equals_batch_after_restarts_and_replay(spark, scratch, data):
+    feed, target = _stream_in_stages(spark, scratch, fs.start_upsert, data=data)
     _drop_last_commit(target)
     fs.start_upsert(fs.read_feed_stream(spark, f"{scratch}/inbox", file_glob="*.parquet"), target)
-    posts = read_posts(spark, f"{data_root()}/sf0.01/tweets.parquet")
+    posts = read_posts(spark, f"{data_root()}/{data}/tweets.parquet")
     streamed = fs.read_upserted_corpus(spark, posts, target)
     batch = fd.upsert_feed(posts, feed)
     assert streamed.count() == batch.count()
