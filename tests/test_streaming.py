@@ -127,3 +127,25 @@ def test_stream_daily_counts_keep_late_records(spark, scratch):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     late = records.filter(F.col("arrived_at") > F.col("created_at") + F.expr("INTERVAL 1 DAY"))
     assert late.count() > 0
+
+
+def test_stream_scoring_scores_every_valid_line_once(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    from hatesift.plans.classification import fit_text_model
+
+    folder = f"{data_root()}/sf0.01"
+    fit_text_model(spark, folder, f"{scratch}/model")
+    model = PipelineModel.load(f"{scratch}/model")
+    feed, target = _stream_in_stages(spark, scratch,
+                                     lambda s, t: fs.start_scoring(s, model, t))
+    _drop_last_commit(target)
+    fs.start_scoring(fs.read_feed_stream(spark, f"{scratch}/inbox", file_glob="*.parquet"),
+                     model, target)
+    scores = spark.read.parquet(f"{target}/scores")
+    valid = fd.valid_records(fd.scan_feed_lines(feed))
+    assert scores.count() == valid.count()
+    assert scores.select("file_name", "line_no").distinct().count() == valid.count()
+    batch = model.transform(valid).select("file_name", "line_no", "id",
+                                          F.col("prediction").cast("double"))
+    assert scores.exceptAll(batch).count() == 0
