@@ -16,7 +16,9 @@ from hatesift.functions.labels import (
     count_of, has_three_valid_votes, majority_category, majority_label, vote_pattern,
 )
 from hatesift.functions import time as time_fn
-from hatesift.functions.text import account_from_url, hashtags, mentions, tokens
+from hatesift.functions.text import (
+    account_from_url, hashtags, mentions, normalized_text, tokens,
+)
 
 MAX_CODES = 1000
 
@@ -310,6 +312,26 @@ def mention_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
     return _tag_label_stats(labelled, mentions("tweet_text"), "mention", min_posts)
 
 
+def duplicate_text_clusters(posts: DataFrame, min_ids: int = 2) -> DataFrame:
+    """Normalised texts posted under at least ``min_ids`` different ids.
+
+    Per text: distinct ids, distinct posting accounts, the hate share among its
+    labelled posts and whether those labels disagree. Texts are grouped with
+    partial aggregation, so a text repeated across a third of the corpus is
+    reduced map-side.
+    """
+    p = (with_label(distinct_posts(posts))
+         .select(normalized_text("tweet_text").alias("text"), "id",
+                 account_from_url("tweet_url").alias("account"), "label")
+         .filter(F.col("text").isNotNull()))
+    return (p.groupBy("text").agg(
+        F.countDistinct("id").alias("ids"),
+        F.countDistinct("account").alias("accounts"),
+        F.avg("label").alias("hate_share"),
+        (F.min("label") != F.max("label")).alias("labels_disagree"))
+        .filter(F.col("ids") >= min_ids))
+
+
 # --- data quality -----------------------------------------------------------
 
 def duplicate_id_versions(posts: DataFrame) -> DataFrame:

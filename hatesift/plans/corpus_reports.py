@@ -59,6 +59,11 @@ def split_membership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.split_membership_audit(src.posts, src.manifest, src.split_ids)
 
 
+def duplicate_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised texts shared by several post ids, with accounts, hate share and label disagreement."""
+    return corpus.duplicate_text_clusters(_posts(spark, data_dir))
+
+
 def cross_split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised texts found in both eligible train rows and eligible test rows."""
     src = load_inputs(spark, data_dir)
@@ -458,3 +463,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY docs DESC, token)
 SELECT label, CAST(rank AS INTEGER) AS rank, token, docs FROM r WHERE rank <= 20"""
 
 REPARTITION_CORPUS_BY_CORES_SQL = "SELECT * FROM tweets"
+
+DUPLICATE_TEXT_CLUSTERS_SQL = f"""
+WITH p AS (
+  SELECT trim(regexp_replace(lower(tweet_text), '\\s+', ' ', 'g')) AS text, id,
+         nullif(regexp_extract(tweet_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1), '')
+           AS account, {_LABEL} AS label
+  FROM {_POSTS} WHERE tweet_text IS NOT NULL)
+SELECT text, count(DISTINCT id) AS ids, count(DISTINCT account) AS accounts,
+       avg(label) AS hate_share, min(label) <> max(label) AS labels_disagree
+FROM p GROUP BY text HAVING count(DISTINCT id) >= 2"""

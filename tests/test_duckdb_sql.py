@@ -77,6 +77,7 @@ CASES = {
                                          cl.SCORE_VAL_SPLIT_WITH_SAVED_MODEL_SQL),
     "account_error_rate": (cl.account_error_rate, cl.ACCOUNT_ERROR_RATE_SQL),
     "vocabulary_drift": (cl.vocabulary_drift, cl.VOCABULARY_DRIFT_SQL),
+    "duplicate_text_clusters": (cr.duplicate_text_clusters, cr.DUPLICATE_TEXT_CLUSTERS_SQL),
 }
 
 
