@@ -462,6 +462,33 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.col("feed_share") / F.col("train_share"))))
 
 
+def feed_label_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC week: training posts and hate share (by week written) beside valid feed
+    records and hate share (by week arrived).
+
+    Shows whether the class balance the streaming scorer sees drifts from what
+    the model was fitted on. Feed records count every valid landed line,
+    redeliveries included. Two weekly aggregates joined on the week.
+    """
+    from hatesift.functions.labels import majority_label
+    from hatesift.functions.time import utc_week_start
+    from hatesift.operators import feed as fd
+
+    train = (labelled_rows(spark, data_dir, ["train"]).filter(F.col("label").isNotNull())
+             .groupBy(utc_week_start("created_at").alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("train_posts"),
+                  F.avg("label").alias("train_hate_share")))
+    feed = (fd.valid_records(fd.scan_feed_lines(load_inputs(spark, data_dir).feed))
+            .groupBy(utc_week_start("arrived_at").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("feed_records"),
+                 F.avg(majority_label("labels")).alias("feed_hate_share")))
+    return (train.join(feed, "week_start", "full_outer")
+            .select("week_start", F.coalesce("train_posts", F.lit(0)).alias("train_posts"),
+                    "train_hate_share",
+                    F.coalesce("feed_records", F.lit(0)).alias("feed_records"),
+                    "feed_hate_share"))
+
+
 # --- the whole job from the corpus file layout ---------------------------------
 
 def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) -> DataFrame:
@@ -550,7 +577,7 @@ TOKEN_BUCKETS_SQL = token_buckets_sql("tweets")
 
 _NAIVE_BAYES_MODEL_TEMPLATE = """
 eligible AS (
-  SELECT tw.id, tw.tweet_text, tw.tweet_url, tw.labels, k.split,
+  SELECT tw.id, tw.tweet_text, tw.tweet_url, tw.labels, tw.created_at, k.split,
          CASE WHEN tw.labels IS NULL THEN NULL
               WHEN len(list_filter(tw.labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END AS label
   FROM tweets tw JOIN (SELECT DISTINCT id, split FROM split_ids
@@ -712,3 +739,19 @@ SELECT CAST(bucket AS INTEGER) AS bucket, CAST(train_tokens AS BIGINT) AS train_
        CASE WHEN train_tokens > 0 THEN (feed_tokens / sum(feed_tokens) OVER ())
             / (train_tokens / sum(train_tokens) OVER ()) END AS share_ratio
 FROM joined"""
+
+FEED_LABEL_DRIFT_WEEKLY_SQL = f"""
+WITH {_ROWS},
+train AS (
+  SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, count(*) AS train_posts,
+         avg(label) AS train_hate_share
+  FROM rows WHERE split = 'train' GROUP BY 1),
+feed AS (
+  SELECT CAST(date_trunc('week', arrived_at) AS DATE) AS week_start, count(*) AS feed_records,
+         avg(CASE WHEN len(list_filter(labels, lambda x: x = 0)) >= 2 THEN 0 ELSE 1 END)
+           AS feed_hate_share
+  FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL GROUP BY 1)
+SELECT coalesce(t.week_start, f.week_start) AS week_start,
+       coalesce(t.train_posts, 0) AS train_posts, t.train_hate_share,
+       coalesce(f.feed_records, 0) AS feed_records, f.feed_hate_share
+FROM train t FULL OUTER JOIN feed f ON t.week_start = f.week_start"""

@@ -78,6 +78,7 @@ CASES = {
     "account_error_rate": (cl.account_error_rate, cl.ACCOUNT_ERROR_RATE_SQL),
     "vocabulary_drift": (cl.vocabulary_drift, cl.VOCABULARY_DRIFT_SQL),
     "duplicate_text_clusters": (cr.duplicate_text_clusters, cr.DUPLICATE_TEXT_CLUSTERS_SQL),
+    "feed_label_drift_weekly": (cl.feed_label_drift_weekly, cl.FEED_LABEL_DRIFT_WEEKLY_SQL),
 }
 
 
