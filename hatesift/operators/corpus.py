@@ -312,6 +312,26 @@ def mention_label_stats(posts: DataFrame, min_posts: int = 20) -> DataFrame:
     return _tag_label_stats(labelled, mentions("tweet_text"), "mention", min_posts)
 
 
+def annotator_disagreement_by_account(posts: DataFrame, min_posts: int = 20) -> DataFrame:
+    """Per account with at least ``min_posts`` three-vote posts: how often annotators split.
+
+    two_one_share and all_different_share are the shares of the account's
+    posts (distinct rows with three non-null votes) whose votes were two
+    against one or all different.
+    """
+    v = F.col("labels")
+    rated = (distinct_posts(posts)
+             .filter(v.isNotNull() & (F.size(v) == 3) & (F.size(F.array_compact(v)) == 3))
+             .select(account_from_url("tweet_url").alias("account"),
+                     vote_pattern("labels").alias("pattern"))
+             .filter(F.col("account").isNotNull()))
+    return (rated.groupBy("account").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg((F.col("pattern") == "two_one").cast("double")).alias("two_one_share"),
+        F.avg((F.col("pattern") == "all_different").cast("double")).alias("all_different_share"))
+        .filter(F.col("posts") >= min_posts))
+
+
 def duplicate_text_clusters(posts: DataFrame, min_ids: int = 2) -> DataFrame:
     """Normalised texts posted under at least ``min_ids`` different ids.
 

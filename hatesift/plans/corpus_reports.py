@@ -59,6 +59,11 @@ def split_membership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.split_membership_audit(src.posts, src.manifest, src.split_ids)
 
 
+def annotator_disagreement_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account with at least 20 three-vote posts: shares of two-to-one and split votes."""
+    return corpus.annotator_disagreement_by_account(_posts(spark, data_dir))
+
+
 def duplicate_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised texts shared by several post ids, with accounts, hate share and label disagreement."""
     return corpus.duplicate_text_clusters(_posts(spark, data_dir))
@@ -473,3 +478,13 @@ WITH p AS (
 SELECT text, count(DISTINCT id) AS ids, count(DISTINCT account) AS accounts,
        avg(label) AS hate_share, min(label) <> max(label) AS labels_disagree
 FROM p GROUP BY text HAVING count(DISTINCT id) >= 2"""
+
+ANNOTATOR_DISAGREEMENT_BY_ACCOUNT_SQL = f"""
+WITH p AS (
+  SELECT nullif(regexp_extract(tweet_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1), '')
+           AS account, len(list_distinct(labels)) AS d
+  FROM {_POSTS}
+  WHERE len(labels) = 3 AND len(list_filter(labels, lambda x: x IS NULL)) = 0)
+SELECT account, count(*) AS posts, avg(CASE WHEN d = 2 THEN 1.0 ELSE 0.0 END) AS two_one_share,
+       avg(CASE WHEN d = 3 THEN 1.0 ELSE 0.0 END) AS all_different_share
+FROM p WHERE account IS NOT NULL GROUP BY account HAVING count(*) >= 20"""

@@ -79,6 +79,8 @@ CASES = {
     "vocabulary_drift": (cl.vocabulary_drift, cl.VOCABULARY_DRIFT_SQL),
     "duplicate_text_clusters": (cr.duplicate_text_clusters, cr.DUPLICATE_TEXT_CLUSTERS_SQL),
     "feed_label_drift_weekly": (cl.feed_label_drift_weekly, cl.FEED_LABEL_DRIFT_WEEKLY_SQL),
+    "annotator_disagreement_by_account": (cr.annotator_disagreement_by_account,
+                                          cr.ANNOTATOR_DISAGREEMENT_BY_ACCOUNT_SQL),
 }
 
 
