@@ -39,17 +39,22 @@ def upsert_into_table(spark: SparkSession, data_dir: str, target: str,
                       arrived_by=None) -> DataFrame:
     """Quarantine bad lines and write the merged corpus under ``target``.
 
-    The merge is a pure function of the corpus and the feed, and both tables
-    are overwritten, so re-running with the same inputs rewrites the same rows.
+    The merge is a pure function of the corpus and the feed (a corpus id with
+    several versions keeps its greatest row), so re-running with the same
+    inputs writes the same rows. ``target`` must not exist yet.
     """
     src = load_inputs(spark, data_dir)
     feed = src.feed
     if arrived_by is not None:
         feed = feed.filter(F.col("arrived_at") <= instant(arrived_by))
-    scanned = fd.scan_feed_lines(feed)
-    write_table(fd.quarantined_lines(scanned), f"{target}/quarantine")
-    merged = fd.merge_latest(src.posts, fd.latest_records(fd.valid_records(scanned)))
-    return write_table(merged, f"{target}/corpus")
+    # Both outputs come from the same parsed lines: parse once, keep them for the two writes.
+    scanned = fd.scan_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(fd.quarantined_lines(scanned), f"{target}/quarantine")
+        merged = fd.merge_latest(src.posts, fd.latest_records(fd.valid_records(scanned)))
+        return write_table(merged, f"{target}/corpus")
+    finally:
+        scanned.unpersist()
 
 
 def upsert_feed_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
