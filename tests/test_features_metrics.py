@@ -9,6 +9,7 @@ from hatesift.operators import metrics
 
 
 def test_idf_cutoff_and_weights(spark):
+    # Made-up documents: one word in all six, one in exactly five, one in four.
     texts = ["the data spark"] * 4 + ["the data data", "the"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, tweet_text string")
     counted = fx.add_counts(df)

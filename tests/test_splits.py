@@ -4,6 +4,7 @@ from hatesift.operators.splits import (
 
 
 def _lists(spark):
+    # Made-up ids: repeats, padding, a leading zero and a null.
     records = spark.createDataFrame(
         [(i, [0, 0, 1]) for i in ["1", "2", "2", "3", "4", "05", None]],
         "id string, labels array<bigint>")

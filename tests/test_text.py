@@ -8,6 +8,7 @@ from hatesift.operators import features as fx
 
 
 def test_tokens_examples(spark):
+    # Made-up texts covering the tokenizer's edge cases.
     cases = [("Don't STOP @a_b #Tag https://t.co/X1", ["don", "t", "stop", "a_b", "tag", "https", "t", "co", "x1"]),
              ("café über niño", ["caf", "ber", "ni", "o"]),
              ("a  a\nA", ["a", "a", "a"]), ("", []), ("!!! 🙂", []), (None, [])]
@@ -24,6 +25,7 @@ def test_tokens_match_regex_tokenizer(spark):
 
 
 def test_tags_accounts_and_normalised_text(spark):
+    # A made-up post and link.
     df = spark.createDataFrame(
         [("RT @Ann_1: see #Big_Deal and ##x #é @b!", "https://social.example/Ann_1/status/9",
           "  Hello \n  World  ")],
