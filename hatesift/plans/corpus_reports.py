@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatesift.functions.text import normalized_text, tokens
+from hatesift.functions.text import account_from_url, normalized_text, tokens
 from hatesift.operators import corpus
 from hatesift.operators import features as fx
 from hatesift.operators.splits import (
@@ -80,6 +80,30 @@ def cross_split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter((F.col("train_rows") > 0) & (F.col("test_rows") > 0)))
 
 
+def split_leakage_by_account(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
+    """Per account with at least ``min_posts`` eligible test posts: how many reuse a training text.
+
+    A test post leaks when its normalised text also occurs among the eligible
+    training posts. Training texts are de-duplicated before the join, so the
+    join matches each test post at most once; a text repeated across much of
+    the test split is a skewed key that adaptive execution can split.
+    """
+    src = load_inputs(spark, data_dir)
+    rows = labelled_split_records(src.posts, src.manifest, src.split_ids, ["train", "test"])
+    text = normalized_text("tweet_text")
+    train_texts = (rows.filter(F.col("split") == "train").select(text.alias("text"))
+                   .filter(F.col("text").isNotNull()).distinct()
+                   .withColumn("in_train", F.lit(True)))
+    test = rows.filter(F.col("split") == "test").select(
+        account_from_url("tweet_url").alias("account"), text.alias("text"))
+    marked = test.filter(F.col("account").isNotNull()).join(train_texts, "text", "left")
+    return (marked.groupBy("account").agg(
+        F.count(F.lit(1)).alias("test_posts"),
+        F.count_if(F.col("in_train").isNotNull()).alias("leaked"))
+        .filter(F.col("test_posts") >= min_posts)
+        .withColumn("leaked_share", F.col("leaked") / F.col("test_posts")))
+
+
 # --- labels and votes ---------------------------------------------------------
 
 def majority_vote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,3 +512,16 @@ WITH p AS (
 SELECT account, count(*) AS posts, avg(CASE WHEN d = 2 THEN 1.0 ELSE 0.0 END) AS two_one_share,
        avg(CASE WHEN d = 3 THEN 1.0 ELSE 0.0 END) AS all_different_share
 FROM p WHERE account IS NOT NULL GROUP BY account HAVING count(*) >= 20"""
+
+SPLIT_LEAKAGE_BY_ACCOUNT_SQL = f"""
+WITH e AS (
+  SELECT split, trim(regexp_replace(lower(tweet_text), '\\s+', ' ', 'g')) AS text,
+         nullif(regexp_extract(tweet_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1), '')
+           AS account
+  FROM {_ELIGIBLE}),
+train_texts AS (SELECT DISTINCT text FROM e WHERE split = 'train' AND text IS NOT NULL)
+SELECT account, count(*) AS test_posts,
+       count(*) FILTER (WHERE text IN (SELECT text FROM train_texts)) AS leaked,
+       count(*) FILTER (WHERE text IN (SELECT text FROM train_texts)) / count(*) AS leaked_share
+FROM e WHERE split = 'test' AND account IS NOT NULL
+GROUP BY account HAVING count(*) >= 5"""

@@ -81,6 +81,7 @@ CASES = {
     "feed_label_drift_weekly": (cl.feed_label_drift_weekly, cl.FEED_LABEL_DRIFT_WEEKLY_SQL),
     "annotator_disagreement_by_account": (cr.annotator_disagreement_by_account,
                                           cr.ANNOTATOR_DISAGREEMENT_BY_ACCOUNT_SQL),
+    "split_leakage_by_account": (cr.split_leakage_by_account, cr.SPLIT_LEAKAGE_BY_ACCOUNT_SQL),
 }
 
 
