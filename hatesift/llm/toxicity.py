@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from hatesift.llm.common import stored
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, END = "itynr."
-# Small closed word classes in English, French, German and Spanish.
+# Small word classes in English, French, German and Spanish; learned stems add to the insults.
 WORDS = {
+    INSULT: "idiot moron stupid scum loser trash pathetic worthless disgusting crétin connard imbécile "
+            "dummkopf abschaum idiota estúpido imbécil",
     THREAT: "kill hurt destroy burn stab shoot tuer frapper töten schlagen matar golpear",
     TARGET: "you your they them he she tu vous toi ils du ihr euch sie tú usted ustedes vosotros",
     NEGATION: "not never no isn't don't pas jamais nicht kein keine nie nunca",
@@ -159,9 +161,10 @@ def learn_stems(labelled: DataFrame) -> frozenset:
                     & (F.col("toxic") >= MIN_PURITY * total) & (evidence >= MIN_EVIDENCE))
             .select("stem", "toxic", "clean").collect())
     kept = {r["stem"]: (r["toxic"], r["clean"]) for r in rows}
-    # a longer stem that explains the same toxic documents with fewer clean ones replaces a shorter one
+    # drop a stem if what it finds beyond some longer stem is not mostly toxic
     blurred = {short for stem, (toxic, clean) in kept.items() for short in (stem[:n] for n in STEM_LENGTHS)
-               if short in kept and short != stem and kept[short][1] > clean and toxic >= 0.95 * kept[short][0]}
+               if short in kept and short != stem and kept[short][1] > clean
+               and kept[short][0] - toxic < MIN_PURITY * (kept[short][0] - toxic + kept[short][1] - clean)}
     return frozenset(kept.keys() - blurred)
 
 
