@@ -37,9 +37,8 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and toxicity labels of the documents that are not held out for testing."""
-    return (docs.select("doc_id", "text").join(labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic"), "doc_id")
-            .select("text", "toxic"))
+    """Training texts and toxicity labels, without the documents that are held out for testing."""
+    return toxicity.training_examples(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hatesift.llm.common import stored
+from hatesift.llm.common import broadcast_if_small, stored
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, END = "itynr."
 # Small word classes in English, French, German and Spanish; learned stems add to the insults.
@@ -36,7 +36,7 @@ STEM_LENGTHS = (4, 5, 6)
 MIN_EVIDENCE = 12.0   # log-likelihood ratio for a stem to be more than chance
 MIN_PURITY = 0.8      # share of a stem's documents that are toxic
 MIN_CONTEXTS = 5      # different next words, so that copies of one text don't count as evidence
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000   # table entries per task before it starts afresh
 PARTS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:|]")
 
 MODES = ("asserted", "negated", "reported")
@@ -124,6 +124,12 @@ def _features(stems: frozenset):
 def _stem_evidence(batches):
     """Per candidate stem: toxic and clean documents that have it, and a bit set of next words."""
     found = defaultdict(lambda: [0, 0, 0])
+
+    def counted() -> pd.DataFrame:
+        rows = pd.DataFrame([(s, *row) for s, row in found.items()], columns=["stem", "toxic", "clean", "contexts"])
+        found.clear()
+        return rows
+
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
             words = re.findall(r"[^\W\d_]{3,}", (text or "").lower())
@@ -138,7 +144,9 @@ def _stem_evidence(batches):
                 row = found[stem]
                 row[0 if toxic else 1] += 1
                 row[2] |= contexts if toxic else 0
-    yield pd.DataFrame([(s, *row) for s, row in found.items()], columns=["stem", "toxic", "clean", "contexts"])
+            if len(found) >= REMEMBERED_WORDS:
+                yield counted()
+    yield counted()
 
 
 def learn_stems(labelled: DataFrame) -> frozenset:
@@ -168,6 +176,19 @@ def learn_stems(labelled: DataFrame) -> frozenset:
     return frozenset(kept.keys() - blurred)
 
 
+def training_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of about ``TRAINING_DOCS`` labelled documents, chosen by a hash of their id.
+
+    Choosing among the labels first keeps the joined side small whatever the
+    size of the corpus, so texts need not be shuffled.
+    """
+    labels = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
+    n = labels.count()
+    if n > TRAINING_DOCS:
+        labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (TRAINING_DOCS << 20) // n)
+    return stored(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id").select("text", "toxic"))
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1) to every document row, learned from ``labelled`` (text, toxic).
 
@@ -177,9 +198,6 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     a null label teach nothing. All columns of ``docs`` are kept.
     """
     labelled = labelled.filter(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
-    n = labelled.count()
-    if n > TRAINING_DOCS:
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (TRAINING_DOCS << 20) // n)
     stems = learn_stems(labelled)
     features = _features(stems)
     examples = stored(labelled.select("toxic", array_to_vector(features("text")).alias("features"))
