@@ -97,7 +97,9 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
 
     ``fingerprints`` has one row per distinct ``fp``.
     """
-    keys = _keys(fingerprints)
+    # each row becomes 66, so spread the few compact partitions first
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = _keys(fingerprints.repartition(partitions, "fp"))
     shared = stored(keys.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("side").alias("low"), F.max("side").alias("high"))
         .filter("n > 1 AND (low < high OR low = -1)").select("key", "n"))
