@@ -9,6 +9,8 @@ survive skew (a viral image, a bot account, a burst day).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from hatesift.functions.text import (
     account_from_url, hashtags, mentions, normalized_text, tokens,
 )
 
-MAX_CODES = 1000
+# The largest frequent-items sketch that Spark builds.
+MAX_SKETCH_ITEMS = 1_000_000
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -38,21 +41,13 @@ def utc_day(ts: str = "created_at") -> Column:
     return time_fn.utc_day(ts)
 
 
-def code_names(vote_codes: DataFrame, max_codes: int = MAX_CODES) -> Column:
-    """A literal code -> name map built from the (small, fixed) code table.
-
-    The table is read with a row bound, so an unexpectedly large code table
-    fails here instead of being shipped to every task.
-    """
-    rows = vote_codes.select("code", "name").limit(max_codes + 1).collect()
-    if len(rows) > max_codes:
-        raise ValueError(f"vote code table exceeds {max_codes} rows")
+def code_names(vote_codes: DataFrame) -> Column:
+    """A literal code -> name map built from the code table, a dimension that does not grow with the corpus."""
+    rows = vote_codes.select("code", "name").collect()
     if not rows:
         return F.create_map().cast("map<bigint,string>")
-    entries = []
-    for r in rows:
-        entries += [F.lit(r["code"]).cast("bigint"), F.lit(r["name"])]
-    return F.create_map(*entries)
+    codes = F.array(*(F.lit(r["code"]).cast("bigint") for r in rows))
+    return F.map_from_arrays(codes, F.array(*(F.lit(r["name"]).cast("string") for r in rows)))
 
 
 # --- labels -----------------------------------------------------------------
@@ -223,9 +218,9 @@ def approx_distinct_accounts_per_day(posts: DataFrame, rsd: float = 0.005) -> Da
 
 
 def approx_distinct_tokens(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct word tokens per binary label."""
+    """HyperLogLog++ estimate of distinct word tokens per binary label; 0 where no post has any."""
     return (posts.select(majority_label("labels").alias("label"),
-                         F.explode(tokens("tweet_text")).alias("token"))
+                         F.explode_outer(tokens("tweet_text")).alias("token"))
             .groupBy("label")
             .agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens")))
 
@@ -236,17 +231,18 @@ def approx_hashtag_heavy_hitters(posts: DataFrame, support: float = 0.005,
 
     One aggregation pass counts posts and feeds every post's distinct tags to
     ``approx_top_k`` (a mergeable frequent-items sketch of bounded size). The
-    sketch's error stays below ``slack`` of all posts for ``max_items`` of
-    10,000, so reporting estimates above ``support - slack`` keeps every true
-    heavy hitter and no tag under ``support - 2 * slack``.
+    sketch's error is a share of all tags, so it tracks ``max_items`` tags for
+    each tag of the average post. That keeps the error below ``slack`` of all
+    posts, and reporting every tracked tag above ``support - slack`` keeps each
+    true heavy hitter and no tag under ``support - 2 * slack``.
     """
-    per_tag = (distinct_posts(posts)
-               .select(F.posexplode_outer(F.array_distinct(hashtags("tweet_text")))
-                       .alias("pos", "hashtag")))
-    top_k = int(1 / (support - slack)) + 1
+    tags = distinct_posts(posts).select(F.array_distinct(hashtags("tweet_text")).alias("tags"))
+    per_post = tags.agg(F.avg(F.greatest(F.size("tags"), F.lit(0)))).first()[0] or 0.0
+    max_items = min(MAX_SKETCH_ITEMS, math.ceil(max_items * max(1.0, per_post)))
+    per_tag = tags.select(F.posexplode_outer("tags").alias("pos", "hashtag"))
     summary = per_tag.agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_posts"),
-        F.expr(f"approx_top_k(hashtag, {top_k}, {max_items}) "
+        F.expr(f"approx_top_k(hashtag, {max_items}, {max_items}) "
                "FILTER (WHERE hashtag IS NOT NULL)").alias("top"))
     return (summary.select("n_posts", F.explode("top").alias("t"))
             .filter(F.col("t.count") >= (support - slack) * F.col("n_posts"))

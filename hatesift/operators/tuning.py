@@ -39,15 +39,6 @@ def mlp_grid(mlp) -> list:
             .build())
 
 
-def mlp_equivalence(mlp):
-    """Candidate key for the neural network: L-BFGS does not use the step size."""
-    def key(pm):
-        solver = pm.get(mlp.solver, mlp.getSolver())
-        step = None if solver == "l-bfgs" else pm.get(mlp.stepSize, mlp.getStepSize())
-        return solver, step
-    return key
-
-
 def weighted_f1_evaluator() -> MulticlassClassificationEvaluator:
     """Support-weighted F1 over the true classes, the tuning objective."""
     return MulticlassClassificationEvaluator(metricName="f1", labelCol="label",
@@ -56,8 +47,7 @@ def weighted_f1_evaluator() -> MulticlassClassificationEvaluator:
 
 def cross_validate(features, classifier, param_maps: list, rows: DataFrame,
                    num_folds: int = NUM_FOLDS, fold_col: str = "fold",
-                   evaluator=None, parallelism: int = 1, equivalent=None,
-                   fold_parallelism: int = 1):
+                   evaluator=None, parallelism: int = 1, fold_parallelism: int = 1):
     """Mean validation score of each candidate over the folds, and the refitted best model.
 
     ``features`` is an estimator (IDF, say) refitted on each fold's training
@@ -68,9 +58,7 @@ def cross_validate(features, classifier, param_maps: list, rows: DataFrame,
     best_model is a ``PipelineModel`` of the feature model and the classifier,
     both refitted on all rows.
 
-    ``equivalent`` maps a candidate to a key; candidates with the same key
-    train the same model (a parameter the solver ignores, say), so each key is
-    fitted once per fold and its score shared. ``parallelism`` bounds the fits
+    Every candidate is fitted on every fold. ``parallelism`` bounds the fits
     running at once; ``fold_parallelism`` bounds how many folds' features are
     cached at once (memory grows with it, about one copy of ``rows`` per fold).
     """
@@ -79,9 +67,7 @@ def cross_validate(features, classifier, param_maps: list, rows: DataFrame,
 
     evaluator = evaluator or weighted_f1_evaluator()
     keep = [classifier.getFeaturesCol(), classifier.getLabelCol()]
-    keys = [equivalent(pm) if equivalent else j for j, pm in enumerate(param_maps)]
-    distinct = list(dict.fromkeys(keys))
-    first_of = {k: param_maps[keys.index(k)] for k in distinct}
+    candidates = range(len(param_maps))
     by_fold: dict = {}
 
     def prepare(i: int):
@@ -92,8 +78,8 @@ def cross_validate(features, classifier, param_maps: list, rows: DataFrame,
         return train, valid
 
     def score(task) -> float:
-        (train, valid), key = task
-        return evaluator.evaluate(classifier.fit(train, first_of[key]).transform(valid))
+        (train, valid), candidate = task
+        return evaluator.evaluate(classifier.fit(train, param_maps[candidate]).transform(valid))
 
     step = max(1, fold_parallelism)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -101,15 +87,15 @@ def cross_validate(features, classifier, param_maps: list, rows: DataFrame,
             group = list(range(start, min(num_folds, start + step)))
             prepared = dict(zip(group, pool.map(prepare, group)))
             try:
-                tasks = [((prepared[i]), k) for i in group for k in distinct]
+                tasks = [((prepared[i]), k) for i in group for k in candidates]
                 values = list(pool.map(score, tasks))
             finally:
                 for train, valid in prepared.values():
                     train.unpersist()
                     valid.unpersist()
-            for n, (i, k) in enumerate((i, k) for i in group for k in distinct):
+            for n, (i, k) in enumerate((i, k) for i in group for k in candidates):
                 by_fold[(i, k)] = values[n]
-    means = [sum(by_fold[(i, k)] for i in range(num_folds)) / num_folds for k in keys]
+    means = [sum(by_fold[(i, k)] for i in range(num_folds)) / num_folds for k in candidates]
     best = max(range(len(means)), key=lambda j: (means[j], -j))
     best_model = Pipeline(stages=[features, classifier]).fit(rows, param_maps[best])
     return means, best, best_model

@@ -242,8 +242,7 @@ def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 16
         mlp = models.neural_network()
         grid = tuning.mlp_grid(mlp)
         means, best, model = tuning.cross_validate(
-            fx.idf_stage(), mlp, grid, train, parallelism=parallelism,
-            equivalent=tuning.mlp_equivalence(mlp), fold_parallelism=fold_parallelism)
+            fx.idf_stage(), mlp, grid, train, parallelism=parallelism, fold_parallelism=fold_parallelism)
     finally:
         train.unpersist()
     table = tuning.scores_table(spark, grid, means, best, {

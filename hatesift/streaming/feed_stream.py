@@ -35,6 +35,8 @@ from hatesift.operators import feed as fd
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
+# Beside a stream's output: the attempts whose files were all written.
+COMPLETE_SUFFIX = "-complete"
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -50,14 +52,20 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None
 
 def _epoch_writer(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{path}/{BATCH_COL}={epoch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{path}/{BATCH_COL}={epoch_id}/{ATTEMPT_COL}={attempt}")
+        (batch.sparkSession.createDataFrame([(epoch_id, attempt)], f"{BATCH_COL} long, {ATTEMPT_COL} string")
+         .coalesce(1).write.mode("append").parquet(path + COMPLETE_SUFFIX))
     return write
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``foreachBatch``, one attempt per micro-batch."""
+    """All rows written by ``foreachBatch``: one complete attempt per micro-batch.
+
+    An attempt cut short by a stop is never recorded as complete, so its files are ignored.
+    """
     rows = spark.read.parquet(path)
-    first = rows.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    first = spark.read.parquet(path + COMPLETE_SUFFIX).groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
     return rows.join(first, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 

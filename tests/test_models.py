@@ -86,8 +86,5 @@ def test_cross_validation_prefers_first_on_ties(spark):
     grid = tuning.mlp_grid(mlp)
     means, best, model = tuning.cross_validate(fx.idf_stage(), mlp, grid, data, parallelism=3)
     assert means[3] == means[4] == means[5]
-    shared, best2, _ = tuning.cross_validate(fx.idf_stage(), mlp, grid, data, parallelism=3,
-                                             equivalent=tuning.mlp_equivalence(mlp))
-    assert shared == means and best2 == best
     assert best == max(range(6), key=lambda j: (means[j], -j))
     assert model.stages[-1].getSolver() == grid[best][mlp.solver]

@@ -149,3 +149,13 @@ def test_stream_scoring_scores_every_valid_line_once(spark, scratch):
     batch = model.transform(valid).select("file_name", "line_no", "id",
                                           F.col("prediction").cast("double"))
     assert scores.exceptAll(batch).count() == 0
+
+
+def test_half_written_attempt_is_ignored(spark, scratch):
+    """A batch is written twice; the first attempt (its rows are made up) was cut short by a stop."""
+    from hatesift.streaming import feed_stream
+
+    out = f"{scratch}/out"
+    spark.range(3).write.parquet(f"{out}/batch_id=0/attempt=0")
+    feed_stream._epoch_writer(out)(spark.range(10), 0)
+    assert feed_stream.read_batches(spark, out).count() == 10
