@@ -27,7 +27,7 @@ from hatesift.llm.common import stored
 SEQUENCE = 1024
 OPEN_WINDOWS = 32
 MERGED_PARTITIONS = 256   # open windows of so many partitions are merged in one task
-REMEMBERED_SEGMENTS = 1_000_000
+REMEMBERED_SEGMENTS = 250_000
 ID_BYTES = 4
 END_ID = bytes(ID_BYTES)
 MARKER = "<|endoftext|>"
