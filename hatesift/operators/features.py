@@ -14,7 +14,6 @@ saved, reloaded and used by batch and streaming scoring alike:
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,23 +64,19 @@ def token_bucket(df: DataFrame, token_col: str, bucket_col: str = "bucket",
     tmp_in, tmp_out = f"_{bucket_col}_terms", f"_{bucket_col}_vector"
     hashed = HashingTF(inputCol=tmp_in, outputCol=tmp_out, numFeatures=num_features).transform(
         df.withColumn(tmp_in, F.array(F.col(token_col))))
-    position = F.array_position(vector_to_array(F.col(tmp_out)), F.lit(1.0))
-    return hashed.withColumn(bucket_col, (position - 1).cast("int")).drop(tmp_in, tmp_out)
+    cell = F.unwrap_udt(F.col(tmp_out))["indices"][0]
+    return hashed.withColumn(bucket_col, cell).drop(tmp_in, tmp_out)
 
 
 def explode_vector(df: DataFrame, vector_col: str, keep: list, value_col: str = "value",
                    extra: dict | None = None) -> DataFrame:
-    """One row per non-zero cell of a vector column: kept columns, ``bucket`` and the value.
+    """One row per stored cell of a sparse vector column: kept columns, ``bucket`` and the value.
 
-    ``extra`` maps output names to other vectors of the same width whose cell
-    at the same bucket rides along (counts with their TF-IDF weights, say).
-    Each vector is unpacked to an array once per row, then exploded.
+    ``extra`` maps output names to vectors made from that one cell by cell,
+    whose values ride along (TF-IDF weights with their counts, say).
     """
-    extra = extra or {}
-    arrays = {f"_arr_{name}": vector_to_array(F.col(col)) for name, col in extra.items()}
-    exploded = (df.select(*keep, *[a.alias(n) for n, a in arrays.items()],
-                          F.posexplode(vector_to_array(F.col(vector_col))).alias("bucket", value_col))
-                .filter(F.col(value_col) != 0.0))
-    return exploded.select(*keep, F.col("bucket").cast("int"), value_col,
-                           *[F.get(F.col(f"_arr_{name}"), F.col("bucket")).alias(name)
-                             for name in extra])
+    vectors = {value_col: vector_col, **(extra or {})}
+    values = [F.unwrap_udt(F.col(col))["values"].alias(name) for name, col in vectors.items()]
+    cells = F.arrays_zip(F.unwrap_udt(F.col(vector_col))["indices"].alias("bucket"), *values)
+    return (df.select(*keep, F.explode(cells).alias("cell"))
+            .select(*keep, *[F.col("cell")[name].alias(name) for name in ("bucket", *vectors)]))

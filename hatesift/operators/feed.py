@@ -1,10 +1,11 @@
 """Ingesting the landed JSON Lines feed into the corpus.
 
-Every landed line is parsed with the declared post schema by Spark's JSON
-reader (``from_json``), in the JVM. A line is *corrupt* when it is not exactly
-one JSON object, when a field holds the wrong JSON type (a string vote, say),
-or when ``created_at`` is not ISO-8601 UTC text. A corrupt line keeps its
-position and gets all-null fields, so nothing fails the job.
+Every landed line is parsed once, by Spark's strict variant parser, and its
+fields are checked against the declared JSON types. A line is *corrupt* when it
+is not exactly one JSON object (one that names a field twice is none), when a
+field holds the wrong JSON type (a string vote, say), or when ``created_at`` is
+not an ISO-8601 UTC time. A corrupt line keeps its position and gets all-null
+fields, so nothing fails the job.
 
 A *valid record* is a non-corrupt line with an id, a text and exactly three
 non-null votes, each a code from 0 to 5. Everything else that is not blank is
@@ -17,6 +18,8 @@ so a hot id is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from hatesift.functions import time as time_fn
 from hatesift.functions.labels import has_three_valid_votes, majority_label
 
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"  # any Unicode white space
 POSITION = ["file_name", "line_no"]
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
 POST_COLUMNS = schemas.POST_COLUMNS
@@ -39,38 +42,33 @@ def is_blank(line: str = "line") -> Column:
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Append ``corrupt`` and the typed post fields parsed from a JSON Lines text column.
 
-    Each line is parsed once into a struct column (plus a bracket-wrapped
-    parse that only checks the line holds one complete JSON value); the flags
-    and fields are then read from those columns, so the optimizer keeps a
-    single parse per line instead of one per output field.
+    The line is parsed as the first element of an array that ends with the
+    line's own hash. If that hash is the second element, the line was exactly
+    one JSON value, with nothing after it.
     """
     text = F.col(line)
-    parsed = df.select(
-        "*",
-        F.from_json(text, schemas.FEED_JSON_SCHEMA,
-                    {"mode": "PERMISSIVE",
-                     "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}).alias("_json"),
-        # Wrapped in brackets, a line is a one-element array only when it holds
-        # one complete JSON value and nothing after it (values are skipped, not
-        # materialised).
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_values"))
-    j = F.col("_json")
-    created = j["created_at"]
-    corrupt = F.coalesce(
-        j.isNull()
-        | j[schemas.CORRUPT_COLUMN].isNotNull()
-        | F.col("_values").isNull() | (F.col("_values") != 1)
-        | ~text.rlike(r"^\s*\{") | ~text.rlike(r"\}\s*$")
-        | (created.isNotNull() & ~created.rlike(ISO_UTC_PATTERN)),
-        F.lit(True))
-    flagged = parsed.withColumn("corrupt", corrupt)
-    fields = []
-    for name in POST_COLUMNS:
-        value = F.col("_json")[name]
-        if name == "created_at":
-            value = F.try_to_timestamp(value)
-        fields.append(F.when(~F.col("corrupt"), value).alias(name))
-    return flagged.select(*df.columns, "corrupt", *fields)
+    seal = F.xxhash64(text)
+    parsed = df.select("*", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))).alias("_json"),
+                       seal.alias("_seal"))
+
+    def json_type(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get("_json", path, "variant"))
+
+    def value(name: str, kind: str) -> Column:
+        return F.try_variant_get("_json", f"$[0].{name}", kind)
+
+    complete = (json_type("$[0]").startswith("OBJECT")
+                & (F.try_variant_get("_json", "$[1]", "bigint") == F.col("_seal")))
+    typed = [F.coalesce(json_type(f"$[0].{name}").rlike(f"^({allowed}|VOID)$"), F.lit(True))
+             for name, allowed in schemas.FEED_JSON_TYPES.items()]
+    created = value("created_at", "string")
+    instant = F.try_to_timestamp(created)
+    is_time = created.isNull() | (created.rlike(ISO_UTC_PATTERN) & instant.isNotNull())
+    valid = F.coalesce(reduce(Column.__and__, [complete, *typed, is_time]), F.lit(False))
+    fields = [(instant if f.name == "created_at" else value(f.name, f.dataType.simpleString())).alias(f.name)
+              for f in schemas.POST_FIELDS]
+    flagged = parsed.select(*df.columns, (~valid).alias("corrupt"), F.when(valid, F.struct(*fields)).alias("_post"))
+    return flagged.select(*df.columns, "corrupt", *[F.col("_post")[name].alias(name) for name in POST_COLUMNS])
 
 
 def scan_feed_lines(feed: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ untrimmed), a manifest line and a line of S's list. Repeated posts stay
 repeated, repeated list lines never multiply posts, a null id never matches,
 and a post listed in two splits lands in both.
 
-Both lists grow with the corpus, so they are joined, not collected: the plan
-is two equi-joins on ``id`` that adaptive execution may turn into broadcasts
-when the lists turn out small, and whose skewed partitions it can split.
+Both lists grow with the corpus, so they are joined, not collected. The
+eligible ids are written once as a table; joining posts with that plain table
+lets adaptive execution broadcast it when it is small and split a hot id's
+partition when it is not.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hatesift.functions.labels import majority_label
+from hatesift.session import new_run_dir
 
 
 def _split_keys(split_ids: DataFrame, splits=None) -> DataFrame:
@@ -43,10 +45,14 @@ def eligible_keys(manifest: DataFrame, split_ids: DataFrame, splits=None) -> Dat
     """Distinct (id, split) pairs whose id is in the manifest and in that split's list.
 
     Manifest ids are de-duplicated first (map-side), so a line repeated many
-    times cannot pile up in one task of the semi-join.
+    times cannot pile up in one task of the semi-join. The pairs are written to
+    a fresh run folder and read back.
     """
+    spark = manifest.sparkSession
+    path = f"{new_run_dir(spark, 'eligible_keys')}/keys"
     manifest_ids = manifest.select("id").distinct()
-    return _split_keys(split_ids, splits).join(manifest_ids, "id", "left_semi")
+    _split_keys(split_ids, splits).join(manifest_ids, "id", "left_semi").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def select_split_records(posts: DataFrame, manifest: DataFrame, split_ids: DataFrame,

@@ -1,8 +1,8 @@
 """Cross-validated grid search with deterministic, key-derived folds.
 
-Folds come from a hash of each row's identity, so the same stored input
-always gives the same folds, whatever the partitioning, and a lost executor
-recomputes exactly the rows it lost. Each candidate is fitted on four folds
+Folds come from a hash of what each row holds, so the same rows always get the
+same folds, however they are stored, and a lost executor recomputes exactly
+the rows it lost. Each candidate is fitted on four folds
 and scored on the fifth; the best mean score (first in grid order on ties)
 is refitted on all rows.
 """
@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hatesift.operators.copies import numbered_copies
+
 NUM_FOLDS = 5
+# So many copies of a row share a fold; more of them are dealt over several.
+COPIES_TOGETHER = 10
 
 
 def fold_of(key: Column, num_folds: int = NUM_FOLDS, seed: int = 0) -> Column:
@@ -31,6 +35,17 @@ def assign_folds(df: DataFrame, key: Column, num_folds: int = NUM_FOLDS,
     return df.withColumn(fold_col, fold_of(key, num_folds, seed))
 
 
+def fold_rows(df: DataFrame, num_folds: int = NUM_FOLDS) -> DataFrame:
+    """Append ``fold``, from the row's content and, for much repeated rows, the copy's number.
+
+    Copies of a post in both the fitted and the scored part would inflate the
+    score, so they share a fold, unless they are enough to unbalance the folds.
+    """
+    group = F.floor(F.col("copy") / COPIES_TOGETHER)
+    return (assign_folds(numbered_copies(df), F.xxhash64(*df.columns, group), num_folds)
+            .drop("copy"))
+
+
 def mlp_grid(mlp) -> list:
     """Solver gd or l-bfgs crossed with step size 0.03, 0.02, 0.01, in that order."""
     return (ParamGridBuilder()

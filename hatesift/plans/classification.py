@@ -32,20 +32,23 @@ SPLITS = ("train", "val", "test")
 
 # --- shared steps -----------------------------------------------------------
 
-def labelled_rows(spark: SparkSession, data_dir: str, splits=SPLITS,
-                  with_origin: bool = False) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: str, splits=SPLITS) -> DataFrame:
     """Eligible posts of the given splits with their binary label (null labels kept)."""
-    src = load_inputs(spark, data_dir, with_origin=with_origin)
+    src = load_inputs(spark, data_dir)
     return labelled_split_records(src.posts, src.manifest, src.split_ids, splits)
 
 
 def split_counts(spark: SparkSession, data_dir: str, run_dir: str,
-                 splits=("train", "test")) -> dict:
-    """Labelled rows of each split with token counts, written once and read back per split."""
-    rows = (labelled_rows(spark, data_dir, splits, with_origin=True)
-            .filter(F.col("label").isNotNull()))
-    counted = fx.add_counts(rows).select(
-        "split", "id", "tweet_text", "tweet_url", "labels", "label", "row_origin", fx.COUNTS_COL)
+                 splits=("train", "test"), with_folds: bool = False) -> dict:
+    """Labelled rows of each split with token counts, written once and read back per split.
+
+    ``with_folds`` adds each row's cross-validation ``fold``.
+    """
+    rows = (labelled_rows(spark, data_dir, splits).filter(F.col("label").isNotNull())
+            .select("split", "id", "tweet_text", "tweet_url", "labels", "label"))
+    if with_folds:
+        rows = tuning.fold_rows(rows)
+    counted = fx.add_counts(rows).drop(fx.TOKENS_COL)
     table = write_table(counted, f"{run_dir}/counts", partition_by=["split"])
     return {s: table.filter(F.col("split") == s) for s in splits}
 
@@ -56,10 +59,16 @@ def training_frame(rows: DataFrame) -> DataFrame:
     The written counts table may come back as a few large files; iterative
     optimisers run one task per partition per iteration, so the rows are
     dealt round-robin over the cluster's cores once and kept in memory (and
-    on disk when memory runs short) for all fits.
+    on disk when memory runs short) for all fits. Tables with more partitions
+    than that keep their number, so partitions don't grow with the data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions())).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def model_input(rows: DataFrame) -> DataFrame:
+    """The columns that a classifier learns from."""
+    return rows.select("label", fx.COUNTS_COL)
 
 
 def _report_run(scored: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +83,7 @@ def fit_and_score(spark: SparkSession, data_dir: str, classifier, job: str):
     """Fit IDF and a classifier on train, score test; returns (run_dir, model, scored)."""
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir)
-    train = training_frame(parts["train"])
+    train = training_frame(model_input(parts["train"]))
     try:
         model = models.fit(models.weighted_pipeline(classifier), train)
     finally:
@@ -103,10 +112,10 @@ def prepare_labelled_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_cv_folds(spark: SparkSession, data_dir: str, num_folds: int = tuning.NUM_FOLDS) -> DataFrame:
-    """Training rows dealt into disjoint folds from a hash of each stored row's identity."""
-    rows = (labelled_rows(spark, data_dir, ["train"], with_origin=True)
-            .filter(F.col("label").isNotNull()))
-    return rows.select("id", tuning.fold_of(F.col("row_origin"), num_folds).alias("fold"))
+    """Training rows dealt into disjoint folds by what they hold; a few copies of a row stay together."""
+    rows = (labelled_rows(spark, data_dir, ["train"]).filter(F.col("label").isNotNull())
+            .select("split", "id", "tweet_text", "tweet_url", "labels", "label"))
+    return tuning.fold_rows(rows, num_folds).select("id", "fold")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +245,8 @@ def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 16
              fold_parallelism: int = tuning.NUM_FOLDS):
     """Five-fold grid search of the neural network; returns (run_dir, table, model, scored test)."""
     run_dir = new_run_dir(spark, job)
-    parts = split_counts(spark, data_dir, run_dir)
-    train = training_frame(tuning.assign_folds(parts["train"], F.col("row_origin")))
+    parts = split_counts(spark, data_dir, run_dir, with_folds=True)
+    train = training_frame(parts["train"].select("label", fx.COUNTS_COL, "fold"))
     try:
         mlp = models.neural_network()
         grid = tuning.mlp_grid(mlp)
@@ -307,7 +316,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_coefficients(spark: SparkSession, data_dir: str, classifier, job: str) -> DataFrame:
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir, ("train",))
-    train = training_frame(parts["train"])
+    train = training_frame(model_input(parts["train"]))
     try:
         model = models.fit(models.weighted_pipeline(classifier), train)
     finally:
@@ -363,8 +372,8 @@ def cross_validated_nb_smoothing(spark: SparkSession, data_dir: str,
     from pyspark.ml.tuning import ParamGridBuilder
 
     run_dir = new_run_dir(spark, "nb_smoothing")
-    parts = split_counts(spark, data_dir, run_dir, ("train",))
-    train = training_frame(tuning.assign_folds(parts["train"], F.col("row_origin")))
+    parts = split_counts(spark, data_dir, run_dir, ("train",), with_folds=True)
+    train = training_frame(parts["train"].select("label", fx.COUNTS_COL, "fold"))
     try:
         nb = models.naive_bayes()
         grid = ParamGridBuilder().addGrid(nb.smoothing, list(smoothings)).build()

@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hatesift.sources import tables
 
 
-@dataclass
 class Inputs:
-    posts: DataFrame
-    manifest: DataFrame
-    split_ids: DataFrame
-    vote_codes: DataFrame
-    feed: DataFrame
-
-
-def load_inputs(spark: SparkSession, data_dir: str, with_origin: bool = False) -> Inputs:
-    """Declare reads of every table of a data folder (lazy: only used tables are scanned)."""
-    p = tables.DataPaths(data_dir)
-    return Inputs(
-        posts=tables.read_posts(spark, p.posts, with_origin=with_origin),
-        manifest=tables.read_manifest(spark, p.manifest),
-        split_ids=tables.read_split_ids(spark, p.split_ids),
-        vote_codes=tables.read_vote_codes(spark, p.vote_codes),
-        feed=tables.read_feed(spark, p.feed),
-    )
+    """The tables of a data folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.paths = spark, tables.DataPaths(data_dir)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return tables.read_posts(self.spark, self.paths.posts)
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        return tables.read_manifest(self.spark, self.paths.manifest)
+
+    @cached_property
+    def split_ids(self) -> DataFrame:
+        return tables.read_split_ids(self.spark, self.paths.split_ids)
+
+    @cached_property
+    def vote_codes(self) -> DataFrame:
+        return tables.read_vote_codes(self.spark, self.paths.vote_codes)
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        return tables.read_feed(self.spark, self.paths.feed)
+
+
+def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The tables of a data folder."""
+    return Inputs(spark, data_dir)
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> DataFrame:

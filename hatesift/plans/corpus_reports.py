@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from hatesift.functions.text import account_from_url, normalized_text, tokens
 from hatesift.operators import corpus
 from hatesift.operators import features as fx
+from hatesift.operators.copies import numbered_copies
 from hatesift.operators.splits import (
     eligible_split_ids as _eligible_split_ids, labelled_split_records,
     select_split_records as _select_split_records,
 )
-from hatesift.plans.common import load_inputs
+from hatesift.plans.common import load_inputs, write_table
+from hatesift.session import new_run_dir
 from hatesift.sources.files import read_id_lists as _read_id_lists
 
 
@@ -84,22 +86,24 @@ def split_leakage_by_account(spark: SparkSession, data_dir: str, min_posts: int
     """Per account with at least ``min_posts`` eligible test posts: how many reuse a training text.
 
     A test post leaks when its normalised text also occurs among the eligible
-    training posts. Training texts are de-duplicated before the join, so the
-    join matches each test post at most once; a text repeated across much of
-    the test split is a skewed key that adaptive execution can split.
+    training posts. Test posts are counted per account and text before the
+    join, so a text that one account repeats is a single row there.
     """
     src = load_inputs(spark, data_dir)
     rows = labelled_split_records(src.posts, src.manifest, src.split_ids, ["train", "test"])
     text = normalized_text("tweet_text")
     train_texts = (rows.filter(F.col("split") == "train").select(text.alias("text"))
-                   .filter(F.col("text").isNotNull()).distinct()
-                   .withColumn("in_train", F.lit(True)))
+                   .filter(F.col("text").isNotNull()).distinct())
+    train_texts = write_table(train_texts, f"{new_run_dir(spark, 'split_leakage')}/train_texts")
     test = rows.filter(F.col("split") == "test").select(
         account_from_url("tweet_url").alias("account"), text.alias("text"))
-    marked = test.filter(F.col("account").isNotNull()).join(train_texts, "text", "left")
-    return (marked.groupBy("account").agg(
-        F.count(F.lit(1)).alias("test_posts"),
-        F.count_if(F.col("in_train").isNotNull()).alias("leaked"))
+    counted = (test.filter(F.col("account").isNotNull()).groupBy("account", "text")
+               .agg(F.count(F.lit(1)).alias("test_posts")))
+    none = F.lit(0).cast("long")
+    leaked = counted.join(train_texts, "text", "left_semi").select(
+        "account", none.alias("test_posts"), F.col("test_posts").alias("leaked"))
+    return (counted.select("account", "test_posts", none.alias("leaked")).unionByName(leaked)
+            .groupBy("account").agg(F.sum("test_posts").alias("test_posts"), F.sum("leaked").alias("leaked"))
         .filter(F.col("test_posts") >= min_posts)
         .withColumn("leaked_share", F.col("leaked") / F.col("test_posts")))
 
@@ -215,13 +219,13 @@ def stratified_sample_by_label(spark: SparkSession, data_dir: str, fraction: flo
                                seed: int = 7) -> DataFrame:
     """Each labelled row kept independently with the same probability in every class.
 
-    The coin is a hash of the seed and the stored row's identity, so the same
-    input and seed give the same sample whatever the partitioning.
+    The coin is a hash of the seed, the row's content and the copy's number, so
+    the same rows and seed give the same sample, however they are stored.
     """
-    posts = load_inputs(spark, data_dir, with_origin=True).posts
-    labelled = corpus.with_label(posts).filter(F.col("label").isNotNull())
-    coin = (F.pmod(F.xxhash64(F.lit(seed), F.col("label"), F.col("row_origin")),
-                   F.lit(1 << 30)) / float(1 << 30))
+    labelled = numbered_copies(corpus.with_label(_posts(spark, data_dir))
+                               .filter(F.col("label").isNotNull())
+                               .select("id", "tweet_text", "labels", "label"))
+    coin = (F.pmod(F.xxhash64(F.lit(seed), *labelled.columns), F.lit(1 << 30)) / float(1 << 30))
     return labelled.filter(coin < fraction).select("id", "tweet_text", "labels", "label")
 
 
@@ -242,13 +246,14 @@ def _training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def _token_docs(rows: DataFrame) -> DataFrame:
     """Per (token, label): rows containing the token and its total occurrences.
 
-    Each occurrence is exploded with its position; the first position of a
-    token within its row marks the row as one document.
+    Distinct tokens of a row count as documents, all of them as occurrences.
     """
-    exploded = rows.select("label", "tokens", F.posexplode("tokens").alias("pos", "token"))
-    first = F.array_position("tokens", F.col("token")) == F.col("pos") + 1
-    return exploded.groupBy("token", "label").agg(
-        F.count_if(first).alias("docs"), F.count(F.lit(1)).alias("occurrences"))
+    seen = rows.select("label", F.explode(F.array_distinct("tokens")).alias("token"),
+                       F.lit(1).alias("docs"), F.lit(0).alias("occurrences"))
+    used = rows.select("label", F.explode("tokens").alias("token"),
+                       F.lit(0).alias("docs"), F.lit(1).alias("occurrences"))
+    return seen.unionByName(used).groupBy("token", "label").agg(
+        F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

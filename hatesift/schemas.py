@@ -23,15 +23,17 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# What a feed line is parsed with: created_at stays text so that it can be
-# checked against ISO-8601 UTC before conversion, and a corrupt-record column
-# catches lines that are not JSON or hold a value of the wrong JSON type.
-CORRUPT_COLUMN = "_corrupt_record"
-FEED_JSON_SCHEMA = T.StructType(
-    [f if f.name != "created_at" else T.StructField("created_at", T.StringType())
-     for f in POST_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+# The JSON types a feed line's fields may have besides null, as patterns over
+# Spark's names for them. An id may be a number and is then read as its text.
+FEED_JSON_TYPES = {
+    "id": r"STRING|BIGINT|DECIMAL.*|DOUBLE",
+    "img_url": "STRING",
+    "labels": r"ARRAY<(BIGINT|VOID)>",
+    "tweet_url": "STRING",
+    "tweet_text": "STRING",
+    "labels_str": r"ARRAY<(STRING|VOID)>",
+    "created_at": "STRING",
+}
 
 ID_LIST_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
 
@@ -45,10 +47,3 @@ VOTE_CODES_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("description", T.StringType()),
 ])
-
-# The corpus after feed records are merged in.
-MERGED_POST_SCHEMA = T.StructType(
-    POST_FIELDS
-    + [T.StructField("source", T.StringType()),
-       T.StructField("updated_at", T.TimestampType())]
-)

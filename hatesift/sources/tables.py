@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hatesift import schemas
 
@@ -46,22 +45,9 @@ class DataPaths:
         return self.table("vote_codes")
 
 
-def row_origin() -> Column:
-    """A stable identity for each stored row: its file and row position.
-
-    Exact duplicate rows are otherwise indistinguishable; hashing the origin
-    lets fold assignment and sampling treat each copy independently while
-    staying the same for the same stored input, whatever the partitioning.
-    """
-    return F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-
-
-def read_posts(spark: SparkSession, path: str, with_origin: bool = False) -> DataFrame:
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """The annotated corpus with the declared post schema."""
-    df = spark.read.schema(schemas.POST_SCHEMA).parquet(path)
-    if with_origin:
-        df = df.withColumn("row_origin", row_origin())
-    return df
+    return spark.read.schema(schemas.POST_SCHEMA).parquet(path)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

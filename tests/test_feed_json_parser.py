@@ -65,3 +65,26 @@ def test_scan_and_quarantine_match_python_json(spark, data):
     got_reason = {(r["file_name"], r["line_no"]): r["reason"]
                   for r in fd.quarantined_lines(scanned).collect()}
     assert got_reason == {k: v[2] for k, v in want.items() if v[2] is not None}
+
+
+# Made up for the test: each line breaks one rule of the feed format.
+BROKEN_LINES = [
+    '{"id":"1","tweet_text":5}', '{"id":"1","tweet_text":{"a":1}}', '{"id":true}', '{"id":"1","img_url":false}',
+    '{"id":"1","labels_str":[1,2]}', "{'id':'1'}", '{"id":"1","created_at":"2018-13-45T99:00:00Z"}',
+    '{"id":"1"}],[{"q":1}', '{"id":"1"},0],{}', '{"id":"1"} x', '{"id":"1"},{"id":"2"}', '["1"]', '{"id":"1","id":"2"}',
+    '{"id":"1","labels":[0,"1",2]}', '{"id":"1","labels":[0,1.5,2]}',
+]
+SOUND_LINES = {
+    '{"id":12,"labels":[0,null,1],"labels_str":[],"unknown":{"a":[1]}}': "12",
+    ' {"id":"a","labels":[],"created_at":"2018-01-02T03:04:05Z"} ': "a",
+    '{"id":null,"labels":null}': None, "{}": None,
+}
+
+
+def test_lines_that_break_one_rule_are_malformed(spark):
+    lines = [*BROKEN_LINES, *SOUND_LINES, "", " \t", "  "]
+    feed = spark.createDataFrame([("f", i, None, line) for i, line in enumerate(lines)],
+                                 "file_name string, line_no long, arrived_at timestamp, line string")
+    got = {r["line"]: (r["corrupt"], r["id"]) for r in fd.scan_feed_lines(feed).collect()}
+    assert got == {**{line: (True, None) for line in BROKEN_LINES},
+                   **{line: (False, i) for line, i in SOUND_LINES.items()}}
