@@ -19,13 +19,13 @@ TOXIC_SCORE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half."""
     labelled = queries.training_labels(queries.read(spark, data_dir, "documents"), queries.read(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, labelled).filter(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return toxicity.score_toxicity(rows, labelled).filter(F.col("score") < TOXIC_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    first = simhash.near_duplicate_groups(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return simhash.first_of_groups(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    hits = decontamination.benchmark_hits(docs, queries.read(spark, data_dir, "benchmark"))
-    return docs.join(hits.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.remove_contaminated(docs, queries.read(spark, data_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

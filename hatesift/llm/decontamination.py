@@ -52,7 +52,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A benchmark window is ``WINDOW`` consecutive words of an item, or the whole
     item if it has fewer. Null and empty texts have no words and match nothing.
     Rows that repeat an id are judged by their own text. An item without an id
-    marks words but is not listed. Other columns are ignored.
+    marks words but is not listed. Other columns are ignored. ``key`` is the
+    row's ``row_key``.
     """
     items = (benchmark.select("item_id", split_words(ascii_lower(F.col("text")), WORD_SEPARATORS).alias("words"))
              .filter(F.size("words") > 0)
@@ -89,5 +90,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_words = F.size(split_words(F.col("text"), WORD_SEPARATORS)).cast("long")
     return (keyed.select("key", "doc_id", n_words.alias("n_words"))
             .join(found, "key", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+            .select("key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.expr("array()")).alias("items")))
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold no benchmark window; same columns, repeated and null ids told apart by text."""
+    hits = benchmark_hits(docs, benchmark).filter("n_hit > 0").select("key")
+    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(hits, "key", "left_anti").select("row.*")

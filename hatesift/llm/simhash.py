@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hatesift.llm.common import broadcast_if_small, stored
+from hatesift.llm.common import broadcast_if_small, row_key, stored
 
 SHINGLE = 3
 SEED = 42
@@ -45,12 +45,15 @@ def fingerprint(text: str | None) -> int:
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, fp) of every document row; null and empty texts have fingerprint 0."""
+    """(doc_id, content, fp) of every document row; null and empty texts have fingerprint 0.
+
+    ``content`` is a hash of the text as it is.
+    """
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return texts.map(fingerprint, na_action=None).astype("int64")
 
-    return docs.select("doc_id", fingerprints("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), fingerprints("text").alias("fp"))
 
 
 def _distance(a: str, b: str) -> Column:
@@ -148,9 +151,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, fp, component_id) per document row, linked through fingerprints within two bits.
+    """(doc_id, content, fp, component, component_id) per document row, linked within two bits.
 
-    ``component_id`` is the smallest doc_id that can be reached over links.
+    ``component_id`` is the smallest doc_id that can be reached over links, and
+    ``component`` the smallest fingerprint.
     Null, empty and wordless texts share fingerprint 0 and are linked like any
     others. Copies are collapsed to one fingerprint before anything is joined.
     Rows with a null doc_id get the group of their text; a group of such rows
@@ -161,7 +165,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     parts = connected_components(near_links(nodes))
     named = (parts.join(nodes, parts["node"] == nodes["fp"]).select("fp", "first_id", "component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = stored(named.join(smallest, "component").select("fp", "component_id"))
+    linked = stored(named.join(smallest, "component").select("fp", "component", "component_id"))
     groups = stored(nodes.join(linked, "fp", "left")
-                    .select("fp", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+                    .select("fp", F.coalesce("component", "fp").alias("component"),
+                            F.coalesce("component_id", "first_id").alias("component_id")))
+    return prints.join(groups, "fp").select("doc_id", "content", "fp", "component", "component_id")
+
+
+def first_of_groups(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, with the columns of ``docs``.
+
+    It is the one with the smallest doc_id. A group without ids keeps one
+    document too, and of a row that repeats exactly one stays.
+    """
+    first = stored(near_duplicate_groups(docs).filter("doc_id <=> component_id")
+                   .groupBy("component", "component_id")
+                   .agg(F.min("content").alias("content"), F.count(F.lit(1)).alias("n"))
+                   .select(F.struct(F.col("component_id").alias("id"), "content").alias("key"), "n"))
+    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    single = rows.join(first.filter("n = 1"), "key", "left_semi")
+    repeated = rows.join(first.filter("n > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select("row.*")
