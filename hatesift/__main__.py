@@ -2,6 +2,7 @@
 
     spark-submit --master yarn -m hatesift classify_tweets_tuned_mlp hdfs:///data/hate
     python -m hatesift test_accuracy_naive_bayes /data/hate --show 20
+    python -m hatesift tune_from_files /data/corpus_files
 
 The job's result is shown (``--show``) or written as Parquet (``--out``).
 """
@@ -11,20 +12,22 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from hatesift.plans import classification, corpus_reports, feed_jobs, stream_jobs
+from hatesift.plans import classification, corpus_reports, feed_jobs, model_reports, stream_jobs
 from hatesift.session import build_session
 
-MODULES = (classification, corpus_reports, feed_jobs, stream_jobs)
+MODULES = (classification, corpus_reports, feed_jobs, model_reports, stream_jobs)
+# A job's second parameter: a folder of Parquet tables, or of corpus files.
+FOLDERS = ("data_dir", "base_dir")
 
 
 def jobs() -> dict:
-    """Every public (spark, data_dir) job of the plan modules, by name."""
+    """Every public (spark, folder) job of the plan modules, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             if (not name.startswith("_") and fn.__module__ == module.__name__
-                    and [p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and len(params) > 1 and params[0].name == "spark" and params[1].name in FOLDERS
                     and all(p.default is not p.empty for p in params[2:])):
                 found[name] = fn
     return found
@@ -36,7 +39,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="hatesift", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("data_dir", help="folder of Parquet tables (tweets, manifest, ...)")
+    parser.add_argument("data_dir", help="folder of Parquet tables (tweets, manifest, ...), or of corpus files for the *_from_files jobs")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)

@@ -18,6 +18,7 @@ from pyspark.ml.classification import (
     LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +52,23 @@ def logistic_regression(max_iter: int = 10, reg_param: float = 0.3,
                               featuresCol=fx.FEATURES_COL, labelCol="label")
 
 
+class TwoClassNaiveBayes(NaiveBayes):
+    """Naive Bayes that knows classes 0 and 1 even when all training rows are of one class.
+
+    Both classes get an empty row whose weight is too small to change any sum.
+    """
+
+    def _fit(self, dataset: DataFrame):
+        features, label = self.getFeaturesCol(), self.getLabelCol()
+        rows = dataset.select(features, F.col(label).cast("double").alias(label), F.lit(1.0).alias("weight"))
+        empty = SparseVector(rows.select(features).first()[0].size, {})
+        both = dataset.sparkSession.createDataFrame([(empty, float(c), 1e-100) for c in range(NUM_CLASSES)], rows.schema)
+        return super(TwoClassNaiveBayes, self.copy({self.weightCol: "weight"}))._fit(rows.unionByName(both))
+
+
 def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
-    """Multinomial naive Bayes with additive smoothing."""
-    return NaiveBayes(smoothing=smoothing, modelType="multinomial",
+    """Multinomial naive Bayes over classes 0 and 1 with additive smoothing."""
+    return TwoClassNaiveBayes(smoothing=smoothing, modelType="multinomial",
                       featuresCol=fx.FEATURES_COL, labelCol="label")
 
 

@@ -11,6 +11,7 @@ every fold then reads that table instead of re-running the joins.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,7 @@ from hatesift.operators.splits import labelled_split_records
 from hatesift.plans.common import load_inputs, write_table
 from hatesift.plans.feed_jobs import CLASSIFIED_FEED_SQL
 from hatesift.session import new_run_dir
+from hatesift.sources import files
 
 SPLITS = ("train", "val", "test")
 
@@ -44,7 +46,12 @@ def split_counts(spark: SparkSession, data_dir: str, run_dir: str,
 
     ``with_folds`` adds each row's cross-validation ``fold``.
     """
-    rows = (labelled_rows(spark, data_dir, splits).filter(F.col("label").isNotNull())
+    return write_counts(labelled_rows(spark, data_dir, splits), run_dir, splits, with_folds)
+
+
+def write_counts(rows: DataFrame, run_dir: str, splits=("train", "test"), with_folds: bool = False) -> dict:
+    """As ``split_counts``, for given split rows with their label."""
+    rows = (rows.filter(F.col("label").isNotNull())
             .select("split", "id", "tweet_text", "tweet_url", "labels", "label"))
     if with_folds:
         rows = tuning.fold_rows(rows)
@@ -246,6 +253,12 @@ def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 16
     """Five-fold grid search of the neural network; returns (run_dir, table, model, scored test)."""
     run_dir = new_run_dir(spark, job)
     parts = split_counts(spark, data_dir, run_dir, with_folds=True)
+    return run_dir, *tune_on(parts, parallelism, fold_parallelism)
+
+
+def tune_on(parts: dict, parallelism: int = 16, fold_parallelism: int = tuning.NUM_FOLDS):
+    """Grid search on counted ``parts`` (train with folds, test); returns (table, model, scored test)."""
+    spark = parts["train"].sparkSession
     train = training_frame(parts["train"].select("label", fx.COUNTS_COL, "fold"))
     try:
         mlp = models.neural_network()
@@ -257,7 +270,7 @@ def tune_mlp(spark: SparkSession, data_dir: str, job: str, parallelism: int = 16
     table = tuning.scores_table(spark, grid, means, best, {
         "solver": (mlp.solver, T.StringType()),
         "step_size": (mlp.stepSize, T.DoubleType())})
-    return run_dir, table, model, model.transform(parts["test"])
+    return table, model, model.transform(parts["test"])
 
 
 def classify_tweets_tuned_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,36 +512,46 @@ def feed_label_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the whole job from the corpus file layout ---------------------------------
 
-def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) -> DataFrame:
-    """Train on the train split and report test accuracy, reading the corpus file layout.
+def file_rows(spark: SparkSession, base_dir: str, splits=("train", "test")) -> DataFrame:
+    """Eligible posts of the given splits with their label, read from the corpus file layout.
 
     ``base_dir`` holds ``info_texts.json`` (JSON Lines posts), ``texts_list.txt``
     and ``splits/<name>.txt`` (one id per line), as written by
-    ``hatesift.sources.files.write_corpus_layout``. Returns one row: n_train,
-    n_test and accuracy.
+    ``hatesift.sources.files.write_corpus_layout``.
     """
-    from functools import reduce
-
-    from hatesift.sources import files
-
     posts = files.read_json_posts(spark, f"{base_dir}/info_texts.json")
     manifest = files.read_id_file(spark, f"{base_dir}/texts_list.txt")
     split_ids = reduce(DataFrame.unionByName, [
-        files.read_id_file(spark, f"{base_dir}/splits/{s}.txt").withColumn("split", F.lit(s))
-        for s in ("train", "test")])
-    rows = (labelled_split_records(posts, manifest, split_ids, ("train", "test"))
-            .filter(F.col("label").isNotNull()).select("split", "id", "tweet_text", "label"))
-    train = rows.filter(F.col("split") == "train")
-    model = models.fit(models.text_pipeline(classifier or models.naive_bayes()), train)
-    scored = model.transform(rows.filter(F.col("split") == "test"))
+        files.read_id_file(spark, f"{base_dir}/splits/{s}.txt").withColumn("split", F.lit(s)) for s in splits])
+    return labelled_split_records(posts, manifest, split_ids, splits)
+
+
+def classify_from_files(spark: SparkSession, base_dir: str, classifier=None) -> DataFrame:
+    """Naive Bayes (or another classifier) on the corpus file layout: n_train, n_test and accuracy."""
+    parts = write_counts(file_rows(spark, base_dir), new_run_dir(spark, "classify_files"))
+    model = models.fit(models.weighted_pipeline(classifier or models.naive_bayes()), parts["train"])
+    scored = model.transform(parts["test"])
     hit = (F.col("prediction") == F.col("label").cast("double")).cast("double")
-    both = (train.select(F.lit(True).alias("is_train"), F.lit(None).cast("double").alias("hit"))
+    both = (parts["train"].select(F.lit(True).alias("is_train"), F.lit(None).cast("double").alias("hit"))
             .unionByName(scored.select(F.lit(False).alias("is_train"), hit.alias("hit"))))
     return both.agg(F.count_if("is_train").alias("n_train"),
                     F.count_if(~F.col("is_train")).alias("n_test"),
                     F.avg("hit").alias("accuracy"))
 
 
+def tune_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The default job on the corpus file layout: tune the neural network, score the test split.
+
+    Writes the grid scores, the scored rows and the accuracy row, and prints the accuracy.
+    """
+    run_dir = new_run_dir(spark, "tune_files")
+    table, _, scored = tune_on(write_counts(file_rows(spark, base_dir), run_dir, with_folds=True))
+    write_table(table, f"{run_dir}/grid_scores")
+    out, accuracy = _report_run(scored, run_dir)
+    print(f"test accuracy: {accuracy.first()['accuracy']}")
+    return out
+
+
 # --- the results stated in SQL (DuckDB) -----------------------------------------
 # These constants restate, in plain SQL over views named after the tables, what
 # the hashed TF-IDF and naive Bayes jobs return. The hash bucket of a token is
