@@ -1,10 +1,9 @@
 """Finding known licence notices in documents, also when slightly reworded.
 
-Documents are cut into overlapping windows a little longer than a notice. A
-window and a notice that share a MinHash value are compared by containment of
-the notice's five-word shingles. With one value per band and ``BANDS`` bands, a
-window that holds 80% of a notice (and so resembles it by half at least) is
-missed with a chance of about one in a million.
+Notices are compared by their five-word shingles (a shorter notice is one
+shingle). The shingles of a document that stand in some notice are looked up in
+an index, and a notice is found where a window a little longer than itself holds
+enough of its shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from hatesift.llm.common import bound, row_key, split_words
 
 SHINGLE = 5
-BANDS = 20
 MIN_CONTAINMENT = 0.8
 WORD_SEPARATORS = r"[\x00-/:-`{-\x7f]+"
 
@@ -34,9 +32,28 @@ NOTICES = {
                 "the GNU General Public License as published by the Free Software Foundation"),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
+    **{f"CC-{code}-4.0": (f"Licensed under CC {code} 4.0.",
+                          f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+       for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
+    "ISC": ("Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "Zlib": ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0"),
+    "CC0-1.0": ("Licensed under CC0 1.0.",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "public domain": ("This work is in the public domain.",),
+    "all rights reserved": ("All rights reserved.",),
 }
 
 
@@ -62,26 +79,32 @@ def marker_words(notices: dict) -> list[str]:
     return chosen
 
 
-def _template_table(spark: SparkSession, notices: dict) -> DataFrame:
-    """One row per notice: licence, number of words, shingle hashes and MinHash values."""
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    df = spark.createDataFrame(rows, "license string, text string")
-    return (df.withColumn("words", split_words(F.lower("text"), WORD_SEPARATORS))
-            .withColumn("notice", _hashes(F.col("words")))
-            .select("license", F.size("words").alias("length"), "notice", _min_hashes(F.col("notice")).alias("bands")))
+def _notice_table(spark: SparkSession, notices: dict) -> DataFrame:
+    """One row per shingle of each notice: its ``hash`` and size, and the notice with all its shingles.
 
+    Windows are 1.25 notice lengths long, and start every ``step`` words.
+    """
+    rows = [(number, name, text) for number, (name, text) in
+            enumerate((name, text) for name, texts in notices.items() for text in texts)]
+    df = (spark.createDataFrame(rows, "notice int, license string, text string")
+          .withColumn("words", _split("text")).withColumn("length", F.size("words"))
+          .withColumn("n", F.least("length", F.lit(SHINGLE)))
+          .withColumn("shingles", F.array_distinct(_hashes(F.col("words"), F.col("n")))))
+    quarter = F.floor(F.col("length") / 4).cast("int")
+    return df.select("notice", "license", "n", F.size("shingles").alias("total"),
+                     (F.col("length") + quarter - F.col("n") + 1).alias("size"),
+                     F.greatest(quarter, F.lit(1)).alias("step"), F.explode("shingles").alias("hash"))
 
-def _hashes(words: Column) -> Column:
-    """Hash of every shingle of ``words``, in order (the whole sequence if it is shorter)."""
-    return bound(words, lambda w: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE, F.lit(0))),
-        lambda i: F.xxhash64(F.slice(w, i + 1, SHINGLE))))
 
+def _split(text: str) -> Column:
+    return split_words(F.lower(text), WORD_SEPARATORS)
 
-def _min_hashes(shingles: Column) -> Column:
-    """The smallest hash under each of ``BANDS`` independent hash functions."""
-    return F.transform(F.array(*map(F.lit, range(BANDS))),
-                       lambda band: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, band))))
+
+def _hashes(words: Column, n: Column) -> Column:
+    """Hash of every run of ``n`` words, in order; none if there are fewer words."""
+    return bound(words, lambda w: F.transform(
+        F.slice(F.sequence(F.lit(1), F.size(w) + 1), 1, F.greatest(F.size(w) - n + 1, F.lit(0))),
+        lambda i: F.xxhash64(F.slice(w, i, n))))
 
 
 def license_matches(docs: DataFrame, notices: dict = NOTICES) -> DataFrame:
@@ -93,26 +116,25 @@ def license_matches(docs: DataFrame, notices: dict = NOTICES) -> DataFrame:
     id and text count once. ``notices`` is a short list and is broadcast; other
     columns are ignored.
     """
-    templates = F.broadcast(_template_table(docs.sparkSession, notices))
-    markers = "|".join(marker_words(notices))
-    candidates = (docs.filter(F.lower("text").rlike(markers)).select(row_key().alias("key"), F.lower("text").alias("text"))
-                  .withColumn("words", split_words(F.col("text"), WORD_SEPARATORS))
-                  .withColumn("shingles", _hashes(F.col("words"))).select("key", "shingles"))
-    lengths = sorted({len(_words(t)) for texts in notices.values() for t in texts})
-    # shingles in a window of 1.25 notice lengths, and the step between windows
-    sizes = [(n, n + n // 4 - SHINGLE + 1, max(1, n // 4)) for n in lengths]
-    cut = F.explode(F.array(*(F.struct(F.lit(n).alias("length"), F.lit(max(1, size)).alias("size"), F.lit(step).alias("step"))
-                              for n, size, step in sizes)))
-    windows = (candidates.select("key", "shingles", cut.alias("cut"))
-               .select("key", "cut.length", F.explode_outer(bound(F.col("shingles"), lambda s: F.transform(
-                   F.sequence(F.lit(0), F.size(s) - 1, F.col("cut.step")),
-                   lambda i: F.struct(i.alias("start"), F.slice(s, i + 1, F.col("cut.size")).alias("part"))))).alias("w"))
-               .select("key", "length", "w.start", "w.part"))
-    hits = (windows.withColumn("bands", _min_hashes(F.col("part")))
-            .join(templates.withColumnRenamed("bands", "notice_bands"), "length")
-            .filter(F.arrays_overlap("bands", "notice_bands")))
-    share = F.size(F.array_intersect("part", "notice")) / F.size(F.array_distinct("notice"))
-    return (hits.select("key", "license", "start", share.alias("share"))
-            .filter(F.col("share") >= MIN_CONTAINMENT)
-            .groupBy("key", "license").agg(F.max("share").alias("containment"), F.min("start").cast("long").alias("first_word"))
+    table = _notice_table(docs.sparkSession, notices)
+    known: dict[int, set[int]] = {}
+    for row in table.select("n", "hash").collect():
+        known.setdefault(row["n"], set()).add(row["hash"])
+
+    def found(words: Column) -> Column:
+        """Position and hash of the shingles that stand in a notice."""
+        return F.concat(*(F.filter(
+            F.transform(_hashes(words, F.lit(n)), lambda h, i: F.struct(i.alias("at"), h.alias("hash"))),
+            lambda s: s["hash"].isin(*hashes)) for n, hashes in sorted(known.items())))
+
+    shingles = (docs.filter(F.lower("text").rlike("|".join(marker_words(notices))))
+                .select(row_key().alias("key"), F.explode(bound(_split("text"), found)).alias("s"))
+                .select("key", "s.at", "s.hash"))
+    first = F.greatest(F.ceil((F.col("at") - F.col("size") + 1) / F.col("step")), F.lit(0))
+    windows = (shingles.join(F.broadcast(table), "hash")
+               .withColumn("window", F.explode(F.sequence(first, F.floor(F.col("at") / F.col("step")))))
+               .groupBy("key", "license", "notice", "total", (F.col("window") * F.col("step")).alias("start"))
+               .agg(F.collect_set("hash").alias("part")))
+    return (windows.withColumn("share", F.size("part") / F.col("total")).filter(F.col("share") >= MIN_CONTAINMENT)
+            .groupBy("key", "license").agg(F.max("share").alias("containment"), F.min("start").alias("first_word"))
             .select(F.col("key.id").alias("doc_id"), "license", "containment", "first_word"))

@@ -167,6 +167,14 @@ def test_license_notices(documents):
     assert found[len(notices)] == {"MIT"} and max(found) == len(notices)
 
 
+def test_short_license_notices_in_long_texts(documents):
+    filler = " ".join(f"w{i}" for i in range(60))
+    docs = [f"{filler}\nAll rights reserved.\n{filler}", "all rights\nRESERVED", "all rights are reserved", "rights reserved"]
+    rows = licenses.license_matches(documents(docs)).collect()
+    assert sorted((r["doc_id"], r["license"], r["containment"], r["first_word"]) for r in rows) == [
+        (0, "all rights reserved", 1.0, 60), (1, "all rights reserved", 1.0, 0)]
+
+
 def test_held_out_rule(spark):
     ids = spark.range(200).select("id", queries.held_out(F.col("id")).alias("out")).collect()
     assert all(r["out"] == (zlib.crc32(str(r["id"]).encode()) % 5 == 0) for r in ids)
