@@ -163,7 +163,7 @@ def test_license_notices(documents):
     for r in licenses.license_matches(documents(docs)).collect():
         found[r["doc_id"]].add(r["license"])
     for i, (name, _) in enumerate(notices):
-        assert name in found[i]
+        assert found[i] == {name}
     assert found[len(notices)] == {"MIT"} and max(found) == len(notices)
 
 
@@ -175,6 +175,25 @@ def test_short_license_notices_in_long_texts(documents):
         (0, "all rights reserved", 1.0, 60), (1, "all rights reserved", 1.0, 0)]
 
 
+def test_license_versions_are_told_apart(documents):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation; {} of the License, or any later version.")
+    line = "This work is licensed under the GNU General Public License, version {}."
+    docs = {line.format(2): {"GPL-2.0"}, line.format(3): {"GPL-3.0"}, line.format(9): {"GPL"},
+            line.format(2) + " " + line.format(3): {"GPL-2.0", "GPL-3.0"},
+            header.format("program", "General", "either version 2"): {"GPL-2.0"},
+            header.format("program", "General", "version 2"): {"GPL-2.0"},
+            header.format("program", "General", "either version 3"): {"GPL-3.0"},
+            header.format("library", "Lesser General", "either version 2.1"): {"LGPL-2.1"},
+            header.format("library", "Library General", "either version 2"): {"LGPL-2.0"},
+            header.format("program", "Affero General", "either version 3"): {"AGPL-3.0"},
+            "Licensed under CC BY-SA 3.0.": {"CC-BY-SA-3.0"}}
+    found = defaultdict(set)
+    for r in licenses.license_matches(documents(list(docs))).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert [found[i] for i in range(len(docs))] == list(docs.values())
+
+
 def test_held_out_rule(spark):
     ids = spark.range(200).select("id", queries.held_out(F.col("id")).alias("out")).collect()
     assert all(r["out"] == (zlib.crc32(str(r["id"]).encode()) % 5 == 0) for r in ids)
