@@ -5,6 +5,8 @@ paths form a tree; segments that vary (numbers, long codes, or a level with
 nearly as many values as pages) become wildcards, branches whose share of bad
 labels does not differ from their host's are merged into it, and a template is
 rejected when most of its labelled pages are bad, smoothed towards its parent.
+A label that holds for part of a host's paths says nothing about the others: it
+counts only in the branches it covers, and a branch without evidence is allowed.
 """
 
 from __future__ import annotations
@@ -49,6 +51,12 @@ def _rule(rules, value) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def _reach(rule) -> str:
+    """How far a rule's verdict speaks for other pages of a host (see ``path_templates``)."""
+    path = rule[1]
+    return "0" if path in ("", "/") else "1" if path.count("/") == 2 and path.endswith("/") else "2"
+
+
 def _segments() -> Column:
     """Path segments with numbers and long codes already generalised."""
     parts = F.array_remove(F.split("path", "/"), "")
@@ -56,42 +64,51 @@ def _segments() -> Column:
                        .otherwise(F.regexp_replace(s, "[0-9]+", "#")))
 
 
-def _sums(by: list[str], templates: DataFrame, **more) -> DataFrame:
-    return templates.groupBy(*by).agg(*(F.sum(c).alias(f"{c}_{by[-1]}") for c in ("pages", "known", "bad")),
+def _sums(by: list[str], templates: DataFrame, known: str, bad: str, **more) -> DataFrame:
+    return templates.groupBy(*by).agg(F.sum("pages").alias("pages"), F.sum(known).alias("known"), F.sum(bad).alias("bad"),
                                       *(column.alias(name) for name, column in more.items()))
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
     """The learned templates: (host, first, rest) -> ``template`` and ``badness``.
 
-    ``pages`` needs host, path segments ``first`` and ``rest``, and a label
-    ``bad`` (1, 0 or null). Only counts per distinct path shape are joined.
+    ``pages`` needs host, path segments ``first`` and ``rest``, a label ``bad``
+    (1, 0 or null), and the ``reach`` of the label: 0 if it holds for the whole
+    host, 1 for all that has the same first segment, 2 for less. Only counts per
+    distinct path shape are joined.
     """
+    within = lambda reach: F.when(F.col("reach") <= reach, F.col("bad"))
     templates = stored(pages.groupBy("host", "first", "rest").agg(
-        F.count(F.lit(1)).alias("pages"), F.count("bad").alias("known"),
-        F.sum(F.coalesce("bad", F.lit(0))).alias("bad")))
-    total = templates.agg(((F.sum("bad") + 1) / (F.sum("known") + 2)).alias("p")).first()["p"]
-    smooth = lambda level, parent: ((F.col(f"bad_{level}") + PRIOR_PAGES * parent)
-                                    / (F.col(f"known_{level}") + PRIOR_PAGES))
-    varies = lambda values, n: (F.col(values) >= MIN_VALUES) & (F.col(n) < PAGES_PER_VALUE * F.col(values))
-
-    hosts = _sums(["host"], templates, firsts=F.count_distinct("first"))
-    hosts = hosts.select("host", varies("firsts", "pages_host").alias("any_first"),
-                         smooth("host", F.lit(total if total is not None else 0.5)).alias("host_badness"))
+        F.count(F.lit(1)).alias("pages"),
+        *(F.count(within(i)).alias(f"known{i}") for i in range(3)),
+        *(F.coalesce(F.sum(within(i)), F.lit(0)).alias(f"bad{i}") for i in range(3))))
+    total = templates.agg(((F.sum("bad0") + 1) / (F.sum("known0") + 2)).alias("p")).first()["p"]
+    smooth = lambda parent: (F.col("bad") + PRIOR_PAGES * parent) / (F.col("known") + PRIOR_PAGES)
+    varies = lambda values: (F.col(values) >= MIN_VALUES) & (F.col("pages") < PAGES_PER_VALUE * F.col(values))
+
+    hosts = _sums(["host"], templates, "known0", "bad0", firsts=F.count_distinct("first"))
+    # other hosts' labels alone never get a host blocked
+    hosts = hosts.select("host", varies("firsts").alias("any_first"),
+                         smooth(F.lit(min(total if total is not None else 0.5, 0.5))).alias("host_badness"))
     tree = templates.join(hosts, "host").withColumn(
         "branch", F.when(F.col("any_first"), F.lit(WILDCARD)).otherwise(F.col("first")))
-    branches = _sums(["host", "branch"], tree, rests=F.count_distinct("rest"),
+    # a wildcard stands for several branches, so labels of one of them don't count in it
+    for name in ("known", "bad"):
+        tree = tree.withColumns({f"{name}{i}": F.when(F.col("any_first"), F.col(f"{name}0")).otherwise(F.col(f"{name}{i}"))
+                                 for i in (1, 2)})
+    branches = _sums(["host", "branch"], tree, "known1", "bad1", rests=F.count_distinct("rest"),
                      parent=F.first("host_badness"))
-    error = F.sqrt(F.col("parent") * (1 - F.col("parent")) / F.greatest("known_branch", F.lit(1)))
-    merged = F.abs(F.col("bad_branch") / F.greatest("known_branch", F.lit(1)) - F.col("parent")) <= MERGE_Z * error
+    error = F.sqrt(F.col("parent") * (1 - F.col("parent")) / F.greatest("known", F.lit(1)))
+    merged = F.abs(F.col("bad") / F.greatest("known", F.lit(1)) - F.col("parent")) <= MERGE_Z * error
     branches = branches.select(
-        "host", "branch", varies("rests", "pages_branch").alias("any_rest"),
-        F.when(merged | (F.col("known_branch") == 0), F.col("parent"))
-        .otherwise(smooth("branch", F.col("parent"))).alias("branch_badness"))
+        "host", "branch", varies("rests").alias("any_rest"),
+        F.when(merged | (F.col("known") == 0), F.col("parent")).otherwise(smooth(F.col("parent"))).alias("branch_badness"))
     tree = tree.join(branches, ["host", "branch"]).withColumn(
         "leaf", F.when(F.col("any_rest"), F.lit(WILDCARD)).otherwise(F.col("rest")))
-    leaves = _sums(["host", "branch", "leaf"], tree, parent=F.first("branch_badness"))
-    leaves = leaves.select("host", "branch", "leaf", smooth("leaf", F.col("parent")).alias("badness"))
+    tree = tree.withColumns({name: F.when(F.col("any_rest"), F.col(f"{name}1")).otherwise(F.col(f"{name}2"))
+                             for name in ("known", "bad")})
+    leaves = _sums(["host", "branch", "leaf"], tree, "known", "bad", parent=F.first("branch_badness"))
+    leaves = leaves.select("host", "branch", "leaf", smooth(F.col("parent")).alias("badness"))
     return tree.join(leaves, ["host", "branch", "leaf"]).select(
         "host", "first", "rest", "badness",
         F.concat(F.lit("/"), F.concat_ws("/", F.nullif("branch", F.lit("")), F.nullif("leaf", F.lit("")))).alias("template"))
@@ -110,13 +127,15 @@ def judge_urls(pages: DataFrame, rules=RULES, bad_host_parts=BAD_HOST_PARTS) ->
     part = r"(^|[.-])(" + "|".join(bad_host_parts) + r")([.-]|$)"
     df = pages.select("page_id", host.alias("host"), path.alias("path"))
     df = df.select("*", _rule(rules, lambda r: r[0] + r[1]).alias("rule"),
-                   _rule(rules, lambda r: r[2]).alias("ruled"), _segments().alias("segments"))
+                   _rule(rules, lambda r: r[2]).alias("ruled"), _rule(rules, _reach).cast("int").alias("rule_reach"),
+                   _segments().alias("segments"))
     df = df.select(
         "page_id", "host", "path", "rule", "ruled",
         F.coalesce(F.get("segments", F.lit(0)), F.lit("")).alias("first"),
         F.array_join(F.slice("segments", 2, F.greatest(F.size("segments"), F.lit(1))), "/").alias("rest"),
         F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
-        .when(F.col("host").rlike(part), F.lit(1)).alias("bad"))
+        .when(F.col("host").rlike(part), F.lit(1)).alias("bad"),
+        F.coalesce("rule_reach", F.lit(0)).alias("reach"))
     templates = stored(path_templates(df))
     return (df.join(templates, ["host", "first", "rest"], "left")
             .select("page_id", "host", "path", "rule",

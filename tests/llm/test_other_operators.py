@@ -133,6 +133,20 @@ def test_learned_templates(spark):
         (True, "block", "/win/#"), (False, "allow", "/a/#")}
 
 
+def test_labels_of_one_branch_do_not_judge_others(spark):
+    """Invented addresses: nearly all labels are bad, but none holds for /en/ or for news.example.net."""
+    urls = [f"http://shop.example.com/{part}/{i}" for part, n in (("de", 200), ("fr", 5), ("en", 50)) for i in range(n)]
+    urls += [f"http://news.example.net/a/{i}" for i in range(30)] + [f"http://casino.example.net/en/{i}" for i in range(90)]
+    urls += [f"http://wide.example.com/{'de/' * (i % 3 > 0)}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(60)]
+    urls += [f"http://deep.example.com/blog/{part}/{i}" for part in ("spam", "good") for i in range(50)]
+    rules = (*url_filters.RULES, ("deep.example.com", "/blog/spam/", "block"))
+    rows = url_filters.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        blocked = r["host"].startswith("casino") or r["path"].startswith(("/de/", "/blog/spam/"))
+        assert r["verdict"] == ("block" if blocked else "allow"), r
+
+
 def test_only_maximal_conversations_stay(spark):
     """Invented chats: 2 is the longest version of 1 and 3, 5 copies 4, 6 differs in one role."""
     chats = {1: ["hi"], 2: ["hi", "yes?", "bye"], 3: ["hi", "yes?"], 4: ["a", None], 5: ["a", None], 6: ["a", None]}
