@@ -6,6 +6,10 @@ given by the smallest k-gram hash inside it, so neighbouring windows mostly
 travel together as one run, and each block holds the first occurrence of a
 window among a few hundred documents only. The first occurrence in a bucket is
 the first in the corpus; all others are marked for removal.
+
+A short line shared by many documents draws the windows around it into one
+bucket, though they differ. Buckets that grow too large this way are split by the
+hash of the whole window, which keeps equal windows together.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ WINDOW = 20
 KGRAM = 10
 BLOCK_BYTES = 2 << 20     # text hashed at a time
 BUCKET_BYTES = 8 << 20    # text per bucket of the exchange
+BYTES_PER_WINDOW = 3      # a bucket with more windows than this allows is split
 
 WORD_BASE, GRAM_BASE, WINDOW_BASE = (np.uint64(x) for x in (
     0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -83,15 +88,15 @@ def _places(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.unique(doc_ids, return_inverse=True)[1].astype(np.int64) << 32 | starts
 
 
-def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int):
-    """The windows of some documents as one row per bucket (see ``_EXCHANGE``)."""
+def _block_windows(doc_ids: np.ndarray, texts: list[bytes], buckets: int):
+    """Every window of some documents: word position, document, start in it, hash, bucket, and whether it came before."""
     raw = b"\n".join(texts)
     begins, ends = word_spans(raw)
     codes = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
     doc = np.searchsorted(offsets, begins, side="right") - 1
     if len(doc) < WINDOW:
-        return
+        return None
     words = _runs_hashed(codes, begins, ends, WORD_BASE)
     at = np.arange(len(words) - WINDOW + 1)
     grams = np.arange(len(words) - KGRAM + 1)
@@ -101,7 +106,33 @@ def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], b
     hashes = _runs_hashed(words, at, at + WINDOW, WINDOW_BASE)
     bucket, doc_at = (smallest[at] % np.uint64(buckets)).astype(np.int64), doc[at]
     starts = at - np.searchsorted(doc, doc_at)
-    seen = _later(hashes, _places(doc_ids[doc_at], starts))
+    return at, doc_at, starts, hashes, bucket, _later(hashes, _places(doc_ids[doc_at], starts))
+
+
+def _block_sizes(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int):
+    """(bucket, number of windows to compare there) for some documents."""
+    if windows := _block_windows(doc_ids, texts, buckets):
+        *_, bucket, seen = windows
+        yield from zip(*(x.tolist() for x in np.unique(bucket[~seen], return_counts=True)))
+
+
+def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int, parts: dict[int, int]):
+    """The windows of some documents as one row per bucket (see ``_EXCHANGE``).
+
+    ``parts`` tells into how many each oversized bucket is split; the new ones
+    are numbered from ``buckets`` on.
+    """
+    windows = _block_windows(doc_ids, texts, buckets)
+    if windows is None:
+        return
+    at, doc_at, starts, hashes, bucket, seen = windows
+    count, offset = np.ones(buckets, np.uint64), np.arange(buckets)
+    for b, n in parts.items():
+        count[b], offset[b], buckets = n, buckets, buckets + n
+    bucket = offset[bucket] + ((hashes >> np.uint64(24)) % count[bucket]).astype(np.int64)
+    # known repeats need no comparison, so they are dealt out by document
+    bucket = np.where(seen, (_mix(doc_ids.astype(np.uint64) + np.arange(len(doc_ids), dtype=np.uint64))
+                             % np.uint64(buckets)).astype(np.int64)[doc_at], bucket)
     runs = _runs(at - np.arange(len(at)), doc_at, bucket, seen)
     order = np.argsort(bucket[runs], kind="stable")
     lengths = _lengths(runs, len(at))
@@ -121,11 +152,13 @@ def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], b
 # 7 of their 8 bytes, which is plenty to tell the windows of one bucket apart.
 _EXCHANGE = ("bucket long, doc_ids binary, versions binary, starts binary, lengths binary, "
              "seen binary, hashes binary")
+_SIZES = "bucket long, windows long"
 _SPANS = "order_id long, version int, start int, length int"
 
 
-def _windows_by_bucket(buckets: int):
-    columns = [c.split()[0] for c in _EXCHANGE.split(", ")]
+def _by_block(rows_of, schema: str, *args):
+    """Apply ``rows_of(doc_ids, versions, texts, *args)`` to blocks of documents."""
+    columns = [c.split()[0] for c in schema.split(", ")]
 
     def hashed(batches):
         for batch in batches:
@@ -134,11 +167,21 @@ def _windows_by_bucket(buckets: int):
             ids, versions = batch["order_id"].to_numpy(np.int64), batch["version"].to_numpy(np.int32)
             blocks = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
             for part in np.split(np.arange(len(texts)), _runs(blocks)[1:]) if len(texts) else ():
-                rows = _block_rows(ids[part], versions[part], texts[part[0]:part[-1] + 1], buckets)
+                rows = rows_of(ids[part], versions[part], texts[part[0]:part[-1] + 1], *args)
                 yield pd.DataFrame(list(rows), columns=columns)
     return hashed
 
 
+def windows_by_bucket(texts: DataFrame) -> DataFrame:
+    """The windows of all texts (order_id, version, text) in buckets of limited size, see ``_EXCHANGE``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, most = 1 + size // BUCKET_BYTES, BUCKET_BYTES // BYTES_PER_WINDOW
+    sizes = (texts.mapInPandas(_by_block(_block_sizes, _SIZES, buckets), _SIZES)
+             .groupBy("bucket").agg(F.sum("windows").alias("windows")).filter(F.col("windows") > most))
+    parts = {r["bucket"]: 1 + r["windows"] // most for r in sizes.collect()}
+    return texts.mapInPandas(_by_block(_block_rows, _EXCHANGE, buckets, parts), _EXCHANGE)
+
+
 def _repeats_in_bucket(blocks: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows that are not the first of their kind: document, start, length."""
     column = lambda name, kind: np.frombuffer(b"".join(blocks[name]), kind)
@@ -170,9 +213,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     """
     ordered = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order_id"), F.hash("text").alias("version"),
                           F.struct(*docs.columns).alias("row"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = (ordered.select("order_id", "version", "row.text").filter("text IS NOT NULL")
-             .mapInPandas(_windows_by_bucket(1 + size // BUCKET_BYTES), _EXCHANGE)
+    spans = (windows_by_bucket(ordered.select("order_id", "version", "row.text").filter("text IS NOT NULL"))
              .groupBy("bucket").applyInPandas(_repeats_in_bucket, _SPANS)
              .groupBy("order_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("repeats")))
     return ordered.join(spans, ["order_id", "version"], "left").select("row", "repeats")

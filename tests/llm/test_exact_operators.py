@@ -37,6 +37,19 @@ def test_repeated_passages(spark, documents, corpus, monkeypatch):
     assert assert_removed > 500
 
 
+def test_a_common_short_line_does_not_fill_one_bucket(spark, monkeypatch):
+    """Windows around a shared line of 19 words differ, but most have their smallest k-gram in it."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 30_000)
+    line = " ".join(f"line{i}" for i in range(19))
+    own = lambda doc, side: " ".join(f"{side}{doc}x{i}" for i in range(12))
+    rows = [(i, 0, f"{own(i, 'a')} {line} {own(i, 'b')}") for i in range(3000)]
+    texts = spark.createDataFrame(rows, "order_id long, version int, text string")
+    sizes = [r["n"] for r in substring_dedup.windows_by_bucket(texts).groupBy("bucket").agg(
+        (F.sum(F.octet_length("hashes")) / 7).alias("n")).collect()]
+    assert sum(sizes) == 3000 * (12 + 19 + 12 - 19)
+    assert max(sizes) < 12_000
+
+
 def test_removal_keeps_clean_rows_and_columns(documents):
     passage = " ".join(f"w{i}" for i in range(25))
     rows = {r["doc_id"]: r for r in substring_dedup.remove_repeats(
