@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatesift.llm import (
-    conversations, decontamination, licenses, packing, quality_rules, simhash,
-    substring_dedup, token_counts, toxicity, url_filters,
+    clustering, conversations, decontamination, licenses, main_text, packing, quality_rules,
+    simhash, substring_dedup, token_counts, toxicity, url_filters,
 )
 
 HOLD_OUT_FOLDS = 5
@@ -93,3 +93,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest version of each logged conversation as a training text."""
     return conversations.render_chat(conversations.maximal_conversations(read(spark, data_dir, "conversations")))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for each embedding."""
+    return clustering.cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")

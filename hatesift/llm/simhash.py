@@ -178,11 +178,14 @@ def first_of_groups(docs: DataFrame) -> DataFrame:
     It is the one with the smallest doc_id. A group without ids keeps one
     document too, and of a row that repeats exactly one stays.
     """
-    first = stored(near_duplicate_groups(docs).filter("doc_id <=> component_id")
-                   .groupBy("component", "component_id")
-                   .agg(F.min("content").alias("content"), F.count(F.lit(1)).alias("n"))
-                   .select(F.struct(F.col("component_id").alias("id"), "content").alias("key"), "n"))
+    groups = stored(near_duplicate_groups(docs).withColumn("key", F.struct(F.col("doc_id").alias("id"), "content")))
+    first = stored(groups.filter("doc_id <=> component_id").groupBy("component", "component_id")
+                   .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n")).select("key", "n"))
+    repeated = first.filter("n > 1").select("key")
+    # most documents stay, so only the keys of the others are sent around
+    others = groups.select("key").join(first, "key", "left_anti").distinct().unionByName(repeated)
     rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
-    single = rows.join(first.filter("n = 1"), "key", "left_semi")
-    repeated = rows.join(first.filter("n > 1"), "key", "left_semi").dropDuplicates(["key"])
-    return single.unionByName(repeated).select("row.*")
+    kept = rows.join(broadcast_if_small(stored(others)), "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -18,14 +18,14 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hatesift.llm.common import stored
-
 WINDOW = 20
 KGRAM = 10
-BLOCK_BYTES = 2 << 20     # text hashed at a time
+BLOCK_BYTES = 1 << 20     # text hashed at a time
 BUCKET_BYTES = 8 << 20    # text per bucket of the exchange
 BYTES_PER_WINDOW = 3      # a bucket with more windows than this allows is split
 
@@ -83,12 +83,16 @@ def _later(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
     return later
 
 
-def _places(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A number that orders windows by document, then by start."""
-    return np.unique(doc_ids, return_inverse=True)[1].astype(np.int64) << 32 | starts
+def _ranks(doc_ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    """The place of each document in the order of the corpus, shifted to leave room for word positions."""
+    order = np.lexsort((versions, doc_ids))
+    starts = _runs(doc_ids[order], versions[order])
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.repeat(np.arange(len(starts)), _lengths(starts, len(order)))
+    return ranks << 32
 
 
-def _block_windows(doc_ids: np.ndarray, texts: list[bytes], buckets: int):
+def _block_windows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int):
     """Every window of some documents: word position, document, start in it, hash, bucket, and whether it came before."""
     raw = b"\n".join(texts)
     begins, ends = word_spans(raw)
@@ -106,30 +110,29 @@ def _block_windows(doc_ids: np.ndarray, texts: list[bytes], buckets: int):
     hashes = _runs_hashed(words, at, at + WINDOW, WINDOW_BASE)
     bucket, doc_at = (smallest[at] % np.uint64(buckets)).astype(np.int64), doc[at]
     starts = at - np.searchsorted(doc, doc_at)
-    return at, doc_at, starts, hashes, bucket, _later(hashes, _places(doc_ids[doc_at], starts))
+    return at, doc_at, starts, hashes, bucket, _later(hashes, _ranks(doc_ids, versions)[doc_at] | starts)
 
 
 def _block_sizes(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int):
     """(bucket, number of windows to compare there) for some documents."""
-    if windows := _block_windows(doc_ids, texts, buckets):
+    if windows := _block_windows(doc_ids, versions, texts, buckets):
         *_, bucket, seen = windows
         yield from zip(*(x.tolist() for x in np.unique(bucket[~seen], return_counts=True)))
 
 
-def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int, parts: dict[int, int]):
+def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], buckets: int,
+                parts: dict[int, tuple[int, int]]):
     """The windows of some documents as one row per bucket (see ``_EXCHANGE``).
 
-    ``parts`` tells into how many each oversized bucket is split; the new ones
-    are numbered from ``buckets`` on.
+    ``parts`` gives the first and the number of the buckets that replace an oversized one.
     """
-    windows = _block_windows(doc_ids, texts, buckets)
+    windows = _block_windows(doc_ids, versions, texts, buckets)
     if windows is None:
         return
     at, doc_at, starts, hashes, bucket, seen = windows
-    count, offset = np.ones(buckets, np.uint64), np.arange(buckets)
-    for b, n in parts.items():
-        count[b], offset[b], buckets = n, buckets, buckets + n
-    bucket = offset[bucket] + ((hashes >> np.uint64(24)) % count[bucket]).astype(np.int64)
+    for b in parts.keys() & np.unique(bucket).tolist():
+        split, (first, n) = bucket == b, parts[b]
+        bucket[split] = first + ((hashes[split] >> np.uint64(24)) % np.uint64(n)).astype(np.int64)
     # known repeats need no comparison, so they are dealt out by document
     bucket = np.where(seen, (_mix(doc_ids.astype(np.uint64) + np.arange(len(doc_ids), dtype=np.uint64))
                              % np.uint64(buckets)).astype(np.int64)[doc_at], bucket)
@@ -138,10 +141,10 @@ def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], b
     lengths = _lengths(runs, len(at))
     by_window = np.argsort(bucket, kind="stable")
     by_window = by_window[~seen[by_window]]
-    cuts = np.searchsorted(bucket[by_window], np.arange(buckets + 1))
+    sorted_buckets = bucket[by_window]
     for group in np.split(order, _runs(bucket[runs[order]])[1:]) if len(order) else ():
         first, b = runs[group], int(bucket[runs[group[0]]])
-        own = hashes[by_window[cuts[b]:cuts[b + 1]]]
+        own = hashes[by_window[slice(*np.searchsorted(sorted_buckets, (b, b + 1)))]]
         yield (b, doc_ids[doc_at[first]].tobytes(), versions[doc_at[first]].tobytes(),
                starts[first].astype(np.int32).tobytes(), lengths[group].astype(np.int32).tobytes(),
                seen[first].tobytes(), own.view(np.uint8).reshape(-1, 8)[:, :7].tobytes())
@@ -150,25 +153,35 @@ def _block_rows(doc_ids: np.ndarray, versions: np.ndarray, texts: list[bytes], b
 # Runs of neighbouring windows, column by column: document, start and length, and
 # whether all are known to be repeats. The hashes of the other windows follow with
 # 7 of their 8 bytes, which is plenty to tell the windows of one bucket apart.
-_EXCHANGE = ("bucket long, doc_ids binary, versions binary, starts binary, lengths binary, "
-             "seen binary, hashes binary")
-_SIZES = "bucket long, windows long"
-_SPANS = "order_id long, version int, start int, length int"
+_EXCHANGE = pa.schema([("bucket", pa.int64()), *(
+    (name, pa.binary()) for name in ("doc_ids", "versions", "starts", "lengths", "seen", "hashes"))])
+_SIZES = pa.schema([("bucket", pa.int64()), ("windows", pa.int64())])
+_SPANS = "order_id long, version long, start int, length int"
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'binary'}" for f in schema)
 
 
-def _by_block(rows_of, schema: str, *args):
-    """Apply ``rows_of(doc_ids, versions, texts, *args)`` to blocks of documents."""
-    columns = [c.split()[0] for c in schema.split(", ")]
+def _blocks(sizes: np.ndarray) -> np.ndarray:
+    """Where to cut documents of the given sizes into blocks of about ``BLOCK_BYTES``."""
+    return np.append(_runs(np.cumsum(sizes) // BLOCK_BYTES), len(sizes))
 
+
+def _by_block(rows_of, schema: pa.Schema, *args):
+    """Apply ``rows_of(doc_ids, versions, texts, *args)`` to blocks of documents.
+
+    Texts stay in Arrow's own buffers until their block's turn.
+    """
     def hashed(batches):
         for batch in batches:
-            batch = batch.sort_values("order_id", kind="stable")
-            texts = [t.encode("utf-8") for t in batch["text"]]
-            ids, versions = batch["order_id"].to_numpy(np.int64), batch["version"].to_numpy(np.int32)
-            blocks = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
-            for part in np.split(np.arange(len(texts)), _runs(blocks)[1:]) if len(texts) else ():
-                rows = rows_of(ids[part], versions[part], texts[part[0]:part[-1] + 1], *args)
-                yield pd.DataFrame(list(rows), columns=columns)
+            texts = batch.column("text").cast(pa.binary())
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("order_id", "version"))
+            cuts = _blocks(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else ()
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                rows = list(zip(*rows_of(ids[a:b], versions[a:b], texts[a:b].to_pylist(), *args)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(rows, schema)], schema=schema)
     return hashed
 
 
@@ -176,16 +189,19 @@ def windows_by_bucket(texts: DataFrame) -> DataFrame:
     """The windows of all texts (order_id, version, text) in buckets of limited size, see ``_EXCHANGE``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, most = 1 + size // BUCKET_BYTES, BUCKET_BYTES // BYTES_PER_WINDOW
-    sizes = (texts.mapInPandas(_by_block(_block_sizes, _SIZES, buckets), _SIZES)
+    sizes = (texts.mapInArrow(_by_block(_block_sizes, _SIZES, buckets), _ddl(_SIZES))
              .groupBy("bucket").agg(F.sum("windows").alias("windows")).filter(F.col("windows") > most))
-    parts = {r["bucket"]: 1 + r["windows"] // most for r in sizes.collect()}
-    return texts.mapInPandas(_by_block(_block_rows, _EXCHANGE, buckets, parts), _EXCHANGE)
+    parts, total = {}, buckets
+    for r in sizes.collect():
+        parts[r["bucket"]] = total, 1 + r["windows"] // most
+        total += parts[r["bucket"]][1]
+    return texts.mapInArrow(_by_block(_block_rows, _EXCHANGE, buckets, parts), _ddl(_EXCHANGE))
 
 
 def _repeats_in_bucket(blocks: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows that are not the first of their kind: document, start, length."""
     column = lambda name, kind: np.frombuffer(b"".join(blocks[name]), kind)
-    ids, versions = column("doc_ids", np.int64), column("versions", np.int32)
+    ids, versions = column("doc_ids", np.int64), column("versions", np.int64)
     starts, lengths = column("starts", np.int32), column("lengths", np.int32)
     seen = column("seen", np.bool_)
     fresh = np.flatnonzero(~seen)
@@ -194,7 +210,7 @@ def _repeats_in_bucket(blocks: pd.DataFrame) -> pd.DataFrame:
     at = starts[run] + np.arange(len(run)) - np.repeat(before, lengths[fresh])
     raw = np.zeros((len(run), 8), np.uint8)
     raw[:, :7] = column("hashes", np.uint8).reshape(-1, 7)
-    later = np.flatnonzero(_later(raw.view(np.uint64).ravel(), _places(ids[run], at)))
+    later = np.flatnonzero(_later(raw.view(np.uint64).ravel(), _ranks(ids, versions)[run] | at))
     first = _runs(later - np.arange(len(later)), run[later])
     owner = run[later[first]]
     return pd.DataFrame({
@@ -207,11 +223,12 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     """Each document as ``row``, with ``repeats``: runs (start, length) of 20-word windows that start earlier.
 
     Earlier means in a document with a smaller doc_id, or before in the same
-    text. Documents without an id come last. Rows that repeat an id don't
-    precede each other, so a repeated row keeps its text. Null texts have no
-    words. ``repeats`` is null where nothing repeats.
+    text. Documents without an id come last; they, and rows that share an id,
+    are ordered by a hash of the text. Rows equal in both don't precede each
+    other, so a repeated row keeps its text. Null texts have no words.
+    ``repeats`` is null where nothing repeats.
     """
-    ordered = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order_id"), F.hash("text").alias("version"),
+    ordered = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order_id"), F.xxhash64("text").alias("version"),
                           F.struct(*docs.columns).alias("row"))
     spans = (windows_by_bucket(ordered.select("order_id", "version", "row.text").filter("text IS NOT NULL"))
              .groupBy("bucket").applyInPandas(_repeats_in_bucket, _SPANS)
