@@ -1,9 +1,8 @@
 """Ingesting the landed JSON Lines feed into the corpus.
 
-Every landed line is parsed once, by Spark's strict variant parser, and its
-fields are checked against the declared JSON types. A line is *corrupt* when it
-is not exactly one JSON object (one that names a field twice is none), when a
-field holds the wrong JSON type (a string vote, say), or when ``created_at`` is
+Every landed line is parsed by Spark's JSON reader, and its fields are checked
+against the declared JSON types. A line is *corrupt* when it is not exactly one
+JSON object (one that names a post field twice is none), when a post field holds the wrong JSON type (a string vote, say), or when ``created_at`` is
 not an ISO-8601 UTC time. A corrupt line keeps its position and gets all-null
 fields, so nothing fails the job.
 
@@ -29,6 +28,7 @@ from hatesift.functions.labels import has_three_valid_votes, majority_label
 
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
 BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"  # any Unicode white space
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 POSITION = ["file_name", "line_no"]
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
 POST_COLUMNS = schemas.POST_COLUMNS
@@ -44,29 +44,34 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
     The line is parsed as the first element of an array that ends with the
     line's own hash. If that hash is the second element, the line was exactly
-    one JSON value, with nothing after it.
+    one JSON value, with nothing after it. Post fields are kept as variants, which
+    know their JSON type; other fields are skipped, whatever they hold.
     """
     text = F.col(line)
     seal = F.xxhash64(text)
-    parsed = df.select("*", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))).alias("_json"),
-                       seal.alias("_seal"))
-
-    def json_type(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get("_json", path, "variant"))
+    row = ", ".join([*(f"{name}: variant" for name in POST_COLUMNS), "_seal: bigint"])
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = df.select("*", F.from_json(sealed, f"array<struct<{row}>>", STRICT_JSON).alias("_json"), seal.alias("_seal"))
+    post = F.get("_json", F.lit(0))
 
     def value(name: str, kind: str) -> Column:
-        return F.try_variant_get("_json", f"$[0].{name}", kind)
+        return F.try_variant_get(post[name], "$", kind)
 
-    complete = (json_type("$[0]").startswith("OBJECT")
-                & (F.try_variant_get("_json", "$[1]", "bigint") == F.col("_seal")))
-    typed = [F.coalesce(json_type(f"$[0].{name}").rlike(f"^({allowed}|VOID)$"), F.lit(True))
+    keys = F.json_object_keys(line)
+    known = F.array_compact(F.transform(keys, lambda key: F.when(key.isin(POST_COLUMNS), key)))
+    once = (F.size(keys) == F.size(F.array_distinct(keys))) | (F.size(known) == F.size(F.array_distinct(known)))
+    complete = ((F.size("_json") == 2) & post.isNotNull() & (F.get("_json", F.lit(1))["_seal"] == F.col("_seal")) & once)
+    typed = [F.coalesce(F.schema_of_variant(post[name]).rlike(f"^({allowed}|VOID)$"), F.lit(True))
              for name, allowed in schemas.FEED_JSON_TYPES.items()]
     created = value("created_at", "string")
     instant = F.try_to_timestamp(created)
     is_time = created.isNull() | (created.rlike(ISO_UTC_PATTERN) & instant.isNotNull())
     valid = F.coalesce(reduce(Column.__and__, [complete, *typed, is_time]), F.lit(False))
-    fields = [(instant if f.name == "created_at" else value(f.name, f.dataType.simpleString())).alias(f.name)
-              for f in schemas.POST_FIELDS]
+    # a number as id keeps all its digits only if it is read as text from the start
+    digits = F.from_json(text, "id string", STRICT_JSON)["id"]
+    special = {"created_at": instant,
+               "id": F.when(F.schema_of_variant(post["id"]).isin("STRING", "VOID"), value("id", "string")).otherwise(digits)}
+    fields = [special.get(f.name, value(f.name, f.dataType.simpleString())).alias(f.name) for f in schemas.POST_FIELDS]
     flagged = parsed.select(*df.columns, (~valid).alias("corrupt"), F.when(valid, F.struct(*fields)).alias("_post"))
     return flagged.select(*df.columns, "corrupt", *[F.col("_post")[name].alias(name) for name in POST_COLUMNS])
 

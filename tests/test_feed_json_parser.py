@@ -78,6 +78,8 @@ SOUND_LINES = {
     '{"id":12,"labels":[0,null,1],"labels_str":[],"unknown":{"a":[1]}}': "12",
     ' {"id":"a","labels":[],"created_at":"2018-01-02T03:04:05Z"} ': "a",
     '{"id":null,"labels":null}': None, "{}": None,
+    '{"id":"b","x":1,"x":2}': "b", '{"id":"c","x":{"y":1,"y":[2]}}': "c",
+    '{"id":' + "1234567890" * 5 + "}": "1234567890" * 5, '{"id":-7}': "-7", '{"id":1.0}': "1.0",
 }
 
 
