@@ -54,3 +54,8 @@ def normalized_text(text) -> Column:
     """Lower-cased text with white-space runs made one space and the ends trimmed."""
     squeezed = F.regexp_replace(F.lower(_col(text)), r"\s+", " ")
     return F.regexp_replace(squeezed, r"^ | $", "")
+
+
+def folded_text(text) -> Column:
+    """As ``normalized_text``, with every kind of Unicode white space."""
+    return F.btrim(F.regexp_replace(F.lower(_col(text)), r"(?U)\s+", " "))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hatesift.functions.labels import majority_label
+from hatesift.functions.text import folded_text
+from hatesift.operators.components import shared_key_groups
 from hatesift.session import new_run_dir
 
 
@@ -73,3 +75,23 @@ def labelled_split_records(posts: DataFrame, manifest: DataFrame, split_ids: Dat
     """Split posts with the binary majority-vote ``label`` added (null labels kept)."""
     return (split_records(posts, manifest, split_ids, splits)
             .withColumn("label", majority_label("labels")))
+
+
+def without_leaks(posts: DataFrame, manifest: DataFrame, split_ids: DataFrame,
+                  splits=("test", "val", "train")) -> DataFrame:
+    """(id, split) for each eligible id of a post, with all ids that share a text in one split.
+
+    Ids are grouped by the normalised texts of all their versions, directly or
+    through others. A group goes to the first of ``splits`` that any of its ids
+    is eligible in, so nothing leaves the test split.
+    """
+    place = F.array_position(F.array(*map(F.lit, splits)), F.col("split"))
+    listed = (eligible_keys(manifest, split_ids, splits).groupBy("id").agg(F.min(place).alias("place"))
+              .join(posts.select("id").distinct(), "id", "left_semi"))
+    texts = (posts.select("id", F.md5(folded_text("tweet_text")).alias("key"))
+             .join(listed.select("id"), "id", "left_semi"))
+    grouped = (listed.join(shared_key_groups(texts), "id", "left")
+               .withColumn("member_of", F.coalesce("member_of", "id")))
+    best = grouped.groupBy("member_of").agg(F.min("place").alias("place"))
+    return grouped.select("id", "member_of").join(best, "member_of").select(
+        "id", F.element_at(F.array(*map(F.lit, splits)), F.col("place").cast("int")).alias("split"))

@@ -360,10 +360,13 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_text_model(spark: SparkSession, data_dir: str, path: str, classifier=None) -> PipelineModel:
-    """Fit the full text pipeline (tokenize, hash, IDF, classifier) on train and save it."""
-    train = (labelled_rows(spark, data_dir, ["train"]).filter(F.col("label").isNotNull())
-             .select("id", "tweet_text", "label"))
-    model = models.fit(models.text_pipeline(classifier or models.naive_bayes()), train)
+    """Fit the full text pipeline (tokenize, hash, IDF, classifier) on train and save it.
+
+    The split join and tokenizing run once: the fits read the written token counts.
+    """
+    train = split_counts(spark, data_dir, new_run_dir(spark, "fit_text_model"), ("train",))["train"]
+    fitted = models.fit(models.weighted_pipeline(classifier or models.naive_bayes()), train)
+    model = PipelineModel([*fx.count_stages(), *fitted.stages])
     model.write().save(path)
     return model
 
