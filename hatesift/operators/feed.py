@@ -169,29 +169,35 @@ def corpus_versions(posts: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.max(F.struct(*POST_COLUMNS)).alias("base")))
 
 
+def as_corpus(posts: DataFrame) -> DataFrame:
+    """Posts as rows of the merged corpus: one per id, with ``source`` 'corpus' and no ``updated_at``."""
+    return corpus_versions(posts).select("id", *(F.col(f"base.{c}").alias(c) for c in POST_COLUMNS if c != "id"),
+                                         F.lit("corpus").alias("source"), F.lit(None).cast("timestamp").alias("updated_at"))
+
+
+def apply_latest(corpus: DataFrame, latest: DataFrame) -> DataFrame:
+    """A merged corpus with each id's latest feed record (see ``latest_records``) replacing its row.
+
+    A feed record with no created_at keeps the one it replaces.
+    """
+    changed = latest.select("id", F.struct("rec", "created_at", "updated_at").alias("new"))
+    from_feed, cols = F.col("new").isNotNull(), [F.col("id")]
+    for name in POST_COLUMNS:
+        if name == "created_at":
+            cols.append(F.coalesce("new.created_at", "created_at").alias(name))
+        elif name != "id":
+            cols.append(F.when(from_feed, F.col(f"new.rec.{name}")).otherwise(F.col(name)).alias(name))
+    return corpus.join(changed, "id", "full_outer").select(
+        *cols, F.when(from_feed, F.lit("feed")).otherwise(F.col("source")).alias("source"),
+        F.coalesce("new.updated_at", "updated_at").alias("updated_at"))
+
+
 def merge_latest(posts: DataFrame, latest: DataFrame) -> DataFrame:
     """The corpus with each id's latest feed record replacing its row.
 
-    A feed record with no created_at keeps the one it replaces. Every output
-    row carries ``source`` ('feed' or 'corpus') and ``updated_at``.
+    Every output row carries ``source`` ('feed' or 'corpus') and ``updated_at``.
     """
-    base = corpus_versions(posts)
-    joined = base.join(latest, "id", "full_outer")
-    from_feed = F.col("rec").isNotNull()
-    cols = []
-    for name in POST_COLUMNS:
-        if name == "id":
-            cols.append(F.col("id"))
-        elif name == "created_at":
-            cols.append(F.when(from_feed, F.coalesce(F.col("created_at"), F.col("base.created_at")))
-                        .otherwise(F.col("base.created_at")).alias("created_at"))
-        else:
-            cols.append(F.when(from_feed, F.col(f"rec.{name}"))
-                        .otherwise(F.col(f"base.{name}")).alias(name))
-    return joined.select(
-        *cols,
-        F.when(from_feed, F.lit("feed")).otherwise(F.lit("corpus")).alias("source"),
-        F.when(from_feed, F.col("updated_at")).alias("updated_at"))
+    return apply_latest(as_corpus(posts), latest)
 
 
 def upsert_feed(posts: DataFrame, feed: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ publications at once cannot both succeed.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hatesift.sources.tables import read_if_written
+
 POINTER = "number long, version string"
 
 
@@ -23,12 +24,7 @@ def save_version(model: PipelineModel, store: str, version: str) -> None:
 
 def publications(spark: SparkSession, store: str) -> DataFrame:
     """All publications so far (number, version); none for a new store."""
-    try:
-        return spark.read.schema(POINTER).option("recursiveFileLookup", "true").parquet(f"{store}/published")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], POINTER)
+    return read_if_written(spark, f"{store}/published", POINTER)
 
 
 def published_version(spark: SparkSession, store: str) -> str | None:

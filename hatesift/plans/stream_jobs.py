@@ -26,10 +26,17 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the corpus (quarantine plus latest record per id) and read the result."""
+    """Stream the feed into the corpus (quarantine plus latest record per id) and write the corpus table."""
     target = new_run_dir(spark, "stream_upsert")
     fs.start_upsert(_feed(spark, data_dir), target)
-    return fs.read_upserted_corpus(spark, load_inputs(spark, data_dir).posts, target)
+    return fs.write_corpus_snapshot(spark, load_inputs(spark, data_dir).posts, target)
+
+
+def publish_corpus_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a corpus that keeps one version per arrival day, and list the versions."""
+    target = new_run_dir(spark, "corpus_versions")
+    fs.start_versions(_feed(spark, data_dir), load_inputs(spark, data_dir).posts, target)
+    return fs.list_versions(spark, target)
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:

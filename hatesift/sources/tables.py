@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hatesift import schemas
@@ -68,3 +69,13 @@ def read_split_ids(spark: SparkSession, path: str) -> DataFrame:
 def read_vote_codes(spark: SparkSession, path: str) -> DataFrame:
     """The fixed table of annotation codes and their names."""
     return spark.read.schema(schemas.VOTE_CODES_SCHEMA).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table in any of the folders under ``path``; an empty one if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -15,7 +15,8 @@ Exactly-once output comes from two mechanisms:
   attempt per batch, so it is applied once and nothing is ever deleted.
 
 Reading a stateful output resolves the newest emitted row per key, the
-merge-on-read view of the table. Latest-record logic is the same ``max_by``
+merge-on-read view of the table. Snapshots of the merged corpus keep such reads
+short: they are written now and then, and only newer batches are merged. Latest-record logic is the same ``max_by``
 aggregation as the batch jobs, so a stream over the whole feed ends with the
 batch result, in whatever micro-batches it arrived. Records are never dropped
 for lateness: the per-id state is what makes late replacements count.
@@ -25,13 +26,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hatesift import schemas
 from hatesift.functions.labels import majority_label
 from hatesift.functions.time import utc_day
 from hatesift.operators import feed as fd
+from hatesift.sources.tables import read_if_written
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
@@ -91,16 +93,16 @@ def run_keyed_updates(updates: DataFrame, output: str, checkpoint: str,
     return _run(writer, every)
 
 
-def run_append(rows: DataFrame, output: str, checkpoint: str, every: str | None = None):
+def run_append(rows: DataFrame, output: str, checkpoint: str, every: str | None = None, partition_by: tuple = ()):
     """Run a stateless stream into an exactly-once Parquet file sink."""
-    writer = (rows.writeStream.outputMode("append").format("parquet")
+    writer = (rows.writeStream.outputMode("append").format("parquet").partitionBy(*partition_by)
               .option("checkpointLocation", checkpoint))
     return _run(writer, every, output)
 
 
-def newest_per_key(spark: SparkSession, path: str, key: list, order: list) -> DataFrame:
-    """The newest emitted row per key across all micro-batch folders."""
-    rows = read_batches(spark, path)
+def newest_per_key(spark: SparkSession, path: str, key: list, order: list, after: int = -1) -> DataFrame:
+    """The newest emitted row per key across the micro-batches later than ``after``."""
+    rows = read_batches(spark, path).filter(F.col(BATCH_COL) > after)
     payload = [c for c in rows.columns if c not in key and c != BATCH_COL]
     ordering = F.struct(*[F.col(c) for c in order], F.col(BATCH_COL))
     newest = rows.groupBy(*key).agg(F.max_by(F.struct(*payload), ordering).alias("r"))
@@ -118,10 +120,86 @@ def start_upsert(stream: DataFrame, target: str, every: str | None = None) -> li
                               f"{target}/_checkpoints/latest", every)]
 
 
+SNAPSHOTS = f"{BATCH_COL} long, folder string"
+
+
+def _newest_snapshot(spark: SparkSession, path: str):
+    """(last batch, folder) of the newest complete table under ``path``, or None."""
+    return read_if_written(spark, path + COMPLETE_SUFFIX, SNAPSHOTS).orderBy(F.desc(BATCH_COL), "folder").first()
+
+
+def _write_snapshot(table: DataFrame, path: str, last_batch: int) -> DataFrame:
+    """Write a table to a new folder under ``path``; it counts once it is complete."""
+    spark, folder = table.sparkSession, uuid.uuid4().hex
+    table.write.parquet(f"{path}/{folder}")
+    (spark.createDataFrame([(last_batch, folder)], SNAPSHOTS)
+     .coalesce(1).write.mode("append").parquet(path + COMPLETE_SUFFIX))
+    return spark.read.parquet(f"{path}/{folder}")
+
+
 def read_upserted_corpus(spark: SparkSession, posts: DataFrame, target: str) -> DataFrame:
-    """The corpus merged with the latest streamed record of every id."""
-    latest = newest_per_key(spark, f"{target}/latest", ["id"], ["updated_at"])
-    return fd.merge_latest(posts, latest)
+    """The corpus with the latest streamed record of every id.
+
+    It is the newest snapshot with the batches written since; without a
+    snapshot, ``posts`` with all batches.
+    """
+    snapshot = _newest_snapshot(spark, f"{target}/corpus")
+    corpus = spark.read.parquet(f"{target}/corpus/{snapshot['folder']}") if snapshot else fd.as_corpus(posts)
+    after = snapshot[BATCH_COL] if snapshot else -1
+    return fd.apply_latest(corpus, newest_per_key(spark, f"{target}/latest", ["id"], ["updated_at"], after))
+
+
+def write_corpus_snapshot(spark: SparkSession, posts: DataFrame, target: str) -> DataFrame:
+    """Write the corpus as it stands to a new table under ``target`` and return it.
+
+    Later reads and snapshots start from it and open only newer batches. A
+    snapshot counts once it is complete; one cut short by a stop is ignored.
+    Batches that end while it is written are left to the next one. Without new
+    batches the last snapshot is returned.
+    """
+    last = spark.read.parquet(f"{target}/latest{COMPLETE_SUFFIX}").agg(F.max(BATCH_COL)).first()[0]
+    snapshot = _newest_snapshot(spark, f"{target}/corpus")
+    if snapshot and snapshot[BATCH_COL] >= last:
+        return spark.read.parquet(f"{target}/corpus/{snapshot['folder']}")
+    return _write_snapshot(read_upserted_corpus(spark, posts, target), f"{target}/corpus", last)
+
+
+# --- daily versions ---------------------------------------------------------------
+
+def start_versions(stream: DataFrame, posts: DataFrame, target: str, every: str | None = None):
+    """Add the feed's valid records to a corpus with one lasting version per UTC day of arrival.
+
+    The posts that the corpus starts with are stored on the first start. Records
+    are stored by day and never rewritten, so later days leave earlier versions
+    as they are.
+    """
+    if _newest_snapshot(stream.sparkSession, f"{target}/first") is None:
+        _write_snapshot(posts.filter(F.col("id").isNotNull()), f"{target}/first", 0)
+    records = fd.valid_records(fd.scan_feed_lines(stream)).withColumn("version", utc_day("arrived_at"))
+    return run_append(records, f"{target}/records", f"{target}/_checkpoints/records", every, ("version",))
+
+
+def _first_posts(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(f"{target}/first/{_newest_snapshot(spark, f'{target}/first')['folder']}")
+
+
+def read_version(spark: SparkSession, target: str, day) -> DataFrame:
+    """The corpus at the end of a UTC day; only the records of that day and earlier ones are opened."""
+    records = spark.read.parquet(f"{target}/records").filter(F.col("version") <= F.lit(day).cast("date"))
+    return fd.merge_latest(_first_posts(spark, target), fd.latest_records(records))
+
+
+def list_versions(spark: SparkSession, target: str) -> DataFrame:
+    """(version, posts, added, replaced): per day the ids in the corpus, and how many were new or replaced."""
+    first = _first_posts(spark, target).select("id").distinct()
+    days = spark.read.parquet(f"{target}/records").select("id", "version").distinct()
+    new = (days.groupBy("id").agg(F.min("version").alias("version")).join(first, "id", "left_anti")
+           .groupBy("version").agg(F.count(F.lit(1)).alias("added")))
+    counted = days.groupBy("version").agg(F.count(F.lit(1)).alias("ids")).join(new, "version", "left").fillna(0, ["added"])
+    # one row per day, so one task can add them up
+    so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.select("version", (F.lit(first.count()) + F.sum("added").over(so_far)).alias("posts"), "added",
+                          (F.col("ids") - F.col("added")).alias("replaced"))
 
 
 # --- dedup ----------------------------------------------------------------------

@@ -159,3 +159,43 @@ def test_half_written_attempt_is_ignored(spark, scratch):
     spark.range(3).write.parquet(f"{out}/batch_id=0/attempt=0")
     feed_stream._epoch_writer(out)(spark.range(10), 0)
     assert feed_stream.read_batches(spark, out).count() == 10
+
+
+def test_corpus_snapshots_equal_the_batch_merge(spark, scratch):
+    posts = read_posts(spark, f"{data_root()}/odd/tweets.parquet")
+    tables = []
+
+    def run(stream, target):
+        fs.start_upsert(stream, target)
+        tables.append(fs.write_corpus_snapshot(spark, posts, target))
+
+    feed, target = _stream_in_stages(spark, scratch, run, data="odd")
+    want = fd.upsert_feed(posts, feed)
+    assert tables[0].exceptAll(want).count() > 0      # half of the feed had landed
+    assert tables[1].exceptAll(want).count() == 0 and tables[1].count() == want.count()
+    # a replayed batch changes nothing, and without new batches no table is written
+    _drop_last_commit(target)
+    run(fs.read_feed_stream(spark, f"{scratch}/inbox", file_glob="*.parquet"), target)
+    assert tables[2].inputFiles() == tables[1].inputFiles()
+    assert fs.read_upserted_corpus(spark, posts, target).exceptAll(want).count() == 0
+
+
+def test_daily_versions_last(spark, scratch):
+    posts = read_posts(spark, f"{data_root()}/sf0.001/tweets.parquet")
+    early = {}
+
+    def run(stream, target):
+        fs.start_versions(stream, posts, target)
+        if not early:
+            early.update({r["version"]: r for r in fs.list_versions(spark, target).collect()})
+
+    feed, target = _stream_in_stages(spark, scratch, run, data="sf0.001")
+    versions = fs.list_versions(spark, target).orderBy("version").collect()
+    assert versions[0]["posts"] - versions[0]["added"] == posts.select("id").dropna().distinct().count()
+    assert all(b["posts"] == a["posts"] + b["added"] for a, b in zip(versions, versions[1:]))
+    last_early = max(early)                           # its day may have gone on after the stop
+    assert all(v == early[v["version"]] for v in versions if v["version"] < last_early)
+    for v in versions[:: max(1, len(versions) // 3)]:
+        table = fs.read_version(spark, target, v["version"])
+        as_of = fd.snapshot_as_of(posts, feed, f"{v['version']}T23:59:59.999999")
+        assert table.count() == as_of.count() == v["posts"] and table.exceptAll(as_of).count() == 0
