@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatesift.operators import campaigns
+from hatesift.operators import bursts, campaigns
 from hatesift.operators.splits import without_leaks
 from hatesift.plans.common import load_inputs, write_table
 from hatesift.session import new_run_dir
@@ -31,3 +31,8 @@ def rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinated_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts and images that several accounts posted within ten minutes, each with its busiest ten minutes."""
     return campaigns.coordinated_contents(load_inputs(spark, data_dir).posts)
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag was suddenly used far more than usual, allowing for busy days."""
+    return bursts.hashtag_bursts(load_inputs(spark, data_dir).posts)
