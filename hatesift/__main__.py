@@ -12,10 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from hatesift.plans import classification, corpus_reports, feed_jobs, model_reports, stream_jobs
+from hatesift.plans import (
+    campaign_jobs, classification, corpus_reports, feed_jobs, file_jobs, model_reports, retraining, stream_jobs,
+)
 from hatesift.session import build_session
 
-MODULES = (classification, corpus_reports, feed_jobs, model_reports, stream_jobs)
+MODULES = (campaign_jobs, classification, corpus_reports, feed_jobs, file_jobs, model_reports, retraining, stream_jobs)
 # A job's second parameter: a folder of Parquet tables, or of corpus files.
 FOLDERS = ("data_dir", "base_dir")
 

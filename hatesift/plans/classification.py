@@ -273,27 +273,35 @@ def tune_on(parts: dict, parallelism: int = 16, fold_parallelism: int = tuning.N
     return table, model, model.transform(parts["test"])
 
 
-def classify_tweets_tuned_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default job: tune the neural network by cross-validation, score the test split."""
-    run_dir, table, _, scored = tune_mlp(spark, data_dir, "classify_tuned_mlp")
+def tuned_run(spark: SparkSession, data_dir: str) -> str:
+    """Tune the neural network and score the test split; returns the folder with all results.
+
+    It holds ``grid_scores``, the fitted ``model`` (from text to prediction),
+    ``probabilities`` (id, label, probability, prediction) and ``accuracy``.
+    Jobs that report on one tuned model take this folder instead of tuning again.
+    """
+    run_dir, table, model, scored = tune_mlp(spark, data_dir, "tuned_mlp")
     write_table(table, f"{run_dir}/grid_scores")
-    out, _ = _report_run(scored, run_dir)
-    return out
+    PipelineModel([*fx.count_stages(), *model.stages]).write().save(f"{run_dir}/model")
+    out = write_table(scored.select("id", "label", models.positive_probability().alias("probability"),
+                                    F.col("prediction").cast("double")), f"{run_dir}/probabilities")
+    write_table(metrics.accuracy_and_f1(out), f"{run_dir}/accuracy")
+    return run_dir
+
+
+def classify_tweets_tuned_mlp(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The default job: tune the neural network by cross-validation, score the test split."""
+    return mlp_test_probabilities(spark, data_dir, run_dir).drop("probability")
 
 
-def tuned_grid_scores_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_grid_scores_mlp(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Mean weighted F1 of each neural-network candidate over the folds, and the chosen one."""
-    run_dir, table, _, _ = tune_mlp(spark, data_dir, "tuned_grid_scores")
-    return write_table(table, f"{run_dir}/grid_scores")
+    return spark.read.parquet(f"{run_dir or tuned_run(spark, data_dir)}/grid_scores")
 
 
-def mlp_test_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def mlp_test_probabilities(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Class-1 probability and prediction of the tuned neural network for each test post."""
-    run_dir, _, _, scored = tune_mlp(spark, data_dir, "mlp_probabilities")
-    return write_table(scored.select("id", "label",
-                                     models.positive_probability().alias("probability"),
-                                     F.col("prediction").cast("double")),
-                       f"{run_dir}/probabilities")
+    return spark.read.parquet(f"{run_dir or tuned_run(spark, data_dir)}/probabilities")
 
 
 # --- comparisons, saved models, smoothing grid ------------------------------
