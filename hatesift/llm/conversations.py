@@ -2,24 +2,19 @@
 
 Chat logs often store a conversation again after every turn. A running hash
 over the turns names each prefix of a conversation; one whose full hash is a
-prefix of a longer conversation is a snapshot of it and is left out.
+prefix of a longer conversation is a snapshot of it and is left out. Each turn
+adds to the hash of the one before, so the work grows with the turns alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-START, END = "<|im_start|>", "<|im_end|>"
-
+from hatesift.llm.common import stored
+from hatesift.llm.prefix_trie import NODE, prefixes
 
-def _prefix_hashes(turns: str) -> Column:
-    """128-bit hash of each prefix of the turns, shortest first."""
-    return F.aggregate(
-        turns, F.array().cast("array<string>"),
-        lambda acc, t: F.concat(acc, F.array(F.md5(F.concat_ws(
-            "\x1f", F.coalesce(F.get(acc, F.size(acc) - 1), F.lit("")), F.coalesce(F.md5(t["role"]), F.lit("")),
-            F.coalesce(F.md5(t["text"]), F.lit("")))))))
+START, END = "<|im_start|>", "<|im_end|>"
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -27,16 +22,17 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations the smallest id stays and ``copies`` counts them.
     Turns are ordered by number, then role and text; a turn row that repeats
-    exactly counts once. Rows without a conv_id belong to no conversation and
-    are left out. Other columns are ignored.
+    exactly counts once, and a null role or text equals an empty one. Rows
+    without a conv_id belong to no conversation and are left out. Other columns
+    are ignored.
     """
-    whole = (turns.filter(F.col("conv_id").isNotNull()).groupBy("conv_id")
-             .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
-    hashed = whole.select("conv_id", _prefix_hashes("turns").alias("prefixes"))
-    full = hashed.groupBy(F.element_at("prefixes", -1).alias("hash")).agg(
-        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("copies"))
-    shorter = hashed.select(F.explode(F.slice("prefixes", F.lit(1), F.size("prefixes") - 1)).alias("hash")).distinct()
-    return whole.join(full.join(shorter, "hash", "left_anti").drop("hash"), "conv_id")
+    turns = turns.filter("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").distinct()
+    hashed = stored(prefixes(turns).select("conv_id", "rest", *NODE))
+    full = hashed.filter("rest = 0").groupBy(*NODE).agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("copies"))
+    longest = full.join(hashed.filter("rest > 0").select(*NODE).distinct(), NODE, "left_anti").drop(*NODE)
+    return (turns.join(longest, "conv_id").groupBy("conv_id", "copies")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+            .select("conv_id", "turns", "copies"))
 
 
 def render_chat(conversations: DataFrame) -> DataFrame:

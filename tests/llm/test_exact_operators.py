@@ -59,6 +59,15 @@ def test_removal_keeps_clean_rows_and_columns(documents):
     assert rows[5]["text"] == "clean \n text" and rows[3]["text"] is None and rows[2]["source"] == "made up"
 
 
+def test_texts_without_ids_are_told_apart(documents):
+    """Each of several texts without an id has its own runs; a shared passage stays in exactly one."""
+    passage = " ".join(f"w{i}" for i in range(30))
+    texts = [" ".join([f"own{i}x{j}" for j in range(5 * i)] + [passage]) for i in range(8)]
+    rows = substring_dedup.repeat_digests(documents([(None, t) for t in texts])).collect()
+    assert sorted(r["n_words"] for r in rows) == [30 + 5 * i for i in range(8)]
+    assert sorted(r["n_removed"] for r in rows) == [0] + [30] * 7
+
+
 def brute_fingerprint(text):
     words = WORD.findall(lower(text))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
