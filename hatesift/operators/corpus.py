@@ -9,7 +9,6 @@ survive skew (a viral image, a bot account, a burst day).
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -226,19 +225,18 @@ def approx_distinct_tokens(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_hashtag_heavy_hitters(posts: DataFrame, support: float = 0.005,
-                                 slack: float = 0.0005, max_items: int = 10000) -> DataFrame:
+                                 slack: float = 0.0005, max_items: int = MAX_SKETCH_ITEMS) -> DataFrame:
     """Hashtags in more than ``support`` of posts, from a frequent-items sketch.
 
     One aggregation pass counts posts and feeds every post's distinct tags to
-    ``approx_top_k`` (a mergeable frequent-items sketch of bounded size). The
-    sketch's error is a share of all tags, so it tracks ``max_items`` tags for
-    each tag of the average post. That keeps the error below ``slack`` of all
-    posts, and reporting every tracked tag above ``support - slack`` keeps each
-    true heavy hitter and no tag under ``support - 2 * slack``.
+    ``approx_top_k`` (a mergeable frequent-items sketch of bounded size, which
+    grows only as far as there are tags). Its error is a few millionths of all
+    tags, so it stays below ``slack`` of all posts as long as the average post
+    has fewer than about 100 tags. Reporting every tracked tag above
+    ``support - slack`` then keeps each true heavy hitter and no tag under
+    ``support - 2 * slack``.
     """
     tags = distinct_posts(posts).select(F.array_distinct(hashtags("tweet_text")).alias("tags"))
-    per_post = tags.agg(F.avg(F.greatest(F.size("tags"), F.lit(0)))).first()[0] or 0.0
-    max_items = min(MAX_SKETCH_ITEMS, math.ceil(max_items * max(1.0, per_post)))
     per_tag = tags.select(F.posexplode_outer("tags").alias("pos", "hashtag"))
     summary = per_tag.agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_posts"),

@@ -10,6 +10,7 @@ from hatesift.operators import models
 from hatesift.operators.ranking import running_totals
 from hatesift.plans import classification as cl
 from hatesift.plans import model_reports as mr
+from tests.test_naive_bayes_brute_force import counts_of
 
 
 def test_running_totals_equal_a_plain_loop(spark):
@@ -75,3 +76,22 @@ def test_naive_bayes_knows_both_classes_from_rows_of_one(spark, only):
     pi = model.stages[-1].pi.toArray()
     assert pi[only] == pytest.approx(np.log(21 / 22)) and pi[1 - only] == pytest.approx(np.log(1 / 22))
     assert {r["prediction"] for r in model.transform(rows).collect()} == {float(only)}
+
+
+def test_categories_equal_the_closed_form(spark, sf0001):
+    """Naive Bayes over the kinds of hate, recomputed in NumPy."""
+    posts = cl.labelled_rows(spark, sf0001, ("train", "test")).select("split", "id", "tweet_text", "labels").collect()
+    parts = {"train": [], "test": []}
+    for r in posts:
+        kinds = [k for k in range(6) if (r["labels"] or []).count(k) >= 2]
+        if kinds:
+            parts[r["split"]].append((r["id"], kinds[0], counts_of(r["tweet_text"])))
+    x, y = np.array([p[2] for p in parts["train"]]), np.array([p[1] for p in parts["train"]])
+    docs = (x > 0).sum(axis=0)
+    idf = np.where(docs >= fx.MIN_DOC_FREQ, np.log((len(x) + 1) / (docs + 1)), 0.0)
+    seen = sorted(set(y.tolist()))
+    sums = np.array([x[y == k].sum(axis=0) * idf for k in seen])
+    theta = np.log((sums + 1) / (sums.sum(axis=1, keepdims=True) + fx.NUM_FEATURES))
+    prior = np.log([(y == k).sum() + 1 for k in seen])
+    want = [(i, k, seen[int(np.argmax(prior + theta @ (idf * c)))]) for i, k, c in parts["test"]]
+    assert sorted(map(tuple, mr.classify_hate_category(spark, sf0001).collect())) == sorted(want)
