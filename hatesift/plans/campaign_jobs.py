@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatesift.operators import bursts, campaigns
+from hatesift.operators.influence import influence_scores, mention_links
 from hatesift.operators.splits import without_leaks
 from hatesift.plans.common import load_inputs, write_table
 from hatesift.session import new_run_dir
@@ -36,3 +37,8 @@ def coordinated_posting(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each hashtag was suddenly used far more than usual, allowing for busy days."""
     return bursts.hashtag_bursts(load_inputs(spark, data_dir).posts)
+
+
+def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by their standing in the network of who mentions whom."""
+    return influence_scores(mention_links(load_inputs(spark, data_dir).posts))
