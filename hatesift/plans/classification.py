@@ -49,10 +49,10 @@ def split_counts(spark: SparkSession, data_dir: str, run_dir: str,
     return write_counts(labelled_rows(spark, data_dir, splits), run_dir, splits, with_folds)
 
 
-def write_counts(rows: DataFrame, run_dir: str, splits=("train", "test"), with_folds: bool = False) -> dict:
-    """As ``split_counts``, for given split rows with their label."""
+def write_counts(rows: DataFrame, run_dir: str, splits=("train", "test"), with_folds: bool = False, more=()) -> dict:
+    """As ``split_counts``, for given split rows with their label; ``more`` names further columns to keep."""
     rows = (rows.filter(F.col("label").isNotNull())
-            .select("split", "id", "tweet_text", "tweet_url", "labels", "label"))
+            .select("split", "id", "tweet_text", "tweet_url", "labels", "label", *more))
     if with_folds:
         rows = tuning.fold_rows(rows)
     counted = fx.add_counts(rows).drop(fx.TOKENS_COL)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatesift.functions.text import account_from_url, normalized_text, tokens
-from hatesift.operators import corpus
+from hatesift.operators import corpus, reliability
 from hatesift.operators import features as fx
 from hatesift.operators.copies import numbered_copies
 from hatesift.operators.splits import (
@@ -115,6 +115,11 @@ def majority_vote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.majority_vote_labels(_posts(spark, data_dir))
 
 
+def vote_reliability_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's probability of hate, with votes weighed by how reliably annotators recognise each category."""
+    return reliability.hate_probabilities(_posts(spark, data_dir))
+
+
 def majority_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus row's majority vote code and its name."""
     src = load_inputs(spark, data_dir)

@@ -69,6 +69,13 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/scores")
 
 
+def stream_hate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, alerting to accounts whose hate posts pile up within days, and list the pile-ups."""
+    target = new_run_dir(spark, "stream_hate_alerts")
+    fs.start_alerts(_feed(spark, data_dir), target)
+    return fs.read_pile_ups(spark, target)
+
+
 # --- the results stated in SQL (DuckDB) -----------------------------------------
 # A stream over the whole feed ends with the batch result; these constants
 # state that result over views named after the tables.
@@ -117,3 +124,25 @@ SELECT f.file_name, f.line_no, f.id,
 FROM feed f
 LEFT JOIN feed_scores s0 ON s0.file_name = f.file_name AND s0.line_no = f.line_no AND s0.label = 0
 LEFT JOIN feed_scores s1 ON s1.file_name = f.file_name AND s1.line_no = f.line_no AND s1.label = 1"""
+
+STREAM_HATE_ALERTS_SQL = f"""
+WITH firsts AS (
+  SELECT id, created_at, arg_min({{'account': account, 'arrived_at': arrived_at, 'labels': labels}}, {_ORDER}) AS p
+  FROM (SELECT *, regexp_extract(tweet_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1) AS account
+        FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL)
+  WHERE account <> '' AND arrived_at <= created_at + INTERVAL 31 DAY GROUP BY ALL),
+hate AS (
+  SELECT id, created_at, p.account AS account, p.arrived_at AS arrived_at,
+         row_number() OVER (PARTITION BY p.account ORDER BY created_at, id) AS n,
+         lag(created_at) OVER (PARTITION BY p.account ORDER BY created_at, id) AS previous
+  FROM firsts WHERE {_LABEL_OF.format(v='p.labels')} = 1),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE previous IS NULL OR created_at > previous + INTERVAL 7 DAY)
+            OVER (PARTITION BY account ORDER BY n) AS run FROM hate),
+alerts AS (
+  SELECT b.account, b.run, min(greatest(a.arrived_at, b.arrived_at, c.arrived_at)) AS alerted_at
+  FROM runs b JOIN runs a ON a.account = b.account AND a.n < b.n AND b.created_at <= a.created_at + INTERVAL 7 DAY
+  JOIN runs c ON c.account = b.account AND c.n > b.n AND c.created_at <= b.created_at + INTERVAL 7 DAY GROUP BY ALL)
+SELECT account, min(created_at) AS first_post, max(created_at) AS last_post, count(*) AS posts,
+       any_value(alerted_at) AS alerted_at
+FROM runs JOIN alerts USING (account, run) GROUP BY account, run"""

@@ -33,6 +33,7 @@ from hatesift import schemas
 from hatesift.functions.labels import majority_label
 from hatesift.functions.time import utc_day
 from hatesift.operators import feed as fd
+from hatesift.operators import pile_ups as pu
 from hatesift.sources.tables import read_if_written
 
 BATCH_COL = "batch_id"
@@ -263,3 +264,41 @@ def start_scoring(stream: DataFrame, model, target: str, every: str | None = Non
     scored = model.transform(records).select(
         "file_name", "line_no", "id", F.col("prediction").cast("double"))
     return run_append(scored, f"{target}/scores", f"{target}/_checkpoints/scores", every)
+
+
+# --- alerts -----------------------------------------------------------------------
+
+def start_alerts(stream: DataFrame, target: str, every: str | None = None):
+    """Alert to accounts whose hate posts pile up, in the micro-batch that brings the third post.
+
+    Each batch is stored and compared with what is near it in time. A pile-up is
+    alerted to if there was none without the batch, so it is alerted to once,
+    however it grows. Three gaps around the batch hold every post that decides this.
+    """
+    posts, alerts = f"{target}/posts", f"{target}/alerts"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        _epoch_writer(posts)(batch, epoch_id)
+        stored = read_batches(batch.sparkSession, posts).filter(F.col(BATCH_COL) <= epoch_id)
+        new = stored.filter(F.col(BATCH_COL) == epoch_id)
+        start, end = new.agg(F.coalesce(F.min("at"), F.lit(0)), F.coalesce(F.max("at"), F.lit(0))).first()
+        near = (stored.filter(F.col("at").between(start - 3 * pu.GAP, end + 3 * pu.GAP))
+                .join(new.select("account").distinct(), "account", "left_semi"))
+        known = pu.pile_ups(near.filter(F.col(BATCH_COL) < epoch_id)).select(
+            F.col("account").alias("known_account"), F.col("first_post").alias("known_post"))
+        grown = F.expr("account = known_account AND known_post BETWEEN first_post AND last_post")
+        _epoch_writer(alerts)(pu.pile_ups(near).join(known, grown, "left_anti"), epoch_id)
+
+    writer = (pu.account_posts(fd.valid_records(fd.scan_feed_lines(stream))).writeStream
+              .foreachBatch(write).option("checkpointLocation", f"{target}/_checkpoints/posts"))
+    return _run(writer, every)
+
+
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts as they were sent: each pile-up as it stood in the batch that completed it."""
+    return read_batches(spark, f"{target}/alerts")
+
+
+def read_pile_ups(spark: SparkSession, target: str) -> DataFrame:
+    """All pile-ups as they stand now, late posts included."""
+    return pu.pile_ups(read_batches(spark, f"{target}/posts"))

@@ -69,6 +69,7 @@ CASES = {
     "stream_dedup_feed": (sj.stream_dedup_feed, sj.STREAM_DEDUP_FEED_SQL),
     "stream_daily_label_counts": (sj.stream_daily_label_counts, sj.STREAM_DAILY_LABEL_COUNTS_SQL),
     "stream_image_counts": (sj.stream_image_counts, sj.STREAM_IMAGE_COUNTS_SQL),
+    "stream_hate_alerts": (sj.stream_hate_alerts, sj.STREAM_HATE_ALERTS_SQL),
     "stream_score_feed": (sj.stream_score_feed, sj.STREAM_SCORE_FEED_SQL),
     "repartition_corpus_by_cores": (cr.repartition_corpus_by_cores,
                                     cr.REPARTITION_CORPUS_BY_CORES_SQL),

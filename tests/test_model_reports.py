@@ -3,7 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hatesift.operators import features as fx
 from hatesift.operators import models
@@ -95,3 +97,34 @@ def test_categories_equal_the_closed_form(spark, sf0001):
     prior = np.log([(y == k).sum() + 1 for k in seen])
     want = [(i, k, seen[int(np.argmax(prior + theta @ (idf * c)))]) for i, k, c in parts["test"]]
     assert sorted(map(tuple, mr.classify_hate_category(spark, sf0001).collect())) == sorted(want)
+
+
+def test_images_replace_the_class_priors(spark, sf0001):
+    judged = mr.classify_text_and_image(spark, sf0001).cache()
+    train = cl.labelled_rows(spark, sf0001, ["train"]).filter("label IS NOT NULL").select("img_url", "label").collect()
+    overall = (sum(r["label"] for r in train) + 1) / (len(train) + 2)
+    images = {}
+    for r in train:
+        images.setdefault(r["img_url"], []).append(r["label"])
+    images.pop(None, None)
+    priors = {r["label"]: r["log_prior"] for r in cl.naive_bayes_parameters(spark, sf0001).collect()}
+    links = {r["id"]: r["img_url"] for r in cl.labelled_rows(spark, sf0001, ["test"]).collect()}
+    want = []
+    for r in cl.score_test_split_naive_bayes(spark, sf0001).collect():
+        known, prediction = images.get(links[r["id"]]), r["prediction"]
+        if known:
+            rate = (sum(known) + overall) / (len(known) + 1)
+            prediction = float(r["score_1"] - priors[1] + np.log(rate) > r["score_0"] - priors[0] + np.log(1 - rate))
+        want.append((r["id"], r["label"], r["prediction"], prediction))
+    assert sorted(map(tuple, judged.collect())) == sorted(want)
+
+
+def test_only_trained_images_change_a_prediction(spark):
+    train = spark.createDataFrame([("bad", 1)] * 8 + [("good", 0)] * 8 + [(None, 1)] * 4, "img_url string, label int")
+    rows = [(image, Vectors.dense(scores), float(scores[1] > scores[0]))
+            for image in ("bad", "good", "new", None) for scores in ((-2.0, -2.5), (-2.5, -2.0), (-2.0, -2.0))]
+    scored = spark.createDataFrame(rows, StructType.fromDDL("img_url string").add("rawPrediction", VectorUDT()).add("prediction", "double"))
+    got = mr.with_image_scores(scored, train, np.log([8 / 20, 12 / 20])).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r["prediction"] == {"bad": 1.0, "good": 0.0}.get(r["img_url"], r["text_prediction"])
