@@ -9,6 +9,8 @@ from hatesift.functions.text import account_from_url, folded_text
 from hatesift.functions.time import utc_day
 
 SPAN = 10 * 60 * 1_000_000     # microseconds
+# Posts of the corpus per task that searches for spans; each becomes up to 20 narrow rows there.
+POSTS_PER_TASK = 50_000
 
 
 def daily_account_sketches(posts: DataFrame) -> DataFrame:
@@ -56,16 +58,18 @@ def coordinated_contents(posts: DataFrame, span: int = SPAN) -> DataFrame:
     after that account's post before it and reach the post itself. These begin
     within one stretch of time, so a running sum over the ends of all stretches
     gives the accounts of every span. Distinct ids are counted the same way.
-    Time is cut into slots of one span, so that a content posted all the time is
-    dealt over many tasks.
+    Time is cut into slots of one span, and posts are dealt by content and slot, so
+    that a content posted all the time is spread over many tasks.
     """
     contents = _contents(posts)
     key = ["kind", "content"]
     several = (contents.groupBy(*key).agg(F.min("account").alias("a"), F.max("account").alias("b"))
                .filter("a < b").select(*key))
     slot_of = F.floor(F.col("at") / span)
+    tasks = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-posts.count() // POSTS_PER_TASK))
     placed = (contents.join(several, key, "left_semi")
-              .withColumn("slot", F.explode(F.array(slot_of, slot_of - 1))))
+              .withColumn("slot", F.explode(F.array(slot_of, slot_of - 1)))
+              .repartition(tasks, *key, "slot"))  # the join leaves all slots of a content in one task
     earlier = lambda who: F.lag("at").over(Window.partitionBy(*key, "slot", who).orderBy("at"))
     placed = placed.withColumn("of_account", earlier("account")).withColumn("of_id", earlier("id"))
 

@@ -13,6 +13,7 @@ from hatesift import schemas
 from hatesift.operators import bursts, campaigns
 from hatesift.operators.components import shared_key_groups
 from hatesift.plans import campaign_jobs as cj
+from hatesift.sources.tables import read_posts
 
 START = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -144,3 +145,12 @@ def test_hashtag_bursts(spark):
     for (tag, a, b), r in got.items():
         assert r["posts"] == sum(c["#" + tag] for _, c in counts[a:b + 1]) and r["weight"] > math.log(60)
     assert bursts.hashtag_bursts(posts.limit(0)).count() == 0
+
+
+def test_one_content_is_dealt_by_time(spark, sf0001, monkeypatch):
+    """All posts of a much posted image must not meet in one task, also when the join before is a shuffle."""
+    monkeypatch.setattr(campaigns, "POSTS_PER_TASK", 10)
+    posts = read_posts(spark, f"{sf0001}/tweets.parquet")
+    plan = campaigns.coordinated_contents(posts)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\(kind#\d+, content#\d+, slot#\d+L?, (\d+)\)", plan)
+    assert dealt and int(dealt[1]) >= posts.count() / 10
