@@ -149,15 +149,15 @@ def _arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, fields=POST_COLUMNS) -> DataFrame:
     """Per post id, the latest valid record and the latest non-null created_at.
 
-    Output: id, rec (post fields), created_at (the last non-null one in
+    Output: id, rec (the given post fields), created_at (the last non-null one in
     arrival order), updated_at (the winning arrival time).
     """
     key = _arrival_key()
     return records.groupBy("id").agg(
-        F.max_by(F.struct(*POST_COLUMNS), key).alias("rec"),
+        F.max_by(F.struct(*fields), key).alias("rec"),
         F.max_by(F.col("created_at"),
                  F.when(F.col("created_at").isNotNull(), key)).alias("created_at"),
         F.max(key)["arrived_at"].alias("updated_at"))

@@ -13,7 +13,7 @@ from hatesift.operators import feed as fd
 from hatesift.operators import features as fx
 from hatesift.operators import metrics, models
 from hatesift.operators.model_store import publish, save_version
-from hatesift.plans.classification import split_counts
+from hatesift.plans.classification import labelled_rows, split_counts
 from hatesift.plans.common import load_inputs, write_table
 from hatesift.session import new_run_dir
 
@@ -50,7 +50,7 @@ def monthly_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 def newly_annotated(feed: DataFrame, split_ids: DataFrame) -> DataFrame:
     """(id, tweet_text, label) of the latest valid feed record of each id that no val or test list holds."""
     held_out = split_ids.filter(F.col("split").isin("val", "test")).select("id").distinct()
-    latest = fd.latest_records(fd.valid_records(fd.scan_feed_lines(feed)))
+    latest = fd.latest_records(fd.valid_records(fd.scan_feed_lines(feed)), ["tweet_text", "labels"])
     return (latest.join(held_out, "id", "left_anti")
             .select("id", "rec.tweet_text", majority_label("rec.labels").alias("label")))
 
@@ -63,18 +63,21 @@ def retrain_with_feed(spark: SparkSession, data_dir: str, store: str | None = No
     """
     src, run_dir = load_inputs(spark, data_dir), new_run_dir(spark, "retrain")
     store = store or f"{run_dir}/models"
-    counts = split_counts(spark, data_dir, run_dir, ("train", "val", "test"))
     new = write_table(fx.add_counts(newly_annotated(src.feed, src.split_ids)).select("id", "label", fx.COUNTS_COL),
                       f"{run_dir}/new_records")
-    current = counts["train"].select("id", "label", fx.COUNTS_COL)
-    training = {"current": current, "refreshed": current.join(new, "id", "left_anti").unionByName(new)}
+    # posts meet the new ids where they met the split lists, so that their counts need no shuffle of their own
+    rows = (labelled_rows(spark, data_dir).filter("label IS NOT NULL").select("split", "id", "tweet_text", "label")
+            .join(new.select("id", F.lit(True).alias("renewed")), "id", "left"))
+    counts = write_table(fx.add_counts(rows).drop("id", "tweet_text", fx.TOKENS_COL), f"{run_dir}/counts", partition_by=["split"])
+    train, val, test = (counts.filter(F.col("split") == s).select("label", fx.COUNTS_COL, "renewed") for s in ("train", "val", "test"))
+    training = {"current": train, "refreshed": train.filter("renewed IS NULL").drop("renewed").unionByName(new.drop("id"))}
 
     version = run_dir.rsplit("-", 1)[-1]
     reports = []
     for name, rows in training.items():
         model = models.fit(models.weighted_pipeline(models.naive_bayes()), rows)
         save_version(PipelineModel([*fx.count_stages(), *model.stages]), store, f"{version}-{name}")
-        on_val, on_test = (metrics.accuracy_and_f1(model.transform(part)).first() for part in (counts["val"], counts["test"]))
+        on_val, on_test = (metrics.accuracy_and_f1(model.transform(part)).first() for part in (val, test))
         reports.append([name, rows.count(), on_val["weighted_f1"], on_test["accuracy"]])
     better = None not in (reports[0][2], reports[1][2]) and reports[1][2] > reports[0][2]
     chosen = "refreshed" if better else "current"

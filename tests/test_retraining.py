@@ -113,3 +113,9 @@ def test_an_empty_store_has_nothing_to_load(spark, scratch):
     assert published_version(spark, scratch) is None
     with pytest.raises(ValueError, match="no model"):
         load_published(spark, scratch)
+
+
+def test_retraining_keeps_no_texts_beside_the_counts(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(retraining, "new_run_dir", lambda spark, job: f"{scratch}/{job}-1")
+    retraining.retrain_with_feed(spark, sf0001)
+    assert set(spark.read.parquet(f"{scratch}/retrain-1/counts").columns) == {"split", "label", "rawFeatures", "renewed"}
