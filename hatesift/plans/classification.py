@@ -30,6 +30,8 @@ from hatesift.session import new_run_dir
 from hatesift.sources import files
 
 SPLITS = ("train", "val", "test")
+# Training rows per partition; the neural network keeps 1.2 KB of each in memory.
+ROWS_PER_PARTITION = 100_000
 
 
 # --- shared steps -----------------------------------------------------------
@@ -66,11 +68,12 @@ def training_frame(rows: DataFrame) -> DataFrame:
     The written counts table may come back as a few large files; iterative
     optimisers run one task per partition per iteration, so the rows are
     dealt round-robin over the cluster's cores once and kept in memory (and
-    on disk when memory runs short) for all fits. Tables with more partitions
-    than that keep their number, so partitions don't grow with the data.
+    on disk when memory runs short) for all fits. Beyond ``ROWS_PER_PARTITION``
+    rows a core there are more partitions, so what one task reads stays bounded.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions())).persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = max(cores, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def model_input(rows: DataFrame) -> DataFrame:
