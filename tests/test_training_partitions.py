@@ -7,6 +7,7 @@ from hatesift.plans import classification as cl
 
 @pytest.mark.parametrize("job", [
     "compare_classifiers",
+    "train_mlp_model",
 ])
 def test_tasks_read_bounded_training_rows(spark, sf0001, monkeypatch, job):
     frames, make = [], cl.training_frame
