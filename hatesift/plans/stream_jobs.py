@@ -16,13 +16,14 @@ from hatesift.plans.classification import (
 from hatesift.plans.feed_jobs import CLASSIFIED_FEED_SQL
 from hatesift.plans.common import load_inputs
 from hatesift.session import new_run_dir
+from hatesift.sources.tables import DataPaths
 from hatesift.streaming import feed_stream as fs
 
-FEED_FILE = "tweet_feed.parquet"
-
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fs.read_feed_stream(spark, data_dir, file_glob=FEED_FILE)
+    # Streams take folders or patterns; as a pattern, the table may be one file or a folder of files.
+    folder, name = DataPaths(data_dir).feed.rsplit("/", 1)
+    return fs.read_feed_stream(spark, f"{folder}/{{{name}}}")
 
 
 def stream_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
