@@ -46,6 +46,7 @@ def few_partitions(spark):
     "stream_daily_label_counts",
     "stream_image_counts",
     "stream_upsert_feed",
+    "stream_score_feed",
 ])
 def test_feed_may_be_a_folder_of_files(spark, layouts, few_partitions, job):
     file, folder = (getattr(stream_jobs, job)(spark, data_dir) for data_dir in layouts)
