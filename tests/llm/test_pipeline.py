@@ -66,3 +66,19 @@ def test_run_on_empty_tables(spark, folder, scratch):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{scratch}/empty/{name}.parquet")
     assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_python_workers_get_few_documents_at_a_time(spark, folder, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.iloc[:1].assign(id=len(batch))
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    try:
+        stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        rows = spark.range(0, 2000, 1, 1).mapInPandas(sizes, "id long")
+        assert max(r["id"] for r in rows.collect()) <= 1000
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
