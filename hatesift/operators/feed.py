validated_feed_records: parse each landed line once

Symptom: validated_feed_records spent far more CPU a line than scan_feed_json, which parses the same lines.
Evidence: Spark copied the validity filter below the JSON parse; its condition held over a hundred from_json calls. On 128,000 lines the stage took 24 s of JVM CPU and 2 s of garbage collection, with nothing shuffled.
Fix: The parser hands on its post fields as a generated column, so filters on them run after the parse and reuse its result. This serves all jobs that filter parsed lines.
Effect: at 1 GB of input CPU 542 -> 318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1932 -> 650 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 128 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 550 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -72,8 +72,12 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     special = {"created_at": instant,
                "id": F.when(F.schema_of_variant(post["id"]).isin("STRING", "VOID"), value("id", "string")).otherwise(digits)}
     fields = [special.get(f.name, value(f.name, f.dataType.simpleString())).alias(f.name) for f in schemas.POST_FIELDS]
-    flagged = parsed.select(*df.columns, (~valid).alias("corrupt"), F.when(valid, F.struct(*fields)).alias("_post"))
-    return flagged.select(*df.columns, "corrupt", *[F.col("_post")[name].alias(name) for name in POST_COLUMNS])
+    checked = parsed.select(*df.columns, F.when(valid, F.struct(*fields)).alias("_post"))
+    # Spark copies a filter on a computed column below the parse, and then parses a line again for each field it
+    # tests; a filter on a generated column stays above
+    posts = checked.withColumn("_post", F.explode(F.array("_post")))
+    return posts.select(*df.columns, F.col("_post").isNull().alias("corrupt"),
+                        *[F.col("_post")[name].alias(name) for name in POST_COLUMNS])
 
 
 def scan_feed_lines(feed: DataFrame) -> DataFrame:

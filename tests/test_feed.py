@@ -58,6 +58,12 @@ def test_scan_flags_corrupt_lines_and_keeps_text(spark):
     assert scanned[line_no('"fine"')]["created_at"] == dt.datetime(2018, 12, 31, 23, 0, 0)
 
 
+@pytest.mark.parametrize("keep", [fd.valid_records, fd.quarantined_lines])
+def test_choosing_lines_by_outcome_does_not_parse_them_again(spark, keep):
+    plan = keep(fd.scan_feed_lines(_feed(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line.split("(")[0] and "from_json" in line]
+
+
 def test_quarantine_and_valid_records_partition_non_blank_lines(spark):
     scanned = fd.scan_feed_lines(_feed(spark))
     quarantine = {r["line_no"]: r["reason"] for r in fd.quarantined_lines(scanned).collect()}
