@@ -45,21 +45,23 @@ def labelled_rows(spark: SparkSession, data_dir: str, splits=SPLITS) -> DataFram
 
 
 def split_counts(spark: SparkSession, data_dir: str, run_dir: str,
-                 splits=("train", "test"), with_folds: bool = False) -> dict:
+                 splits=("train", "test"), with_folds: bool = False, without=()) -> dict:
     """Labelled rows of each split with token counts, written once and read back per split.
 
-    ``with_folds`` adds each row's cross-validation ``fold``.
+    ``with_folds`` adds each row's cross-validation ``fold``. ``without`` names
+    columns that the job has no use for, so that they are not carried along.
     """
-    return write_counts(labelled_rows(spark, data_dir, splits), run_dir, splits, with_folds)
+    return write_counts(labelled_rows(spark, data_dir, splits), run_dir, splits, with_folds, without=without)
 
 
-def write_counts(rows: DataFrame, run_dir: str, splits=("train", "test"), with_folds: bool = False, more=()) -> dict:
+def write_counts(rows: DataFrame, run_dir: str, splits=("train", "test"), with_folds: bool = False, more=(),
+                 without=()) -> dict:
     """As ``split_counts``, for given split rows with their label; ``more`` names further columns to keep."""
     rows = (rows.filter(F.col("label").isNotNull())
             .select("split", "id", "tweet_text", "tweet_url", "labels", "label", *more))
     if with_folds:
         rows = tuning.fold_rows(rows)
-    counted = fx.add_counts(rows).drop(fx.TOKENS_COL)
+    counted = fx.add_counts(rows).drop(fx.TOKENS_COL, *without)
     table = write_table(counted, f"{run_dir}/counts", partition_by=["split"])
     return {s: table.filter(F.col("split") == s) for s in splits}
 
@@ -150,7 +152,8 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows as (bucket, tf-idf) cells, with IDF learned from train only."""
-    parts = split_counts(spark, data_dir, new_run_dir(spark, "tfidf_features"))
+    parts = split_counts(spark, data_dir, new_run_dir(spark, "tfidf_features"),
+                         without=("tweet_text", "tweet_url", "labels"))
     model = fx.idf_stage().fit(parts["train"])
     both = parts["train"].unionByName(parts["test"])
     weighted = model.transform(both)

@@ -119,3 +119,17 @@ def test_untuned_network_and_comparison(spark, sf0001, test_posts):
     assert {r["n_test"] for r in table.values()} == {test_posts.count()}
     accuracy = cl.test_accuracy_naive_bayes(spark, sf0001).first()["accuracy"]
     assert table["naive_bayes"]["accuracy"] == pytest.approx(accuracy)
+
+
+def test_unused_columns_are_not_carried_along(spark, scratch):
+    # made-up rows: a repeated id, a missing text, a missing label and an empty text
+    rows = spark.createDataFrame(
+        [("train", "1", "one two two", "u", [0, 0, 1], 0), ("train", "1", "one two two", "u", [0, 0, 1], 0),
+         ("train", "2", None, None, [1, 1, 1], 1), ("test", "3", "three", "u", None, None), ("test", "4", "", "u", [0, 0, 0], 0)],
+        "split string, id string, tweet_text string, tweet_url string, labels array<bigint>, label int")
+    unused = ("tweet_text", "tweet_url", "labels")
+    full, narrow = cl.write_counts(rows, f"{scratch}/full"), cl.write_counts(rows, f"{scratch}/narrow", without=unused)
+    for split, n in (("train", 3), ("test", 1)):
+        assert narrow[split].columns == ["split", "id", "label", "rawFeatures"]
+        assert narrow[split].count() == n
+        assert sorted(narrow[split].collect(), key=str) == sorted(full[split].drop(*unused).collect(), key=str)
