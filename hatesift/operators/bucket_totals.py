suspect_labels: judge a post from its own token counts

Symptom: suspect_labels shuffled about ten times as much as it read, and most of that was token counts, one row per post and hash bucket.
Evidence: On 649,600 posts (0.08 GB) it shuffled 810 MB. The counts were dealt out three times by id and bucket and once more by id, 153 MB each time, to fit a model for each id; these were then joined with the posts.
Fix: A post that is the only one of its id holds all that its left-out model needs, so its model is worked out in place. Only ids with several posts are summed up by bucket. The sums over all posts no longer go through the ids. Links and texts are not carried along. This job gives no broadcast hint any more; Spark decides by size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1622 -> 1048 s, shuffle 10.15 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.26 GB, longest task 25 -> 52 s, peak JVM execution memory of a task 772 -> 386 MB; at 6 GB of input CPU 7854 -> 4624 s, shuffle 59.90 -> 11.21 GB, spill 15.08 -> 0.00 GB, read 9.86 -> 7.52 GB, longest task 70 -> 62 s, peak JVM execution memory of a task 1522 -> 604 MB; with hot keys, at 1 GB of input CPU 1690 -> 958 s, shuffle 10.15 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.26 GB, longest task 23 -> 36 s, peak JVM execution memory of a task 772 -> 386 MB.

@@ -8,10 +8,13 @@ so a new model costs a subtraction or an addition instead of a fit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hatesift.operators import features as fx
+from hatesift.session import new_run_dir
 
 SMOOTHING = 1.0
 
@@ -61,39 +64,77 @@ def margin(counts: str, odds: str, prior: str) -> Column:
     return F.col(prior) + F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def leave_one_out(rows: DataFrame) -> DataFrame:
-    """(id, odds, prior): for each id the model fitted on the rows of all other ids.
+def sums_of_repeated_ids(rows: DataFrame) -> DataFrame:
+    """(id, rows_0, rows_1, cells) for ids with several rows; ``cells`` is null if none of them has a token.
 
-    Only the buckets that an id has tokens in are worked on. For all others the
-    sums stay, and only the number of rows in their IDF changes, so that their
-    weighted tokens add up to ln(rows + 1) * tokens - tokens * ln(docs + 1).
+    The ids are written first, so that Spark knows how few they are before it
+    joins all rows with them.
     """
-    own = add_up(bucket_cells(rows, ["id"]), ["id", "bucket"])
-    # one row per bucket, and one row in all
-    totals = add_up(own, ["bucket"]).select("bucket", *(F.col(c).alias(f"all_{c}") for c in ("tokens_0", "tokens_1", "docs")))
-    kept = F.when(F.col("all_docs") >= fx.MIN_DOC_FREQ, 1.0).otherwise(0.0)
-    sums = [F.coalesce(F.sum(kept * F.col(f"all_tokens_{c}") * factor), F.lit(0.0)).alias(f"{name}_{c}") for c in (0, 1)
-            for name, factor in (("plain", F.lit(1.0)), ("logged", F.ln(F.col("all_docs") + 1)))]
-    # so few numbers, whatever the rows, that they become part of the plan
-    overall = {name: F.lit(value) for name, value in totals.agg(*sums).first().asDict().items()}
-    n_all = class_rows(rows, []).first()
+    path = f"{new_run_dir(rows.sparkSession, 'repeated_ids')}/ids"
+    class_rows(rows, ["id"]).filter("rows_0 + rows_1 > 1").write.parquet(path)
+    repeated = rows.sparkSession.read.parquet(path)
+    sums = add_up(bucket_cells(rows.join(repeated, "id", "left_semi"), ["id"]), ["id", "bucket"])
+    cells = F.collect_list(F.struct("bucket", "tokens_0", "tokens_1", "docs")).alias("cells")
+    return repeated.join(sums.groupBy("id").agg(cells), "id", "left")
+
+
+def add_models(own: DataFrame, totals: dict, n_all: Row) -> DataFrame:
+    """Append ``model`` (odds, prior), fitted on all rows but those that ``rows_0``, ``rows_1`` and ``cells`` sum up.
+
+    ``totals`` has the sums of all rows per bucket, and ``n_all`` their number per class.
+
+    Only the buckets in ``cells`` are worked on. For all others the sums stay,
+    and only the number of rows in their IDF changes, so that their weighted
+    tokens add up to ln(rows + 1) * tokens - tokens * ln(docs + 1).
+    """
+    by_bucket = {name: F.lit([totals[b][name] if b in totals else zero for b in range(fx.NUM_FEATURES)])
+                 for name, zero in (("tokens_0", 0.0), ("tokens_1", 0.0), ("docs", 0))}
+    in_all = lambda cell, name: F.get(by_bucket[name], cell["bucket"])
+    common = [r for r in totals.values() if r["docs"] >= fx.MIN_DOC_FREQ]
+    left = [F.lit(n_all[f"rows_{c}"]) - F.col(f"rows_{c}") for c in (0, 1)]
+    n_rows = left[0] + left[1]
+
+    weighted = F.transform("cells", lambda x: F.struct(
+        x["bucket"].alias("bucket"), idf(n_rows, in_all(x, "docs") - x["docs"]).alias("weight"),
+        idf(n_rows, in_all(x, "docs")).alias("before"),
+        *((in_all(x, f"tokens_{c}") - x[f"tokens_{c}"]).alias(f"rest_{c}") for c in (0, 1))))
+
+    def total(c: int) -> Column:
+        tokens = f"tokens_{c}"
+        plain = math.fsum(r[tokens] for r in common)
+        logged = math.fsum(r[tokens] * math.log(r["docs"] + 1) for r in common)
+        return F.greatest(F.lit(0.0), F.aggregate(
+            "cells", F.ln(n_rows + 1) * plain - logged,
+            lambda so_far, x: so_far + x["weight"] * x[f"rest_{c}"] - x["before"] * in_all(x, tokens)))
 
-    ids = class_rows(rows, ["id"]).select("id", *((F.lit(n_all[c]) - F.col(c)).alias(c) for c in ("rows_0", "rows_1")))
-    n_rows = F.col("rows_0") + F.col("rows_1")
-    left = (own.join(ids, "id").join(F.broadcast(totals), "bucket")
-            .withColumn("weight", idf(n_rows, F.col("all_docs") - F.col("docs")))
-            .withColumn("before", F.when(F.col("all_docs") >= fx.MIN_DOC_FREQ, F.ln((n_rows + 1) / (F.col("all_docs") + 1)))
-                        .otherwise(0.0)))
-    rest = lambda c: F.col(f"all_tokens_{c}") - F.col(f"tokens_{c}")
-    changes = [F.sum(F.col("weight") * rest(c) - F.col("before") * F.col(f"all_tokens_{c}")).alias(f"change_{c}") for c in (0, 1)]
-    cells = F.collect_list(F.struct("bucket", "weight", rest(0).alias("t0"), rest(1).alias("t1"))).alias("cells")
-    touched = left.groupBy("id").agg(*changes, cells)
-    total = [F.greatest(F.ln(n_rows + 1) * overall[f"plain_{c}"] - overall[f"logged_{c}"]
-                        + F.coalesce(f"change_{c}", F.lit(0.0)), F.lit(0.0)).alias(f"total_{c}") for c in (0, 1)]
     odds = F.map_from_entries(F.transform("cells", lambda x: F.struct(
-        x["bucket"], log_odds(x["weight"], x["t0"], x["t1"], F.col("total_0"), F.col("total_1")))))
-    return (ids.join(touched, "id", "left").select("id", "cells", prior_odds(F.col("rows_0"), F.col("rows_1")).alias("prior"), *total)
-            .select("id", odds.alias("odds"), "prior"))
+        x["bucket"], log_odds(x["weight"], x["rest_0"], x["rest_1"], F.col("total_0"), F.col("total_1")))))
+    summed = own.withColumn("cells", weighted).withColumns({f"total_{c}": total(c) for c in (0, 1)})
+    # as a generated column, as Spark would otherwise work out the totals again for each bucket, and the model
+    # again for each filter
+    return summed.withColumn("model", F.explode(F.array(F.struct(odds.alias("odds"), prior_odds(*left).alias("prior")))))
+
+
+def leave_one_out(rows: DataFrame) -> DataFrame:
+    """``rows`` with an id, each with ``odds`` and ``prior`` of the model fitted on the rows of all other ids.
+
+    A row that is the only one of its id brings all that its model needs. Ids
+    with several rows get their models first, one each.
+    """
+    # one row per bucket, and one row in all: so few numbers, whatever the rows, that they become part of the plan
+    totals = {r["bucket"]: r for r in add_up(bucket_cells(rows, []), ["bucket"]).collect()}
+    n_all = class_rows(rows, []).first()
+    known = add_models(sums_of_repeated_ids(rows), totals, n_all).select("id", F.col("model").alias("known"))
+
+    vector, is_class = F.unwrap_udt(F.col(fx.COUNTS_COL)), [F.col("label") == c for c in (0, 1)]
+    cells = F.zip_with(vector["indices"], vector["values"], lambda bucket, n: F.struct(
+        bucket.alias("bucket"), *(F.when(is_class[c], n).otherwise(0.0).alias(f"tokens_{c}") for c in (0, 1)),
+        F.lit(1).alias("docs")))
+    own = rows.filter("id IS NOT NULL").join(known, "id", "left").select(
+        *rows.columns, "known", F.when(F.col("known").isNull(), cells).alias("cells"),
+        *(is_class[c].cast("long").alias(f"rows_{c}") for c in (0, 1)))
+    model = F.coalesce("known", "model")
+    return add_models(own, totals, n_all).select(*rows.columns, *(model[name].alias(name) for name in ("odds", "prior")))
 
 
 def monthly_models(rows: DataFrame) -> DataFrame:

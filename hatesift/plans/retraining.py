@@ -23,8 +23,9 @@ def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The further the margin is from 0, the more doubtful the label.
     """
-    train = split_counts(spark, data_dir, new_run_dir(spark, "suspect_labels"), ("train",))["train"]
-    judged = train.join(bt.leave_one_out(train), "id").withColumn("margin", bt.margin(fx.COUNTS_COL, "odds", "prior"))
+    train = split_counts(spark, data_dir, new_run_dir(spark, "suspect_labels"), ("train",),
+                         without=("tweet_text", "tweet_url"))["train"]
+    judged = bt.leave_one_out(train).withColumn("margin", bt.margin(fx.COUNTS_COL, "odds", "prior"))
     return (judged.filter((F.col("margin") > 0).cast("int") != F.col("label"))
             .select("id", "labels", "label", "margin"))
 

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hatesift.operators import bucket_totals as bt
+from hatesift.operators import features as fx
 from hatesift.operators.model_store import load_published, publish, published_version
 from hatesift.plans import feed_jobs, retraining
 from tests.test_naive_bayes_brute_force import MIN_DF, WIDTH, counts_of, label_of
@@ -63,6 +65,29 @@ def test_suspect_labels_equal_refits(spark, sf0001, tables):
     assert all(sorted(got[i]) == pytest.approx(sorted(want[i]), abs=1e-8) for i in want)
 
 
+def test_left_out_models_of_odd_rows(spark):
+    # made-up rows: an id with two texts and both labels, a repeated id without a token, a missing text, a missing id
+    rows = [("a", "x y y", 0), ("a", "y z", 1), ("b", "", 0), ("b", None, 1), ("c", None, 1), (None, "x", 0),
+            *((f"id{i}", f"x y z w{i % 3}", i % 2) for i in range(12))]
+    counted = fx.add_counts(spark.createDataFrame(rows, "id string, tweet_text string, label int"))
+    judged = bt.leave_one_out(counted).withColumn("margin", bt.margin(fx.COUNTS_COL, "odds", "prior"))
+    x, y = np.array([counts_of(text) for _, text, _ in rows]), np.array([label for *_, label in rows])
+    want = []
+    for k, (i, text, label) in enumerate(rows):
+        if i is not None:
+            bias, weights = fit(*(part[[other != i for other, *_ in rows]] for part in (x, y)))
+            want.append((i, text or "", label, bias + x[k] @ weights))
+    got = sorted((r["id"], r["tweet_text"] or "", r["label"], r["margin"]) for r in judged.collect())
+    assert [r[:3] for r in got] == [r[:3] for r in sorted(want)]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in sorted(want)], abs=1e-9)
+
+
+def test_suspect_labels_deal_out_counts_of_repeated_ids_only(spark, sf0001):
+    plan = retraining.suspect_labels(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "bucket" in line for line in plan.splitlines()) == 1
+    assert "LeftSemi" in plan
+
+
 def test_monthly_backtest_equals_refits(spark, sf0001, tables):
     months = defaultdict(list)
     for p in tables[0]:
